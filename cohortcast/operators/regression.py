@@ -24,6 +24,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortcast._shipping import ship_with_tasks
 from cohortcast.spec import CurveSettings
 
 _SHIFT = 30.0
@@ -229,3 +230,6 @@ def curve_value(age: Column, degree: int, intercept: str = "intercept") -> Colum
 
 def finite_or_null(c: Column) -> Column:
     return F.when(~(F.isnan(c) | (F.abs(c) == F.lit(float("inf")))), c)
+
+
+ship_with_tasks(__name__)
