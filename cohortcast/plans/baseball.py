@@ -55,7 +55,7 @@ def clustered_on_start(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mlb_age_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the age-enriched batting table (replacing the previous run) and return it."""
-    return write_parquet(enriched(spark, data_dir), f"{output_dir(spark, 'mlb_age_enrich')}/batting_with_age")
+    return write_parquet(enriched(spark, data_dir), f"{output_dir(spark, 'mlb_age_enrich', data_dir)}/batting_with_age")
 
 
 def player_birth_years(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +83,7 @@ def complete_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mlb_peer_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refine the 15 start centres, publish centres, clustered panel, edges and forecasts."""
-    out = output_dir(spark, "mlb_peer_forecast")
+    out = output_dir(spark, "mlb_peer_forecast", data_dir)
     fc, _, _ = peer_forecast_flow(spark, panel(spark, data_dir), COLS, MLB, start_centres(spark, data_dir),
                                   out, PANEL_COLUMNS)
     return fc
@@ -93,7 +93,7 @@ def mlb_forecast_mllib(spark: SparkSession, data_dir: str) -> DataFrame:
     """The peer forecast with clusters from MLlib's own k-means (k = 15), polished to a fixed point."""
     p = panel(spark, data_dir)
     result = clustering.mllib_kmeans(p, STATS, MLB.k, MLB.max_rounds, seed=1, polish_rounds=MLB.max_rounds)
-    out = output_dir(spark, "mlb_forecast_mllib")
+    out = output_dir(spark, "mlb_forecast_mllib", data_dir)
     fc, _, _ = peer_forecast_flow(spark, p, COLS, MLB, result.centres, out, PANEL_COLUMNS)
     return fc
 
@@ -103,7 +103,7 @@ def mlb_curve_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     p = panel(spark, data_dir)
     result = clustering.lloyd_kmeans(p, STATS, start_centres(spark, data_dir), MLB.max_rounds)
     clustered = clustering.assign_clusters(p, STATS, result.centres).select(*PANEL_COLUMNS)
-    return curve_forecast(clustered, COLS, MLB, output_dir(spark, "mlb_curve_forecast"))
+    return curve_forecast(clustered, COLS, MLB, output_dir(spark, "mlb_curve_forecast", data_dir))
 
 
 def peer_curve_fit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,7 +117,7 @@ def peer_curve_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     moments = regression.weighted_sum_moments(pair_counts.join(peer_m, "peer", "inner"), ["player"], "_m", deg)
     fits = regression.gd_fit(moments, ["player"], CUBIC_CURVE)
     table = fits.select("player", "intercept", "w1", "w2", "w3")
-    return write_parquet(table, f"{output_dir(spark, 'peer_curve_fit')}/coefficients")
+    return write_parquet(table, f"{output_dir(spark, 'peer_curve_fit', data_dir)}/coefficients")
 
 
 # ----------------------------------------------------------------------------- matching jobs
@@ -138,7 +138,7 @@ def current_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 def match_peers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The match edges of every 2014 row, written as the matches output."""
     edges = peers.match_edges(clustered_on_start(spark, data_dir), COLS, MLB.current_period, MLB.band)
-    return write_parquet(edges, f"{output_dir(spark, 'match_peers')}/matches")
+    return write_parquet(edges, f"{output_dir(spark, 'match_peers', data_dir)}/matches")
 
 
 def _edges_and_panel(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -239,7 +239,7 @@ def kmeans_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     result = clustering.mllib_kmeans(panel(spark, data_dir), STATS, MLB.k, MLB.max_rounds, seed=1,
                                      polish_rounds=MLB.max_rounds)
     df = clustering.centres_with_counts(spark, result, STATS, count_col=None)
-    return write_parquet(df, f"{output_dir(spark, 'kmeans_fit')}/centres")
+    return write_parquet(df, f"{output_dir(spark, 'kmeans_fit', data_dir)}/centres")
 
 
 def cluster_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -337,5 +337,16 @@ def training_mse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the least-squares models as a Parquet table, replacing earlier content, and read it back."""
-    path = f"{output_dir(spark, 'model_roundtrip')}/models"
+    path = f"{output_dir(spark, 'model_roundtrip', data_dir)}/models"
     return write_parquet(grouped_ols(spark, data_dir), path)
+
+
+def attach_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each current row with its player's first submitted RBI forecast line; rows without one drop."""
+    from cohortcast.operators.evaluate import first_by
+
+    cur = current_snapshot(spark, data_dir)
+    lines = read_table(spark, data_dir, "forecast_runs").filter(
+        (F.col("run_id") == "mlb-2015-mean") & (F.col("stat") == "rbi"))
+    first = first_by(lines, ["player_id"], ["line_no"], ["predicted"])
+    return cur.join(first, "player_id", "inner").select("player_id", "age", "cluster", "predicted")

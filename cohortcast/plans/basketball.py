@@ -66,7 +66,7 @@ def start_centres(spark: SparkSession, data_dir: str) -> clustering.Centres:
 
 def nba_peer_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-game peer-mean forecasts of 2016 for 2015 players; rejects, centres, panel, edges written."""
-    out = output_dir(spark, "nba_peer_forecast")
+    out = output_dir(spark, "nba_peer_forecast", data_dir)
     p, rejects = panel_with_rejects(spark, data_dir)
     rejects = write_parquet(rejects, f"{out}/rejected_rows")
     rejects.groupBy().count().withColumnRenamed("count", "n_rejected").write.mode("overwrite").parquet(f"{out}/rejected_count")
@@ -78,7 +78,7 @@ def nba_forecast_mllib(spark: SparkSession, data_dir: str) -> DataFrame:
     """The peer forecast with 40 clusters from MLlib's own k-means, polished to a fixed point."""
     p = panel(spark, data_dir)
     result = clustering.mllib_kmeans(p, STATS, NBA.k, NBA.max_rounds, seed=1, polish_rounds=NBA.max_rounds)
-    fc, _, _ = peer_forecast_flow(spark, p, COLS, NBA, result.centres, output_dir(spark, "nba_forecast_mllib"), PANEL_COLUMNS)
+    fc, _, _ = peer_forecast_flow(spark, p, COLS, NBA, result.centres, output_dir(spark, "nba_forecast_mllib", data_dir), PANEL_COLUMNS)
     return fc
 
 
@@ -87,14 +87,14 @@ def nba_curve_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     p = panel(spark, data_dir)
     result = clustering.lloyd_kmeans(p, STATS, start_centres(spark, data_dir), NBA.max_rounds)
     clustered = clustering.assign_clusters(p, STATS, result.centres).select(*PANEL_COLUMNS)
-    return curve_forecast(clustered, COLS, NBA, output_dir(spark, "nba_curve_forecast"))
+    return curve_forecast(clustered, COLS, NBA, output_dir(spark, "nba_curve_forecast", data_dir))
 
 
 def cluster_centers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 40 refined basketball centres with their ids, written with stat names as header."""
     result = clustering.lloyd_kmeans(panel(spark, data_dir), STATS, start_centres(spark, data_dir), NBA.max_rounds)
     df = clustering.centres_with_counts(spark, result, STATS, count_col=None)
-    return write_parquet(df, f"{output_dir(spark, 'cluster_centers')}/centres")
+    return write_parquet(df, f"{output_dir(spark, 'cluster_centers', data_dir)}/centres")
 
 
 def assign_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,11 @@ from cohortcast.operators.reports import text_search
 from cohortcast.sources.tables import read_table
 
 REPORT_RUN = "nba-2016-mean"
-REPORT_ORDER = [F.col("predicted").desc_nulls_last(), F.col("player_id").asc(), F.col("line_no").asc()]
+
+
+def report_order():
+    """Prediction descending as numbers (nulls last), then player id by code point, then line."""
+    return [F.col("predicted").desc_nulls_last(), F.col("player_id").asc(), F.col("line_no").asc()]
 
 
 def _points_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,13 +24,13 @@ def _points_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sort_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The points report ordered by prediction (numbers, highest first), with global positions."""
-    pos = ordering.global_positions(_points_report(spark, data_dir), REPORT_ORDER)
+    pos = ordering.global_positions(_points_report(spark, data_dir), report_order())
     return pos.select("pos", "line_no", "player_id", "predicted")
 
 
 def page_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Page 3 of 50 rows of the ordered points report."""
-    return ordering.page(_points_report(spark, data_dir), REPORT_ORDER, 3, 50).select("pos", "line_no", "player_id", "predicted")
+    return ordering.page(_points_report(spark, data_dir), report_order(), 3, 50).select("pos", "line_no", "player_id", "predicted")
 
 
 def page_groups(spark: SparkSession, data_dir: str) -> DataFrame:

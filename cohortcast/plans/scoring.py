@@ -58,7 +58,7 @@ def nba_totals_scrape(spark: SparkSession, data_dir: str) -> DataFrame:
         "page_id", "row_pos", fill_blank("player_id").alias("player_id"), fill_blank("name").alias("name"),
         "season", *[fill_blank(n).alias(n) for n, _ in NBA_LAYOUT],
     )
-    path = output_dir(spark, "nba_totals_scrape")
+    path = output_dir(spark, "nba_totals_scrape", data_dir)
     table = write_parquet(out, f"{path}/totals")
     table.write.mode("overwrite").option("header", True).option("escape", '"').csv(f"{path}/totals_csv")
     return table
@@ -84,7 +84,7 @@ def mlb_actuals(spark: SparkSession, data_dir: str) -> DataFrame:
 def mlb_actuals_scrape(spark: SparkSession, data_dir: str) -> DataFrame:
     """Baseball actuals by header name; written as a table with a header."""
     out = mlb_actuals(spark, data_dir)
-    path = f"{output_dir(spark, 'mlb_actuals_scrape')}/actuals"
+    path = f"{output_dir(spark, 'mlb_actuals_scrape', data_dir)}/actuals"
     return write_parquet(out, path)
 
 
@@ -170,7 +170,7 @@ def missing_actuals(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = read_table(spark, data_dir, "forecast_runs")
     missing = lines.join(on_pages, ["league", "player_id"], "left_anti").groupBy("run_id", "player_id").agg(
         F.count(F.lit(1)).cast("bigint").alias("n_lines"))
-    out = output_dir(spark, "missing_actuals")
+    out = output_dir(spark, "missing_actuals", data_dir)
     missing = write_parquet(missing, f"{out}/missing")
     missing.groupBy("run_id").agg(F.count(F.lit(1)).alias("n_missing")).write.mode("overwrite").parquet(f"{out}/counts")
     return missing
@@ -178,7 +178,7 @@ def missing_actuals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _score(spark: SparkSession, data_dir: str, league: str, stat: str, name: str) -> DataFrame:
     s = scored_lines(spark, data_dir, league, stat)
-    out = output_dir(spark, name)
+    out = output_dir(spark, name, data_dir)
     s.filter(F.col("actual").isNotNull() & (F.col("error") > MISS_MARGIN)).select(
         "run_id", "line_no", "name", "player_id", "actual", "predicted", "error"
     ).write.mode("overwrite").parquet(f"{out}/misses")
@@ -202,4 +202,4 @@ def nba_accuracy_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy of each basketball run's points forecasts at margins 0, 0.05, ..., 2.0; written."""
     s = scored_lines(spark, data_dir, "nba", "pts")
     curve = evaluate.accuracy_sweep(s, ["run_id"], evaluate.margins(SWEEP_STEPS, SWEEP_STEP))
-    return write_parquet(curve, f"{output_dir(spark, 'nba_accuracy_sweep')}/curve")
+    return write_parquet(curve, f"{output_dir(spark, 'nba_accuracy_sweep', data_dir)}/curve")

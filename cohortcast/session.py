@@ -7,6 +7,7 @@ session names none, as in a test on one machine.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -30,9 +31,17 @@ def shared_root(spark: SparkSession) -> str:
     return base.rstrip("/")
 
 
-def output_dir(spark: SparkSession, name: str) -> str:
-    """Stable folder for the outputs of job ``name``; a rerun replaces its content."""
-    return f"{shared_root(spark)}/cohortcast-output/{name}"
+def output_dir(spark: SparkSession, name: str, data_dir: str | None = None) -> str:
+    """Stable folder for the outputs of job ``name`` over the inputs in ``data_dir``.
+
+    A rerun over the same inputs finds (and replaces or resumes) the same folder; runs over
+    other inputs never share it.
+    """
+    base = f"{shared_root(spark)}/cohortcast-output/{name}"
+    if data_dir is None:
+        return base
+    tag = hashlib.sha1(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
+    return f"{base}/{tag}"
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:

@@ -31,3 +31,14 @@ PEOPLE_COLUMNS = (
     "player_id", "line_no", "name_first", "name_last", "name_given", "birth_year",
     "birth_month", "birth_country", "bats", "throws", "debut", "weight", "height",
 )
+
+
+def read_period_extracts(spark: SparkSession, root: str, period_col: str, columns: tuple[str, ...] | None = None) -> DataFrame:
+    """Stack per-period extracts stored as ``<root>/<period_col>=<value>/`` folders.
+
+    One scan over all extracts; each row is tagged with its extract's period from the folder
+    name, duplicates kept.  Extract folders may be listed in any order.
+    """
+    df = spark.read.option("basePath", root).parquet(root)
+    df = df.withColumn(period_col, df[period_col].cast("int"))
+    return df.select(*columns) if columns else df
