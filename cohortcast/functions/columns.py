@@ -71,8 +71,10 @@ def poly_features(age: str | Column, degree: int) -> Column:
     return F.array(*scaled_powers(age, degree))
 
 
-def sql_double(v: float) -> str:
-    """A Spark SQL double literal that reads back as exactly ``v``."""
+def sql_double(v: float | None) -> str:
+    """A Spark SQL double literal that reads back as exactly ``v`` (null for ``None``)."""
+    if v is None:
+        return "CAST(NULL AS DOUBLE)"
     text = repr(float(v))
     if text in ("inf", "-inf", "nan"):
         return f"CAST('{text.replace('inf', 'Infinity').replace('nan', 'NaN')}' AS DOUBLE)"

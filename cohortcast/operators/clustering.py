@@ -41,7 +41,9 @@ def load_centres(df: DataFrame, features: Sequence[str], id_col: str = "cluster"
         raise ValueError(f"more than {MAX_CENTRES} centres")
     seen = {}
     for r in rows:
-        seen[int(r[0])] = tuple(float(v) for v in r[1:])
+        # A centre with a missing coordinate has no distance to any point, so it is never
+        # nearest; it is kept (as an empty cluster) rather than dropped.
+        seen[int(r[0])] = tuple(None if v is None else float(v) for v in r[1:])
     return sorted(seen.items())
 
 
