@@ -102,12 +102,13 @@ def nearest_centre_sql(features: Sequence[str], centres: Sequence[tuple[int, Seq
             f"element_at({ids}, CAST(array_position({arr}, array_min({arr})) AS INT)) END")
 
 
-def nearest_centre_array_sql(features: Sequence[str], centres: Sequence[tuple[int, Sequence[float]]]) -> str:
-    """Same rule as :func:`nearest_centre_sql`, with the centres held in one array literal.
+def centre_distances_sql(features: Sequence[str], centres: Sequence[tuple[int, Sequence[float]]]) -> str:
+    """SQL for the array of squared distances to each centre (centres in id order).
 
-    Spark passes an array literal to generated code as a reference object instead of inlining
-    its values, so the code of this expression is the same for any centre values.  An iterative
-    job that re-labels points with new centres every round then reuses its compiled code.
+    The centres are one array literal.  Spark passes an array literal to generated code as a
+    reference object instead of inlining its values, so the code of this expression is the same
+    for any centre values: an iterative job that re-labels points with new centres every round
+    reuses its compiled code.  A centre with a missing coordinate has a null distance.
     """
     ordered = sorted(centres, key=lambda c: c[0])
     xs = [f"CAST({quote_name(f)} AS DOUBLE)" for f in features]
@@ -117,11 +118,13 @@ def nearest_centre_array_sql(features: Sequence[str], centres: Sequence[tuple[in
         structs.append(f"named_struct({fields})")
     arr = "array(" + ", ".join(structs) + ")"
     body = " + ".join(f"({x} - c.x{i}) * ({x} - c.x{i})" for i, x in enumerate(xs))
-    dists = f"transform({arr}, c -> {body})"
-    ids = "array(" + ", ".join(str(int(c[0])) for c in ordered) + ")"
-    null_test = " OR ".join(f"{quote_name(f)} IS NULL" for f in features)
-    return (f"CASE WHEN {null_test} THEN NULL ELSE "
-            f"element_at({ids}, CAST(array_position({dists}, array_min({dists})) AS INT)) END")
+    return f"transform({arr}, c -> {body})"
+
+
+def nearest_from_distances_sql(distances: str, centres: Sequence[tuple[int, Sequence[float]]]) -> str:
+    """Id of the smallest distance in an array column (first occurrence, so the lower id wins)."""
+    ids = "array(" + ", ".join(str(int(c[0])) for c in sorted(centres, key=lambda c: c[0])) + ")"
+    return f"element_at({ids}, CAST(array_position({distances}, array_min({distances})) AS INT))"
 
 
 def nearest_centre(features: Sequence[str], centres: Sequence[tuple[int, Sequence[float]]]) -> Column:

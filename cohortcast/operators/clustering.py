@@ -18,10 +18,17 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortcast.functions.columns import nearest_centre, nearest_centre_array_sql, quote_name
+from cohortcast.functions.columns import (
+    centre_distances_sql,
+    nearest_centre,
+    nearest_from_distances_sql,
+    quote_name,
+)
 
 # Refuse centre tables that could not be held as literals in an expression.
 MAX_CENTRES = 10_000
+# Distinct points handled by one task in a refinement round.
+POINTS_PER_TASK = 500_000
 
 Centres = list[tuple[int, tuple[float, ...]]]
 
@@ -95,6 +102,15 @@ def lloyd_kmeans(points: DataFrame, features: Sequence[str], start: Centres, max
         pts = points
     pts = pts.select(*[F.col(f).cast("double").alias(f) for f in features], F.col(weight).alias("_w"))
     pts = pts.persist(StorageLevel.MEMORY_AND_DISK)
+    # Size the rounds to the distinct points: each task gets about POINTS_PER_TASK of them, so a
+    # small point set runs one task per round and a large one keeps its parallelism.
+    n_points = pts.count()
+    parts = max(1, -(-n_points // POINTS_PER_TASK))
+    if parts < pts.rdd.getNumPartitions():
+        sized = pts.coalesce(parts).persist(StorageLevel.MEMORY_AND_DISK)
+        sized.count()
+        pts.unpersist()
+        pts = sized
     try:
         sums = [f"sum(CAST(_w * {quote_name(f)} AS DECIMAL(38, 18))) AS _s{i}" for i, f in enumerate(features)]
         cur = [(int(c), tuple(float(v) for v in vals)) for c, vals in start]
@@ -103,7 +119,9 @@ def lloyd_kmeans(points: DataFrame, features: Sequence[str], start: Centres, max
         converged = False
         while rounds < max_rounds:
             rounds += 1
-            labelled = pts.selectExpr(f"{nearest_centre_array_sql(features, cur)} AS _k", "_w", *[quote_name(f) for f in features])
+            feats = [quote_name(f) for f in features]
+            dists = pts.selectExpr(f"{centre_distances_sql(features, cur)} AS _d", "_w", *feats)
+            labelled = dists.selectExpr(f"{nearest_from_distances_sql('_d', cur)} AS _k", "_w", *feats)
             rows = labelled.groupBy("_k").agg(F.expr("sum(_w) AS _n"), *[F.expr(s) for s in sums]).collect()
             stats = {int(r["_k"]): r for r in rows if r["_k"] is not None}
             nxt = []
