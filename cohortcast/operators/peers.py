@@ -73,19 +73,18 @@ def cohort_peers(panel: DataFrame, cols: PanelColumns, current_period: int, band
     )
 
 
-def cohort_edge_counts(panel: DataFrame, cols: PanelColumns, current_period: int, band: AgeBand) -> DataFrame:
-    """``(cluster, age, n_edges, n_peers)`` per cohort, without listing edges."""
-    return cohort_peers(panel, cols, current_period, band).groupBy("cluster", "age").agg(
-        F.sum("m").alias("n_edges"), F.count(F.lit(1)).alias("n_peers")
-    )
+def cohort_edge_counts(cp: DataFrame) -> DataFrame:
+    """``(cluster, age, n_edges, n_peers)`` per cohort from :func:`cohort_peers` rows."""
+    return cp.groupBy("cluster", "age").agg(F.sum("m").alias("n_edges"), F.count(F.lit(1)).alias("n_peers"))
 
 
 def cohort_outcomes(panel: DataFrame, cols: PanelColumns, current_period: int, band: AgeBand,
-                    stats: Sequence[str]) -> DataFrame:
+                    stats: Sequence[str], cp: DataFrame | None = None) -> DataFrame:
     """Per cohort: outcome count and outcome sums over all (match, outcome) pairs.
 
     Columns: ``cluster, age, n_obs, sum_<stat>...``.  Matched rows are counted with their
-    multiplicity, so a peer matched at two ages weighs twice.
+    multiplicity, so a peer matched at two ages weighs twice.  ``cp`` reuses already computed
+    :func:`cohort_peers` rows.
     """
     outcomes = panel.groupBy(
         F.col(cols.entity).alias("peer_id"), F.col(cols.age).alias("out_age")
@@ -93,7 +92,9 @@ def cohort_outcomes(panel: DataFrame, cols: PanelColumns, current_period: int, b
         F.count(F.lit(1)).alias("n_o"),
         *[F.sum(F.col(s).cast("double")).alias(f"o_{s}") for s in stats],
     )
-    peers = cohort_peers(panel, cols, current_period, band).withColumn("out_age", F.col("age") + 1)
+    if cp is None:
+        cp = cohort_peers(panel, cols, current_period, band)
+    peers = cp.withColumn("out_age", F.col("age") + 1)
     joined = peers.join(outcomes, ["peer_id", "out_age"], "inner")
     return joined.groupBy("cluster", "age").agg(
         F.sum(F.col("m") * F.col("n_o")).alias("n_obs"),
@@ -198,8 +199,9 @@ def match_counts(panel: DataFrame, cols: PanelColumns, current_period: int, band
     cur = current_rows(panel, cols, current_period).select(
         F.col(cols.entity).alias("player_id"), F.col(cols.age).alias("age"), F.col(cols.cluster).alias("cluster")
     )
-    counts = cohort_edge_counts(panel, cols, current_period, band)
-    outs = cohort_outcomes(panel, cols, current_period, band, []).select("cluster", "age", "n_obs")
+    cp = cohort_peers(panel, cols, current_period, band)
+    counts = cohort_edge_counts(cp)
+    outs = cohort_outcomes(panel, cols, current_period, band, [], cp=cp).select("cluster", "age", "n_obs")
     per_row = cur.join(counts, ["cluster", "age"], "left").join(outs, ["cluster", "age"], "left")
     summed = per_row.groupBy("player_id").agg(
         F.sum("n_edges").alias("n_edges"),
@@ -208,7 +210,7 @@ def match_counts(panel: DataFrame, cols: PanelColumns, current_period: int, band
         F.max("n_peers").alias("_single_peers"),
     )
     multi = summed.filter(F.col("_n_cohorts") > 1).select("player_id")
-    cp = cohort_peers(panel, cols, current_period, band).select("cluster", "age", "peer_id")
+    cp = cp.select("cluster", "age", "peer_id")
     multi_rows = cur.join(multi, "player_id", "left_semi").select("player_id", "cluster", "age").distinct()
     union_peers = (
         multi_rows.join(cp, ["cluster", "age"], "inner")

@@ -14,7 +14,7 @@ from cohortcast.functions.columns import poly_features
 from cohortcast.operators import clustering, peers, regression
 from cohortcast.operators.cleaning import drop_incomplete, min_exposure, period_range, project_rename
 from cohortcast.operators.dimension import birth_years, derive_age
-from cohortcast.plans.flow import curve_forecast, peer_forecast_flow, write_parquet
+from cohortcast.plans.flow import curve_forecast, peer_forecast_flow, reused, write_parquet
 from cohortcast.session import output_dir
 from cohortcast.sources.tables import read_table
 from cohortcast.spec import CUBIC_CURVE, MLB, QUADRATIC_CURVE
@@ -46,9 +46,14 @@ def start_centres(spark: SparkSession, data_dir: str) -> clustering.Centres:
     return clustering.load_centres(sc, STATS)
 
 
-def clustered_on_start(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The panel labelled with its nearest *given* start centre (no refinement)."""
-    return clustering.assign_clusters(panel(spark, data_dir), STATS, start_centres(spark, data_dir)).select(*PANEL_COLUMNS)
+def clustered_on_start(spark: SparkSession, data_dir: str, materialize: bool = False) -> DataFrame:
+    """The panel labelled with its nearest *given* start centre (no refinement).
+
+    Jobs that read it in several branches ask for it ``materialize``-d: computed once and
+    checkpointed to the shared folder.
+    """
+    cl = clustering.assign_clusters(panel(spark, data_dir), STATS, start_centres(spark, data_dir)).select(*PANEL_COLUMNS)
+    return reused(cl) if materialize else cl
 
 
 # ----------------------------------------------------------------------------- cleaning jobs
@@ -102,7 +107,7 @@ def mlb_curve_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """2015 RBI and hits from a quadratic age curve fitted by gradient descent to peers' careers."""
     p = panel(spark, data_dir)
     result = clustering.lloyd_kmeans(p, STATS, start_centres(spark, data_dir), MLB.max_rounds)
-    clustered = clustering.assign_clusters(p, STATS, result.centres).select(*PANEL_COLUMNS)
+    clustered = reused(clustering.assign_clusters(p, STATS, result.centres).select(*PANEL_COLUMNS))
     return curve_forecast(clustered, COLS, MLB, output_dir(spark, "mlb_curve_forecast", data_dir))
 
 
@@ -137,12 +142,12 @@ def current_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def match_peers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The match edges of every 2014 row, written as the matches output."""
-    edges = peers.match_edges(clustered_on_start(spark, data_dir), COLS, MLB.current_period, MLB.band)
+    edges = peers.match_edges(clustered_on_start(spark, data_dir, materialize=True), COLS, MLB.current_period, MLB.band)
     return write_parquet(edges, f"{output_dir(spark, 'match_peers', data_dir)}/matches")
 
 
 def _edges_and_panel(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    cl = clustered_on_start(spark, data_dir)
+    cl = clustered_on_start(spark, data_dir, materialize=True)
     return peers.match_edges(cl, COLS, MLB.current_period, MLB.band), cl
 
 
@@ -160,29 +165,29 @@ def peer_next_age(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def peer_mean_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next-season RBI and hits as peer-outcome means, clusters from the given centres."""
-    return peers.peer_mean_forecast(clustered_on_start(spark, data_dir), COLS, MLB.current_period, MLB.band, STATS)
+    return peers.peer_mean_forecast(clustered_on_start(spark, data_dir, materialize=True), COLS, MLB.current_period, MLB.band, STATS)
 
 
 def cohort_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forecast of each (cluster, age) cohort of 2014 rows."""
-    out = peers.cohort_forecast(clustered_on_start(spark, data_dir), COLS, MLB.current_period, MLB.band, STATS)
+    out = peers.cohort_forecast(clustered_on_start(spark, data_dir, materialize=True), COLS, MLB.current_period, MLB.band, STATS)
     return out.select("cluster", "age", F.col("n_current").cast("bigint").alias("n_current"),
                       F.col("n_obs").cast("bigint").alias("n_obs"), "rbi", "h")
 
 
 def match_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Edges, distinct peers and outcome rows per 2014 player, without listing edges."""
-    return peers.match_counts(clustered_on_start(spark, data_dir), COLS, MLB.current_period, MLB.band)
+    return peers.match_counts(clustered_on_start(spark, data_dir, materialize=True), COLS, MLB.current_period, MLB.band)
 
 
 def distinct_peers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct (current player, peer) pairs, each player paired with itself."""
-    return peers.entity_peer_sets(clustered_on_start(spark, data_dir), COLS, MLB.current_period, MLB.band)
+    return peers.entity_peer_sets(clustered_on_start(spark, data_dir, materialize=True), COLS, MLB.current_period, MLB.band)
 
 
 def peer_trajectories(spark: SparkSession, data_dir: str) -> DataFrame:
     """RBI-by-age careers of every distinct peer of every 2014 player."""
-    cl = clustered_on_start(spark, data_dir)
+    cl = clustered_on_start(spark, data_dir, materialize=True)
     pairs = peers.entity_peer_sets(cl, COLS, MLB.current_period, MLB.band)
     careers = cl.select(F.col("player_id").alias("peer_id"), F.col("age").cast("double").alias("x"),
                         F.col("rbi").cast("double").alias("y"))
@@ -193,7 +198,7 @@ def trajectory_with_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each forecast player's RBI career with the forecast point upserted at the target age."""
     from cohortcast.operators.reports import upsert_point
 
-    cl = clustered_on_start(spark, data_dir)
+    cl = clustered_on_start(spark, data_dir, materialize=True)
     fc = peers.peer_mean_forecast(cl, COLS, MLB.current_period, MLB.band, STATS)
     cur_age = (peers.current_rows(cl, COLS, MLB.current_period)
                .groupBy("player_id").agg((F.max("age") + 1).alias("_target")))

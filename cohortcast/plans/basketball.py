@@ -13,7 +13,7 @@ from cohortcast.functions.columns import parse_double, parse_int, trim_space
 from cohortcast.operators import clustering, evaluate, peers
 from cohortcast.operators.cleaning import cast_text_columns, fill_blanks, min_usage, rates_or_zero
 from cohortcast.operators.reports import two_row_comparison
-from cohortcast.plans.flow import curve_forecast, peer_forecast_flow, write_parquet
+from cohortcast.plans.flow import curve_forecast, peer_forecast_flow, reused, write_parquet
 from cohortcast.session import output_dir
 from cohortcast.sources.tables import HOOP_TEXT_COLUMNS, read_table
 from cohortcast.spec import NBA
@@ -86,7 +86,7 @@ def nba_curve_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """2016 per-game stats from a quadratic age curve fitted by gradient descent to peers' careers."""
     p = panel(spark, data_dir)
     result = clustering.lloyd_kmeans(p, STATS, start_centres(spark, data_dir), NBA.max_rounds)
-    clustered = clustering.assign_clusters(p, STATS, result.centres).select(*PANEL_COLUMNS)
+    clustered = reused(clustering.assign_clusters(p, STATS, result.centres).select(*PANEL_COLUMNS))
     return curve_forecast(clustered, COLS, NBA, output_dir(spark, "nba_curve_forecast", data_dir))
 
 

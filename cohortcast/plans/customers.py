@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortcast.operators import evaluate, peers
+from cohortcast.plans.flow import reused
 from cohortcast.sources.tables import read_table
 from cohortcast.spec import CUSTOMERS, SWEEP_STEP, SWEEP_STEPS
 
@@ -61,7 +62,7 @@ def clustered_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_peer_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast each 1999 customer's 2000 per-line quantity, discount and tax from its peers."""
-    return peers.peer_mean_forecast(clustered_panel(spark, data_dir), COLS, CUSTOMERS.current_period,
+    return peers.peer_mean_forecast(reused(clustered_panel(spark, data_dir)), COLS, CUSTOMERS.current_period,
                                     CUSTOMERS.band, STATS)
 
 

@@ -8,9 +8,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortcast.operators import clustering, peers
+from cohortcast.session import ensure_checkpoint_dir
 from cohortcast.spec import LeaguePreset
 
 
+def reused(df: DataFrame) -> DataFrame:
+    """Compute a frame that a job reads several times once, and cut its lineage.
+
+    The rows go to the shared checkpoint folder (``spark.checkpoint.dir``), so every branch of
+    the job reads them instead of re-deriving them from the raw tables, and a lost executor
+    does not send the job back to the raw tables either.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def write_parquet(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` to ``path`` replacing earlier content, and return a DataFrame over the files."""
     df.write.mode("overwrite").parquet(path)
