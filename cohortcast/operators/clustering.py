@@ -113,7 +113,7 @@ def lloyd_kmeans(points: DataFrame, features: Sequence[str], start: Centres, max
         pts = sized
     try:
         sums = [f"sum(CAST(_w * {quote_name(f)} AS DECIMAL(38, 18))) AS _s{i}" for i, f in enumerate(features)]
-        cur = [(int(c), tuple(float(v) for v in vals)) for c, vals in start]
+        cur = [(int(c), tuple(None if v is None else float(v) for v in vals)) for c, vals in start]
         counts: dict[int, int] = {}
         rounds = 0
         converged = False

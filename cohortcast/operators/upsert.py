@@ -52,7 +52,9 @@ def upsert_table(batch: DataFrame, path: str, keys: Sequence[str], version: str,
     else:
         merged = incoming
     merged = merged.checkpoint(eager=True)
-    (merged.repartition(partition_col).write.mode("overwrite")
+    # Each task writes its own rows of every partition it holds; no partition value is funnelled
+    # through one task, so a large season does not become one huge writer.
+    (merged.sortWithinPartitions(partition_col).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(path))
 
 

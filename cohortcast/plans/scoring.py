@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cohortcast.functions.columns import fill_blank, id_from_link, parse_double, parse_int
 from cohortcast.operators import evaluate
-from cohortcast.plans.flow import write_parquet
+from cohortcast.plans.flow import reused, write_parquet
 from cohortcast.session import output_dir
 from cohortcast.sources import html_tables as H
 from cohortcast.sources.tables import read_table
@@ -177,7 +177,8 @@ def missing_actuals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _score(spark: SparkSession, data_dir: str, league: str, stat: str, name: str) -> DataFrame:
-    s = scored_lines(spark, data_dir, league, stat)
+    # Three outputs read the scored lines: score them (and parse the pages) once.
+    s = reused(scored_lines(spark, data_dir, league, stat))
     out = output_dir(spark, name, data_dir)
     s.filter(F.col("actual").isNotNull() & (F.col("error") > MISS_MARGIN)).select(
         "run_id", "line_no", "name", "player_id", "actual", "predicted", "error"
