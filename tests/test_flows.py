@@ -172,3 +172,69 @@ def _expected_scores(folder, league, stat):
 def test_forecast_scores(spark, folder, league, stat, job):
     d = data_dir(folder)
     assert bag(job(spark, d).collect()) == bag(_expected_scores(d, league, stat))
+
+
+# ----------------------------------------------------------------------------- curves
+
+def _gd(rows, degree, step, max_iter, tol=0.001):
+    """Gradient descent on explicit training rows (age, y), intercept last."""
+    Z = np.array([[a] + [a**j / 10.0**j for j in range(2, degree + 1)] + [1.0] for a, _ in rows])
+    y = np.array([v for _, v in rows])
+    w = np.zeros(degree + 1)
+    w[-1] = 1.0
+    for t in range(1, max_iter + 1):
+        new = w - (step / np.sqrt(t)) * (Z.T @ (Z @ w - y)) / len(rows)
+        done = t > 1 and np.linalg.norm(new - w) < tol * max(np.linalg.norm(new), 1.0)
+        w = new
+        if done:
+            break
+    return w
+
+
+def test_mlb_curve_forecast(spark):
+    d = data_dir("sf0.01")
+    con = _connection(d)
+    panel_sql = "WITH" + baseball_sql._PANEL.split(",\ncentres AS")[0] + "\nSELECT player_id, year_id, age, rbi, h FROM panel"
+    panel = con.execute(panel_sql).df()
+    start = [(r[0], tuple(r[1:])) for r in con.execute(
+        "SELECT cluster, rbi, h FROM start_centres WHERE league = 'mlb' ORDER BY cluster").fetchall()]
+    panel["cluster"], _ = brute_lloyd(panel[["rbi", "h"]].to_numpy(dtype=float), start, 5000)
+    con.register("clustered", panel)
+    training = con.execute("""
+        WITH cur AS (SELECT player_id, age, cluster FROM clustered WHERE year_id = 2014)
+        SELECT c.player_id, c.age AS cur_age, o.age, o.rbi, o.h
+        FROM cur c
+        JOIN clustered p ON p.cluster = c.cluster
+         AND (p.age = c.age OR ((c.age < 24 OR c.age > 32) AND abs(p.age - c.age) <= 1))
+        JOIN clustered o ON o.player_id = p.player_id""").fetchall()
+    groups = defaultdict(list)
+    for pid, cur_age, age, rbi, h in training:
+        groups[pid].append((cur_age, age, rbi, h))
+    got = {r.player_id: r for r in baseball.mlb_curve_forecast(spark, d).collect()}
+    assert set(got) == set(groups)
+    for pid in list(groups)[:40]:
+        rows = groups[pid]
+        target = float(max(r[0] for r in rows) + 1)
+        for k, stat in ((2, "rbi"), (3, "h")):
+            w = _gd([(r[1], r[k]) for r in rows], 2, 0.005, 3000)
+            want = w[0] * target + w[1] * target**2 / 100 + w[2]
+            assert got[pid].age == target
+            assert getattr(got[pid], stat) == pytest.approx(want, rel=1e-9, abs=1e-9)
+
+
+def test_peer_curve_fit(spark):
+    d = data_dir("sf0.01")
+    con = _connection(d)
+    pairs = con.execute(baseball_sql.EXPLODE_PEER_LIST_SQL).fetchall()
+    hist = defaultdict(list)
+    for pid, age, hr in con.execute("WITH" + baseball_sql._BIRTH_YEARS + "\nSELECT player_id, age, hr FROM enriched WHERE hr IS NOT NULL").fetchall():
+        hist[pid].append((age, float(hr)))
+    rows = defaultdict(list)
+    for player, peer in pairs:
+        rows[player].extend(hist.get(peer, []))
+    got = {r.player: r for r in baseball.peer_curve_fit(spark, d).collect()}
+    assert set(got) == {p for p, r in rows.items() if r}
+    for player in sorted(got)[:40]:
+        w = _gd(rows[player], 3, 0.001, 500)
+        r = got[player]
+        assert (r.w1, r.w2, r.w3, r.intercept) == pytest.approx(tuple(w), rel=1e-8, abs=1e-9)
