@@ -14,6 +14,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import uuid
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -111,18 +113,26 @@ def lloyd_kmeans(points: DataFrame, features: Sequence[str], start: Centres, max
         sized.count()
         pts.unpersist()
         pts = sized
+    spark = pts.sparkSession
+    view = f"cohortcast_points_{uuid.uuid4().hex}"
+    pts.createOrReplaceTempView(view)
     try:
-        sums = [f"sum(CAST(_w * {quote_name(f)} AS DECIMAL(38, 18))) AS _s{i}" for i, f in enumerate(features)]
+        feats = [quote_name(f) for f in features]
+        sums = ", ".join(f"sum(CAST(_w * {f} AS DECIMAL(38, 18))) AS _s{i}" for i, f in enumerate(feats))
         cur = [(int(c), tuple(None if v is None else float(v) for v in vals)) for c, vals in start]
         counts: dict[int, int] = {}
         rounds = 0
         converged = False
         while rounds < max_rounds:
             rounds += 1
-            feats = [quote_name(f) for f in features]
-            dists = pts.selectExpr(f"{centre_distances_sql(features, cur)} AS _d", "_w", *feats)
-            labelled = dists.selectExpr(f"{nearest_from_distances_sql('_d', cur)} AS _k", "_w", *feats)
-            rows = labelled.groupBy("_k").agg(F.expr("sum(_w) AS _n"), *[F.expr(s) for s in sums]).collect()
+            # One statement per round (one call into the JVM): distances once per point, then
+            # the nearest id, then per-cluster weight and coordinate sums.
+            rows = spark.sql(
+                f"SELECT _k, sum(_w) AS _n, {sums} FROM ("
+                f"  SELECT {nearest_from_distances_sql('_d', cur)} AS _k, _w, {', '.join(feats)} FROM ("
+                f"    SELECT {centre_distances_sql(features, cur)} AS _d, _w, {', '.join(feats)} FROM {view}))"
+                f" GROUP BY _k"
+            ).collect()
             stats = {int(r["_k"]): r for r in rows if r["_k"] is not None}
             nxt = []
             counts = {}
@@ -141,6 +151,7 @@ def lloyd_kmeans(points: DataFrame, features: Sequence[str], start: Centres, max
             cur = nxt
         return KMeansResult(centres=cur, counts=counts, rounds=rounds, converged=converged)
     finally:
+        spark.catalog.dropTempView(view)
         pts.unpersist()
 
 
