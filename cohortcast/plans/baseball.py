@@ -355,3 +355,26 @@ def attach_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("run_id") == "mlb-2015-mean") & (F.col("stat") == "rbi"))
     first = first_by(lines, ["player_id"], ["line_no"], ["predicted"])
     return cur.join(first, "player_id", "inner").select("player_id", "age", "cluster", "predicted")
+
+
+def mlb_models_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each 2014 baseball row and its submitted forecast as two rows, Actual and Predicted.
+
+    Forecasts are the first line per player and stat of the run ``mlb-2015-mean``; a row whose
+    player lacks a non-null RBI or hits forecast drops out.  The Predicted row carries the
+    target age (age + 1).
+    """
+    from cohortcast.operators.evaluate import first_by
+    from cohortcast.operators.reports import two_row_comparison
+
+    cur = clustered_on_start(spark, data_dir).filter(F.col("year_id") == MLB.current_period)
+    lines = read_table(spark, data_dir, "forecast_runs").filter(F.col("run_id") == "mlb-2015-mean")
+    first = first_by(lines, ["player_id", "stat"], ["line_no"], ["predicted"])
+    wide = first.groupBy("player_id").agg(
+        *[F.max(F.when(F.col("stat") == s, F.col("predicted"))).alias(f"p_{s}") for s in STATS])
+    wide = wide.filter(F.col("p_rbi").isNotNull() & F.col("p_h").isNotNull())
+    j = cur.join(wide, "player_id", "inner")
+    actual = {"type": F.lit("Actual"), "age": F.col("age").cast("int"), **{s: F.col(s).cast("double") for s in STATS}}
+    predicted = {"type": F.lit("Predicted"), "age": (F.col("age") + 1).cast("int"),
+                 **{s: F.col(f"p_{s}").cast("double") for s in STATS}}
+    return two_row_comparison(j, ["player_id", "cluster"], actual, predicted)

@@ -169,3 +169,21 @@ TEXT_SEARCH_SQL = """
 SELECT * FROM people
 WHERE lower(player_id) LIKE '%ros%'
    OR lower(trim(coalesce(name_first, '')) || ' ' || trim(coalesce(name_last, ''))) LIKE '%ros%'"""
+
+MLB_MODELS_VIEW_SQL = "WITH" + _PANEL + """,
+first_line AS (
+    SELECT player_id, stat, arg_min(predicted, line_no) AS predicted
+    FROM forecast_runs WHERE run_id = 'mlb-2015-mean' GROUP BY player_id, stat
+),
+wide AS (
+    SELECT player_id, max(CASE WHEN stat = 'rbi' THEN predicted END) AS p_rbi,
+           max(CASE WHEN stat = 'h' THEN predicted END) AS p_h
+    FROM first_line GROUP BY player_id
+),
+cur AS (
+    SELECT c.*, w.p_rbi, w.p_h FROM clustered c JOIN wide w USING (player_id)
+    WHERE c.year_id = 2014 AND w.p_rbi IS NOT NULL AND w.p_h IS NOT NULL
+)
+SELECT player_id, cluster, 'Actual' AS type, age, rbi, h FROM cur
+UNION ALL
+SELECT player_id, cluster, 'Predicted', age + 1, p_rbi, p_h FROM cur"""

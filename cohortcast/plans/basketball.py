@@ -193,3 +193,21 @@ def dataset_view(spark: SparkSession, data_dir: str) -> DataFrame:
     return piv.join(names, "player_id", "inner").select(
         "player_id", label[F.col("stat")].alias("stat"), "name",
         *[F.col(str(a)).cast("double").alias(f"age{a}") for a in DATASET_AGES])
+
+
+def nba_cluster_view(spark: SparkSession, data_dir: str, x: str = "reb", y: str = "pts") -> DataFrame:
+    """Basketball centres and member seasons as labelled points on two per-game stats.
+
+    The scatter report's basketball view: members are labelled by name, centres by
+    ``'center ' + id``; clusters come from the given start centres.  Defaults: rebounds across,
+    points up.
+    """
+    centres = start_centres(spark, data_dir)
+    cl = clustering.assign_clusters(panel(spark, data_dir), STATS, centres)
+    cframe = clustering.centres_frame(spark, centres, STATS).select(
+        "cluster", F.lit(True).alias("is_center"),
+        F.concat(F.lit("center "), F.col("cluster").cast("string")).alias("label"),
+        F.col(x).alias("x"), F.col(y).alias("y"))
+    members = cl.select("cluster", F.lit(False).alias("is_center"), F.col("name").alias("label"),
+                        F.col(x).cast("double").alias("x"), F.col(y).cast("double").alias("y"))
+    return cframe.unionByName(members)

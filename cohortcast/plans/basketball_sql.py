@@ -133,3 +133,8 @@ SELECT b.player_id, b.stat, n.name,
        {', '.join(f'max(CASE WHEN b.a = {a} THEN b.v END) AS age{a}' for a in range(20, 37))}
 FROM best b JOIN names n USING (player_id)
 GROUP BY b.player_id, b.stat, n.name"""
+
+NBA_CLUSTER_VIEW_SQL = "WITH" + _PANEL + """
+SELECT cluster, true AS is_center, 'center ' || CAST(cluster AS VARCHAR) AS label, c_reb AS x, c_pts AS y FROM centres
+UNION ALL
+SELECT cluster, false, name, reb, pts FROM clustered"""

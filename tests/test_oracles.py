@@ -60,6 +60,8 @@ CASES = {
     "page_groups": (reports.page_groups, reports_sql.PAGE_GROUPS_SQL),
     "batting_upsert": (feeds.batting_upsert, feeds_sql.BATTING_UPSERT_SQL),
     "batting_stream_upsert": (feeds.batting_stream_upsert, feeds_sql.BATTING_UPSERT_SQL),
+    "nba_cluster_view": (basketball.nba_cluster_view, basketball_sql.NBA_CLUSTER_VIEW_SQL),
+    "mlb_models_view": (baseball.mlb_models_view, baseball_sql.MLB_MODELS_VIEW_SQL),
 }
 
 
