@@ -276,12 +276,22 @@ def cluster_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def collect_careers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All season rows of each player as one ordered list."""
+    """All season rows of each player as one list ordered by season, stint, age, g, rbi, h.
+
+    Rows are first gathered and sorted per (player, season), which splits a hot id's rows
+    across many groups and tasks; the per-player step then only orders the season lists and
+    concatenates them, instead of sorting every row of the hot id in one task.
+    """
     e = enriched(spark, data_dir)
     row = F.struct("year_id", "stint", "age", "g", "rbi", "h")
-    return e.groupBy("player_id").agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.sort_array(F.collect_list(row)).alias("career"))
+    seasons = e.groupBy("player_id", "year_id").agg(
+        F.count(F.lit(1)).alias("n"), F.sort_array(F.collect_list(row)).alias("rows"))
+    per_player = seasons.groupBy("player_id").agg(
+        F.sum("n").alias("n_rows"),
+        F.sort_array(F.collect_list(F.struct("year_id", "rows"))).alias("_seasons"))
+    return per_player.select(
+        "player_id", F.col("n_rows").cast("bigint").alias("n_rows"),
+        F.flatten(F.transform("_seasons", lambda s: s["rows"])).alias("career"))
 
 
 # ----------------------------------------------------------------------------- regression jobs

@@ -71,3 +71,21 @@ def test_matches_reference_sql(spark, name, folder):
     job, sql = CASES[name]
     d = data_dir(folder)
     assert_same_bag(job(spark, d), d, sql)
+
+
+def test_collect_careers_against_sorted_rows(spark):
+    from tests.helpers import duckdb_rows
+
+    d = data_dir("odd")
+    _, rows = duckdb_rows(d, "WITH" + baseball_sql._BIRTH_YEARS + "\nSELECT player_id, year_id, stint, age, g, rbi, h FROM enriched")
+    want: dict = {}
+    for r in rows:
+        want.setdefault(r[0], []).append(tuple(r[1:]))
+    got = {r.player_id: (r.n_rows, [tuple(x) for x in r.career]) for r in baseball.collect_careers(spark, d).collect()}
+    assert set(got) == set(want)
+
+    def key(t):
+        return tuple((v is not None, v if v is not None else 0) for v in t)
+
+    for pid, career in want.items():
+        assert got[pid] == (len(career), sorted(career, key=key))
