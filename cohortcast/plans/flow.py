@@ -37,21 +37,29 @@ def peer_forecast_flow(
     start: clustering.Centres,
     out_dir: str,
     panel_columns: Sequence[str],
+    csv_export: bool = False,
 ) -> tuple[DataFrame, DataFrame, clustering.KMeansResult]:
     """Refine centres, then publish centres, clustered panel, match edges and forecasts.
 
-    Returns ``(forecasts, clustered_panel, kmeans_result)``; both frames read the written files,
-    so later steps start from a short lineage.
+    Outputs are Parquet tables under ``out_dir``; with ``csv_export`` each is also exported as
+    a folder of headered CSV part files (``<name>_csv``) for tools that read CSV.  Returns
+    ``(forecasts, clustered_panel, kmeans_result)``; both frames read the written files, so
+    later steps start from a short lineage.
     """
     stats = list(preset.stats)
     result = clustering.lloyd_kmeans(panel, stats, start, preset.max_rounds)
-    write_parquet(clustering.centres_with_counts(spark, result, stats, count_col=None), f"{out_dir}/centres")
+    centres = write_parquet(clustering.centres_with_counts(spark, result, stats, count_col=None), f"{out_dir}/centres")
     clustered = clustering.assign_clusters(panel, stats, result.centres, cols.cluster)
     clustered = write_parquet(clustered.select(*panel_columns), f"{out_dir}/clustered")
     edges = peers.match_edges(clustered, cols, preset.current_period, preset.band)
-    edges.write.mode("overwrite").parquet(f"{out_dir}/matches")
+    edges = write_parquet(edges, f"{out_dir}/matches")
     fc = peers.peer_mean_forecast(clustered, cols, preset.current_period, preset.band, stats)
     fc = write_parquet(fc, f"{out_dir}/forecasts")
+    if csv_export:
+        from cohortcast.sources.csv_io import write_csv
+
+        for name, df in (("centres", centres), ("clustered", clustered), ("matches", edges), ("forecasts", fc)):
+            write_csv(df, f"{out_dir}/{name}_csv")
     return fc, clustered, result
 
 
