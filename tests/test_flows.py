@@ -136,7 +136,7 @@ def _expected_scores(folder, league, stat):
     table = "players_standard_batting" if league == "mlb" else "totals"
     winners = {}
     for page_id, fetched_at, html in _latest_pages(con, league):
-        header = re.findall(r"<th[^>]*>(.*?)</th>", html[html.index(f'<table id="{table}"'):].split("</thead>")[0])
+        header = re.findall(r"<th(?:\s[^>]*)?>(.*?)</th>", html[html.index(f'<table id="{table}"'):].split("</thead>")[0])
         for pos, (pid, cells) in enumerate(_regex_rows(html, table), start=1):
             key = (fetched_at, pos, page_id)
             if pid not in winners or key > winners[pid][0]:
@@ -238,3 +238,141 @@ def test_peer_curve_fit(spark):
         w = _gd(rows[player], 3, 0.001, 500)
         r = got[player]
         assert (r.w1, r.w2, r.w3, r.intercept) == pytest.approx(tuple(w), rel=1e-8, abs=1e-9)
+
+
+def _winners(con, league):
+    """Per player id: (name, cells by header, cells) of its winning row on the latest fetches."""
+    table = "players_standard_batting" if league == "mlb" else "totals"
+    winners = {}
+    for page_id, fetched_at, html in _latest_pages(con, league):
+        header = re.findall(r"<th(?:\s[^>]*)?>(.*?)</th>", html[html.index(f'<table id="{table}"'):].split("</thead>")[0])
+        for pos, (pid, cells) in enumerate(_regex_rows(html, table), start=1):
+            key = (fetched_at, pos, page_id)
+            if pid not in winners or key > winners[pid][0]:
+                winners[pid] = (key, cells[1], dict(zip(header, cells)), cells)
+    return {pid: v[1:] for pid, v in winners.items()}
+
+
+def _num(t):
+    t = (t or "").strip()
+    return float(t) if re.fullmatch(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)", t) else None
+
+
+def _actuals(con):
+    out = {}
+    for pid, (name, named, _) in _winners(con, "mlb").items():
+        for stat, col in (("rbi", "RBI"), ("h", "H")):
+            out[("mlb", pid, stat)] = (name, _num(named.get(col)))
+    for pid, (name, _, cells) in _winners(con, "nba").items():
+        g = _num(cells[5])
+        for stat, i in (("pts", 29), ("ast", 24), ("reb", 23)):
+            v = _num(cells[i])
+            out[("nba", pid, stat)] = (name, v / g if g and v is not None else None)
+    return out
+
+
+def _line_errors(folder):
+    con = _connection(folder)
+    act = _actuals(con)
+    rows = []
+    for line_no, run_id, league, pid, stat, pred in con.execute(
+            "SELECT line_no, run_id, league, player_id, stat, predicted FROM forecast_runs WHERE predicted IS NOT NULL").fetchall():
+        name, a = act.get((league, pid, stat), (None, None))
+        if a is None:
+            continue
+        rows.append((line_no, run_id, pid, stat, name, pred, a, abs(pred - a) / a if a > 0 else 1.0))
+    return rows
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+def test_relative_error_and_misses(spark, folder):
+    d = data_dir(folder)
+    rows = _line_errors(d)
+    want = [(ln, run, pid, stat, pred, a, err) for ln, run, pid, stat, _, pred, a, err in rows]
+    assert bag(scoring.relative_error(spark, d).collect()) == bag(want)
+    misses = [(ln, run, stat, name, pid, a, pred, err) for ln, run, pid, stat, name, pred, a, err in rows if err > 0.1]
+    assert bag(scoring.forecast_misses(spark, d).collect()) == bag(misses)
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+def test_join_actuals(spark, folder):
+    d = data_dir(folder)
+    con = _connection(d)
+    win = _winners(con, "mlb")
+    want = []
+    for line_no, run_id, pid, pred in con.execute(
+            "SELECT line_no, run_id, player_id, predicted FROM forecast_runs WHERE league = 'mlb' AND stat = 'rbi'").fetchall():
+        if pid in win:
+            name, named, _ = win[pid]
+            want.append((line_no, run_id, pid, name, pred, _num(named.get("RBI"))))
+    assert bag(scoring.join_actuals(spark, d).collect()) == bag(want)
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+def test_missing_actuals(spark, folder):
+    d = data_dir(folder)
+    con = _connection(d)
+    on_pages = {"mlb": set(), "nba": set()}
+    for league, table in (("mlb", "players_standard_batting"), ("nba", "totals")):
+        for _, _, html in _latest_pages(con, league):
+            on_pages[league] |= {pid for pid, _ in _regex_rows(html, table)}
+    counts = Counter()
+    for run_id, league, pid in con.execute("SELECT run_id, league, player_id FROM forecast_runs").fetchall():
+        if pid not in on_pages[league]:
+            counts[(run_id, pid)] += 1
+    want = [(run, pid, n) for (run, pid), n in counts.items()]
+    assert bag(scoring.missing_actuals(spark, d).collect()) == bag(want)
+
+
+def test_accuracy_sweep(spark):
+    d = data_dir("sf0.01")
+    errs = [(run, err) for _, run, _, stat, _, _, _, err in _line_errors(d) if stat == "pts" and run.startswith("nba")]
+    runs = {run for run, _ in errs}
+    want = []
+    for run in runs:
+        e = [x for r, x in errs if r == run]
+        for i in range(41):
+            m = i * 0.05
+            miss = sum(1 for x in e if x > m)
+            want.append((run, m, len(e), miss, (len(e) - miss) / len(e)))
+    assert bag(scoring.nba_accuracy_sweep(spark, d).collect()) == bag(want)
+
+
+def test_page_links(spark):
+    d = data_dir("sf0.01")
+    con = _connection(d)
+    want = Counter()
+    for page_id, html in con.execute("SELECT page_id, html FROM stat_pages").fetchall():
+        html = re.sub(r"<!--.*?-->", "", html, flags=re.S)
+        for href in re.findall(r'<a [^>]*href="(/players/[^"]*)"', html):
+            want[(page_id, href)] += 1
+    rows = [(p, h, n, h.rsplit("/", 1)[-1].split(".", 1)[0]) for (p, h), n in want.items()]
+    assert bag(scoring.id_from_link_job(spark, d).collect()) == bag(rows)
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+def test_scraped_tables(spark, folder):
+    d = data_dir(folder)
+    con = _connection(d)
+    layout = [3, 2, 4, 5, 7, 10, 11, 13, 20, 23, 24, 25, 26, 27, 29]
+
+    def fill(v):
+        return "0" if v is None or v.strip() == "" else v
+
+    nba = []
+    for page_id, _, html in _latest_pages(con, "nba"):
+        season = con.execute(f"SELECT season FROM stat_pages WHERE page_id = {page_id}").fetchone()[0]
+        for pos, (pid, cells) in enumerate(_regex_rows(html, "totals"), start=1):
+            nba.append((page_id, pos, fill(pid), fill(cells[1]), season, *[fill(cells[i]) for i in layout]))
+    assert bag(scoring.nba_totals_scrape(spark, d).collect()) == bag(nba)
+
+    mlb = []
+    for page_id, fetched_at, html in _latest_pages(con, "mlb"):
+        header = re.findall(r"<th(?:\s[^>]*)?>(.*?)</th>", html[html.index('<table id="players_standard_batting"'):].split("</thead>")[0])
+        for pos, (pid, cells) in enumerate(_regex_rows(html, "players_standard_batting"), start=1):
+            named = dict(zip(header, cells))
+            ints = [None if _num(named.get(c)) is None else int(_num(named.get(c))) for c in ("Age", "G", "AB", "H", "HR", "RBI")]
+            mlb.append((page_id, pos, pid, cells[1], *ints, tuple(sorted(named.items()))))
+    got = [(r.page_id, r.row_pos, r.player_id, r.name, r.age, r.g, r.ab, r.h, r.hr, r.rbi, tuple(sorted(r.cells.items())))
+           for r in scoring.mlb_actuals_scrape(spark, d).collect()]
+    assert bag(got) == bag(mlb)
