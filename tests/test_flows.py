@@ -376,3 +376,77 @@ def test_scraped_tables(spark, folder):
     got = [(r.page_id, r.row_pos, r.player_id, r.name, r.age, r.g, r.ab, r.h, r.hr, r.rbi, tuple(sorted(r.cells.items())))
            for r in scoring.mlb_actuals_scrape(spark, d).collect()]
     assert bag(got) == bag(mlb)
+
+
+def _own_groups(folder):
+    con = _connection(folder)
+    panel_sql = "WITH" + baseball_sql._PANEL.split(",\ncentres AS")[0] + "\nSELECT player_id, year_id, age, rbi, h FROM panel"
+    groups = defaultdict(list)
+    current = {}
+    for pid, year, age, rbi, h in con.execute(panel_sql).fetchall():
+        groups[(pid, "rbi")].append((age, rbi))
+        groups[(pid, "h")].append((age, h))
+        if year == 2014:
+            current[pid] = age
+    return groups, current
+
+
+def _lstsq(rows):
+    ages = {a for a, _ in rows}
+    if len(ages) < 3:
+        return None
+    X = np.array([[1.0, a, a * a / 100] for a, _ in rows])
+    return np.linalg.lstsq(X, np.array([y for _, y in rows]), rcond=None)[0]
+
+
+def test_own_season_curves(spark):
+    d = data_dir("sf0.01")
+    groups, current = _own_groups(d)
+    gd = {(r.player_id, r.stat): r for r in baseball.grouped_regression(spark, d).collect()}
+    ols = {(r.player_id, r.stat): r for r in baseball.grouped_ols(spark, d).collect()}
+    assert set(gd) == set(groups) == set(ols)
+    for key in sorted(groups)[:60]:
+        rows = groups[key]
+        w = _gd(rows, 2, 0.005, 3000)
+        assert (gd[key].w1, gd[key].w2, gd[key].intercept) == pytest.approx(tuple(w), rel=1e-8, abs=1e-9)
+        assert gd[key].n == len(rows)
+        beta = _lstsq(rows)
+        r = ols[key]
+        assert r.n == len(rows) and r.n_ages == len({a for a, _ in rows})
+        if beta is None:
+            assert r.intercept is None
+        else:
+            assert (r.intercept, r.w1, r.w2) == pytest.approx(tuple(beta), rel=1e-6, abs=1e-6)
+
+
+def test_predict_mse_and_roundtrip(spark):
+    d = data_dir("sf0.01")
+    groups, current = _own_groups(d)
+    pred = {(r.player_id, r.stat): r for r in baseball.regression_predict(spark, d).collect()}
+    mse = {(r.player_id, r.stat): r for r in baseball.training_mse(spark, d).collect()}
+    fitted = {k: _lstsq(v) for k, v in groups.items()}
+    fitted = {k: b for k, b in fitted.items() if b is not None}
+    assert set(mse) == set(fitted)
+    assert set(pred) == {k for k in fitted if k[0] in current}
+    for key, b in list(fitted.items())[:80]:
+        resid = [(y - b[0] - b[1] * a - b[2] * a * a / 100) ** 2 for a, y in groups[key]]
+        assert mse[key].mse == pytest.approx(sum(resid) / len(resid), rel=1e-6, abs=1e-9)
+        if key in pred:
+            age = current[key[0]] + 1.0
+            assert pred[key].age == age
+            assert pred[key].value == pytest.approx(b[0] + b[1] * age + b[2] * age * age / 100, rel=1e-6, abs=1e-6)
+    back = baseball.model_roundtrip(spark, d).collect()
+    assert bag(back) == bag(baseball.grouped_ols(spark, d).collect())
+
+
+def test_basketball_centres(spark):
+    d = data_dir("sf0.01")
+    con = _connection(d)
+    panel_sql = "WITH" + basketball_sql._PANEL.split(",\ncentres AS")[0] + "\nSELECT pts, ast, reb FROM panel"
+    X = np.array(con.execute(panel_sql).fetchall(), dtype=float)
+    start = [(r[0], tuple(r[1:])) for r in con.execute(
+        "SELECT cluster, pts, ast, reb FROM start_centres WHERE league = 'nba' ORDER BY cluster").fetchall()]
+    _, C = brute_lloyd(X, start, 10000)
+    got = {r.cluster: (r.pts, r.ast, r.reb) for r in basketball.cluster_centers(spark, d).collect()}
+    for j, (cid, _) in enumerate(start):
+        assert got[cid] == pytest.approx(tuple(C[j]), rel=1e-9)
