@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-import pytest
-
-
 from cohortcast.functions.columns import fill_blank, id_from_link, parse_double, parse_int
 from cohortcast.operators.cleaning import cast_text_columns, min_exposure, min_usage, period_range, rates_or_zero
 from cohortcast.operators.dimension import birth_years, derive_age
