@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from cohortcast.functions.columns import (
     centre_distances_sql,
+    inline_distances_sql,
     nearest_centre,
     nearest_from_distances_sql,
     quote_name,
@@ -29,8 +30,11 @@ from cohortcast.functions.columns import (
 
 # Refuse centre tables that could not be held as literals in an expression.
 MAX_CENTRES = 10_000
-# Distinct points handled by one task in a refinement round.
-POINTS_PER_TASK = 500_000
+# Point-to-centre distances evaluated by one task in a refinement round.
+DISTANCES_PER_TASK = 80_000
+# Above this many point-centre pairs per round, compiled distances beat interpreted ones even
+# with a compilation per round.
+INLINE_ABOVE = 50_000_000
 
 Centres = list[tuple[int, tuple[float, ...]]]
 
@@ -104,15 +108,21 @@ def lloyd_kmeans(points: DataFrame, features: Sequence[str], start: Centres, max
         pts = points
     pts = pts.select(*[F.col(f).cast("double").alias(f) for f in features], F.col(weight).alias("_w"))
     pts = pts.persist(StorageLevel.MEMORY_AND_DISK)
-    # Size the rounds to the distinct points: each task gets about POINTS_PER_TASK of them, so a
-    # small point set runs one task per round and a large one keeps its parallelism.
+    # Size the rounds by their work, distinct points times centres: each task evaluates about
+    # DISTANCES_PER_TASK distances, so a small problem runs in one task per round and a large one
+    # spreads over as many tasks as it needs.
     n_points = pts.count()
-    parts = max(1, -(-n_points // POINTS_PER_TASK))
-    if parts < pts.rdd.getNumPartitions():
-        sized = pts.coalesce(parts).persist(StorageLevel.MEMORY_AND_DISK)
+    parts = max(1, -(-(n_points * max(1, len(start))) // DISTANCES_PER_TASK))
+    # One wave of tasks per round: more tasks than cores only adds scheduling to every round.
+    parts = min(parts, max(1, pts.sparkSession.sparkContext.defaultParallelism))
+    if parts != pts.rdd.getNumPartitions():
+        sized = pts.repartition(parts).persist(StorageLevel.MEMORY_AND_DISK)
         sized.count()
         pts.unpersist()
         pts = sized
+    # Small rounds keep the centres in an array literal (no compilation per round); rounds with
+    # very many point-centre pairs write the centres into compiled code instead.
+    distances_sql = centre_distances_sql if n_points * max(1, len(start)) <= INLINE_ABOVE else inline_distances_sql
     spark = pts.sparkSession
     view = f"cohortcast_points_{uuid.uuid4().hex}"
     pts.createOrReplaceTempView(view)
@@ -130,7 +140,7 @@ def lloyd_kmeans(points: DataFrame, features: Sequence[str], start: Centres, max
             rows = spark.sql(
                 f"SELECT _k, sum(_w) AS _n, {sums} FROM ("
                 f"  SELECT {nearest_from_distances_sql('_d', cur)} AS _k, _w, {', '.join(feats)} FROM ("
-                f"    SELECT {centre_distances_sql(features, cur)} AS _d, _w, {', '.join(feats)} FROM {view}))"
+                f"    SELECT {distances_sql(features, cur)} AS _d, _w, {', '.join(feats)} FROM {view}))"
                 f" GROUP BY _k"
             ).collect()
             stats = {int(r["_k"]): r for r in rows if r["_k"] is not None}
