@@ -95,9 +95,10 @@ def mlb_peer_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mlb_forecast_mllib(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The peer forecast with clusters from MLlib's own k-means (k = 15), polished to a fixed point."""
+    """The peer forecast with clusters from MLlib's own k-means (k = 15, k-means|| start, its own
+    convergence tolerance), used as fitted."""
     p = panel(spark, data_dir)
-    result = clustering.mllib_kmeans(p, STATS, MLB.k, MLB.max_rounds, seed=1, polish_rounds=MLB.max_rounds)
+    result = clustering.mllib_kmeans(p, STATS, MLB.k, MLB.max_rounds)
     out = output_dir(spark, "mlb_forecast_mllib", data_dir)
     fc, _, _ = peer_forecast_flow(spark, p, COLS, MLB, result.centres, out, PANEL_COLUMNS)
     return fc

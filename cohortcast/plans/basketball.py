@@ -75,9 +75,10 @@ def nba_peer_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def nba_forecast_mllib(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The peer forecast with 40 clusters from MLlib's own k-means, polished to a fixed point."""
+    """The peer forecast with 40 clusters from MLlib's own k-means (k-means|| start, its own
+    convergence tolerance), used as fitted."""
     p = panel(spark, data_dir)
-    result = clustering.mllib_kmeans(p, STATS, NBA.k, NBA.max_rounds, seed=1, polish_rounds=NBA.max_rounds)
+    result = clustering.mllib_kmeans(p, STATS, NBA.k, NBA.max_rounds)
     fc, _, _ = peer_forecast_flow(spark, p, COLS, NBA, result.centres, output_dir(spark, "nba_forecast_mllib", data_dir), PANEL_COLUMNS)
     return fc
 
