@@ -122,7 +122,11 @@ def lloyd_kmeans(points: DataFrame, features: Sequence[str], start: Centres, max
         pts = sized
     # Small rounds keep the centres in an array literal (no compilation per round); rounds with
     # very many point-centre pairs write the centres into compiled code instead.
-    distances_sql = centre_distances_sql if n_points * max(1, len(start)) <= INLINE_ABOVE else inline_distances_sql
+    if n_points * max(1, len(start)) <= INLINE_ABOVE:
+        def distances_sql(feats, centres):
+            return centre_distances_sql(feats, centres, doubles=True)
+    else:
+        distances_sql = inline_distances_sql
     spark = pts.sparkSession
     view = f"cohortcast_points_{uuid.uuid4().hex}"
     pts.createOrReplaceTempView(view)
