@@ -16,19 +16,21 @@ _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared base folder of this session (``spark.checkpoint.dir``)."""
+    """The shared base folder of this session: ``spark.checkpoint.dir``.
+
+    When the session names none and has no checkpoint directory yet, a fresh local folder is
+    made the checkpoint directory (a single-machine session, such as a test).
+    """
     base = spark.conf.get(_CHECKPOINT_KEY, None)
     sc = spark.sparkContext
-    if not base:
-        current = sc.getCheckpointDir()
-        if current:
-            base = current.rsplit("/", 1)[0]
-        else:
-            base = tempfile.mkdtemp(prefix="cohortcast-")
-            spark.conf.set(_CHECKPOINT_KEY, base)
+    if base:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(base)
+        return base.rstrip("/")
     if not sc.getCheckpointDir():
-        sc.setCheckpointDir(base)
-    return base.rstrip("/")
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="cohortcast-"))
+    # setCheckpointDir adds a per-application folder; its parent is the base.
+    return sc.getCheckpointDir().rstrip("/").rsplit("/", 1)[0]
 
 
 def output_dir(spark: SparkSession, name: str, data_dir: str | None = None) -> str:
