@@ -11,11 +11,10 @@ collects at most k summary rows on the driver.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-import uuid
-
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -174,7 +173,9 @@ def mllib_kmeans(points: DataFrame, features: Sequence[str], k: int, max_iter: i
     """k-means with Spark MLlib's own k-means|| initialisation, on weighted distinct points.
 
     With ``polish_rounds > 0`` the fitted centres are refined by :func:`lloyd_kmeans` until the
-    assignment settles, so each used centre is exactly the mean of its points.
+    assignment settles, so each used centre is exactly the mean of its points, and the counts
+    are weighted point counts.  Without it the centres are MLlib's and the counts are MLlib's
+    cluster sizes over distinct points.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import VectorAssembler
