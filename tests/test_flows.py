@@ -450,3 +450,33 @@ def test_basketball_centres(spark):
     got = {r.cluster: (r.pts, r.ast, r.reb) for r in basketball.cluster_centers(spark, d).collect()}
     for j, (cid, _) in enumerate(start):
         assert got[cid] == pytest.approx(tuple(C[j]), rel=1e-9)
+
+
+def test_nba_curve_forecast(spark):
+    d = data_dir("sf0.01")
+    con = _connection(d)
+    panel_sql = "WITH" + basketball_sql._PANEL.split(",\ncentres AS")[0] + "\nSELECT player_id, season, age, pts, ast, reb FROM panel"
+    panel = con.execute(panel_sql).df()
+    start = [(r[0], tuple(r[1:])) for r in con.execute(
+        "SELECT cluster, pts, ast, reb FROM start_centres WHERE league = 'nba' ORDER BY cluster").fetchall()]
+    panel["cluster"], _ = brute_lloyd(panel[["pts", "ast", "reb"]].to_numpy(dtype=float), start, 10000)
+    con.register("clustered", panel)
+    training = con.execute("""
+        WITH cur AS (SELECT player_id, age, cluster FROM clustered WHERE season = 2015)
+        SELECT c.player_id, c.age AS cur_age, o.age, o.pts, o.ast, o.reb
+        FROM cur c
+        JOIN clustered p ON p.cluster = c.cluster
+         AND (p.age = c.age OR ((c.age < 24 OR c.age > 32) AND abs(p.age - c.age) <= 1))
+        JOIN clustered o ON o.player_id = p.player_id""").fetchall()
+    groups = defaultdict(list)
+    for row in training:
+        groups[row[0]].append(row[1:])
+    got = {r.player_id: r for r in basketball.nba_curve_forecast(spark, d).collect()}
+    assert set(got) == set(groups)
+    for pid, rows in groups.items():
+        target = float(max(r[0] for r in rows) + 1)
+        assert got[pid].age == target
+        for k, stat in ((2, "pts"), (3, "ast"), (4, "reb")):
+            w = _gd([(r[1], r[k]) for r in rows], 2, 0.005, 3000)
+            want = w[0] * target + w[1] * target**2 / 100 + w[2]
+            assert getattr(got[pid], stat) == pytest.approx(want, rel=1e-9, abs=1e-9)
