@@ -8,13 +8,17 @@ table.  It combines map-side, so a hot key costs one partial row per task.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from cohortcast.session import ensure_checkpoint_dir
+from cohortcast.session import shared_root
+
+# Rows written by one task when a merged table is rewritten.
+ROWS_PER_WRITER = 2_000_000
 
 
 def latest_versions(df: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
@@ -37,24 +41,29 @@ def upsert_table(batch: DataFrame, path: str, keys: Sequence[str], version: str,
     """Merge ``batch`` into the Parquet table at ``path`` (partitioned by ``partition_col``).
 
     Only partitions that the batch touches are read and rewritten (dynamic partition
-    overwrite).  The merged partitions are checkpointed to the shared folder first, so the
-    write does not read the files it replaces; a retry after a failure merges again to the same
-    result.
+    overwrite).  The merged rows are first written to a fresh staging folder under the shared
+    root, so the final write never reads the files it replaces and a retry after a failure
+    merges again to the same result.  Writer tasks are sized by rows, so small merges do not
+    scatter into many tiny files and large ones keep their parallelism.
     """
     spark = batch.sparkSession
-    ensure_checkpoint_dir(spark)
-    incoming = latest_versions(batch, keys, version)
     existing = _read_existing(spark, path, batch.schema)
     if existing is not None:
-        touched = incoming.select(partition_col).distinct()
+        # One aggregation merges the touched partitions' current rows with the batch.
+        touched = batch.select(partition_col).distinct()
         current = existing.join(touched, partition_col, "left_semi")
-        merged = latest_versions(current.unionByName(incoming), keys, version)
+        merged = latest_versions(current.unionByName(batch), keys, version)
     else:
-        merged = incoming
-    merged = merged.checkpoint(eager=True)
+        merged = latest_versions(batch, keys, version)
+    staging = f"{shared_root(spark)}/cohortcast-staging/{uuid.uuid4().hex}"
+    merged.write.parquet(staging)
+    staged = spark.read.parquet(staging)
+    parts = max(1, -(-staged.count() // ROWS_PER_WRITER))
+    if parts < staged.rdd.getNumPartitions():
+        staged = staged.coalesce(parts)
     # Each task writes its own rows of every partition it holds; no partition value is funnelled
     # through one task, so a large season does not become one huge writer.
-    (merged.sortWithinPartitions(partition_col).write.mode("overwrite")
+    (staged.sortWithinPartitions(partition_col).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(path))
 
 
