@@ -204,3 +204,14 @@ def nba_accuracy_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     s = scored_lines(spark, data_dir, "nba", "pts")
     curve = evaluate.accuracy_sweep(s, ["run_id"], evaluate.margins(SWEEP_STEPS, SWEEP_STEP))
     return write_parquet(curve, f"{output_dir(spark, 'nba_accuracy_sweep', data_dir)}/curve")
+
+
+def mlb_accuracy_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy of each baseball run's RBI forecasts at margins 0, 0.05, ..., 2.0; written.
+
+    The baseball counterpart of the basketball curve: the same 41 margins over the lines scored
+    by :func:`mlb_forecast_score`.
+    """
+    s = scored_lines(spark, data_dir, "mlb", "rbi")
+    curve = evaluate.accuracy_sweep(s, ["run_id"], evaluate.margins(SWEEP_STEPS, SWEEP_STEP))
+    return write_parquet(curve, f"{output_dir(spark, 'mlb_accuracy_sweep', data_dir)}/curve")

@@ -324,9 +324,11 @@ def test_missing_actuals(spark, folder):
     assert bag(scoring.missing_actuals(spark, d).collect()) == bag(want)
 
 
-def test_accuracy_sweep(spark):
+@pytest.mark.parametrize("league,stat,job", [("nba", "pts", scoring.nba_accuracy_sweep),
+                                             ("mlb", "rbi", scoring.mlb_accuracy_sweep)])
+def test_accuracy_sweep(spark, league, stat, job):
     d = data_dir("sf0.01")
-    errs = [(run, err) for _, run, _, stat, _, _, _, err in _line_errors(d) if stat == "pts" and run.startswith("nba")]
+    errs = [(run, err) for _, run, _, s, _, _, _, err in _line_errors(d) if s == stat and run.startswith(league)]
     runs = {run for run, _ in errs}
     want = []
     for run in runs:
@@ -335,7 +337,7 @@ def test_accuracy_sweep(spark):
             m = i * 0.05
             miss = sum(1 for x in e if x > m)
             want.append((run, m, len(e), miss, (len(e) - miss) / len(e)))
-    assert bag(scoring.nba_accuracy_sweep(spark, d).collect()) == bag(want)
+    assert bag(job(spark, d).collect()) == bag(want)
 
 
 def test_page_links(spark):
