@@ -215,3 +215,17 @@ def mlb_accuracy_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     s = scored_lines(spark, data_dir, "mlb", "rbi")
     curve = evaluate.accuracy_sweep(s, ["run_id"], evaluate.margins(SWEEP_STEPS, SWEEP_STEP))
     return write_parquet(curve, f"{output_dir(spark, 'mlb_accuracy_sweep', data_dir)}/curve")
+
+
+def forecast_accuracy_by_cluster(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per baseball run and player cluster: RBI forecast lines, matched lines, misses at 0.1.
+
+    The cluster is that of the player's 2014 panel row (nearest start centre); a player whose
+    2014 rows fall in two clusters counts in both.  Lines of players without a 2014 panel row
+    are left out.  Shows which player profiles the forecasts serve badly.
+    """
+    from cohortcast.plans import baseball
+
+    s = scored_lines(spark, data_dir, "mlb", "rbi")
+    clusters = baseball.current_snapshot(spark, data_dir).select("player_id", "cluster").distinct()
+    return evaluate.score_summary(s.join(clusters, "player_id", "inner"), ["run_id", "cluster"], MISS_MARGIN)

@@ -482,3 +482,23 @@ def test_nba_curve_forecast(spark):
             w = _gd([(r[1], r[k]) for r in rows], 2, 0.005, 3000)
             want = w[0] * target + w[1] * target**2 / 100 + w[2]
             assert getattr(got[pid], stat) == pytest.approx(want, rel=1e-9, abs=1e-9)
+
+
+def test_forecast_accuracy_by_cluster(spark):
+    d = data_dir("sf0.01")
+    con = _connection(d)
+    clusters = defaultdict(set)
+    for pid, _, cluster in con.execute(baseball_sql.CURRENT_SNAPSHOT_SQL).fetchall():
+        clusters[pid].add(cluster)
+    scored = {ln: err for ln, _, _, stat, _, _, _, err in _line_errors(d) if stat == "rbi"}
+    acc = defaultdict(lambda: [0, 0, 0])
+    for ln, run, pid in con.execute(
+            "SELECT line_no, run_id, player_id FROM forecast_runs WHERE league = 'mlb' AND stat = 'rbi' AND predicted IS NOT NULL").fetchall():
+        for c in clusters.get(pid, ()):
+            a = acc[(run, c)]
+            a[0] += 1
+            if ln in scored:
+                a[1] += 1
+                a[2] += scored[ln] > 0.1
+    want = [(run, c, n, m, x, (x / m if m else None), x / (n + 1)) for (run, c), (n, m, x) in acc.items()]
+    assert bag(scoring.forecast_accuracy_by_cluster(spark, d).collect()) == bag(want)
