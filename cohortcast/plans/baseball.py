@@ -89,7 +89,7 @@ def complete_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def mlb_peer_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refine the 15 start centres, publish centres, clustered panel, edges and forecasts."""
     out = output_dir(spark, "mlb_peer_forecast", data_dir)
-    fc, _, _ = peer_forecast_flow(spark, panel(spark, data_dir), COLS, MLB, start_centres(spark, data_dir),
+    fc, _, _ = peer_forecast_flow(spark, reused(panel(spark, data_dir)), COLS, MLB, start_centres(spark, data_dir),
                                   out, PANEL_COLUMNS)
     return fc
 
@@ -97,16 +97,16 @@ def mlb_peer_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def mlb_forecast_mllib(spark: SparkSession, data_dir: str) -> DataFrame:
     """The peer forecast with clusters from MLlib's own k-means (k = 15, k-means|| start, its own
     convergence tolerance), used as fitted."""
-    p = panel(spark, data_dir)
+    p = reused(panel(spark, data_dir))
     result = clustering.mllib_kmeans(p, STATS, MLB.k, MLB.max_rounds)
     out = output_dir(spark, "mlb_forecast_mllib", data_dir)
-    fc, _, _ = peer_forecast_flow(spark, p, COLS, MLB, result.centres, out, PANEL_COLUMNS)
+    fc, _, _ = peer_forecast_flow(spark, p, COLS, MLB, result.centres, out, PANEL_COLUMNS, refine=False)
     return fc
 
 
 def mlb_curve_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """2015 RBI and hits from a quadratic age curve fitted by gradient descent to peers' careers."""
-    p = panel(spark, data_dir)
+    p = reused(panel(spark, data_dir))
     result = clustering.lloyd_kmeans(p, STATS, start_centres(spark, data_dir), MLB.max_rounds)
     clustered = reused(clustering.assign_clusters(p, STATS, result.centres).select(*PANEL_COLUMNS))
     return curve_forecast(clustered, COLS, MLB, output_dir(spark, "mlb_curve_forecast", data_dir))

@@ -68,6 +68,7 @@ def nba_peer_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-game peer-mean forecasts of 2016 for 2015 players; rejects, centres, panel, edges written."""
     out = output_dir(spark, "nba_peer_forecast", data_dir)
     p, rejects = panel_with_rejects(spark, data_dir)
+    p = reused(p)
     rejects = write_parquet(rejects, f"{out}/rejected_rows")
     rejects.groupBy().count().withColumnRenamed("count", "n_rejected").write.mode("overwrite").parquet(f"{out}/rejected_count")
     fc, _, _ = peer_forecast_flow(spark, p, COLS, NBA, start_centres(spark, data_dir), out, PANEL_COLUMNS)
@@ -77,15 +78,16 @@ def nba_peer_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def nba_forecast_mllib(spark: SparkSession, data_dir: str) -> DataFrame:
     """The peer forecast with 40 clusters from MLlib's own k-means (k-means|| start, its own
     convergence tolerance), used as fitted."""
-    p = panel(spark, data_dir)
+    p = reused(panel(spark, data_dir))
     result = clustering.mllib_kmeans(p, STATS, NBA.k, NBA.max_rounds)
-    fc, _, _ = peer_forecast_flow(spark, p, COLS, NBA, result.centres, output_dir(spark, "nba_forecast_mllib", data_dir), PANEL_COLUMNS)
+    fc, _, _ = peer_forecast_flow(spark, p, COLS, NBA, result.centres, output_dir(spark, "nba_forecast_mllib", data_dir),
+                                  PANEL_COLUMNS, refine=False)
     return fc
 
 
 def nba_curve_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """2016 per-game stats from a quadratic age curve fitted by gradient descent to peers' careers."""
-    p = panel(spark, data_dir)
+    p = reused(panel(spark, data_dir))
     result = clustering.lloyd_kmeans(p, STATS, start_centres(spark, data_dir), NBA.max_rounds)
     clustered = reused(clustering.assign_clusters(p, STATS, result.centres).select(*PANEL_COLUMNS))
     return curve_forecast(clustered, COLS, NBA, output_dir(spark, "nba_curve_forecast", data_dir))

@@ -38,16 +38,24 @@ def peer_forecast_flow(
     out_dir: str,
     panel_columns: Sequence[str],
     csv_export: bool = False,
+    refine: bool = True,
 ) -> tuple[DataFrame, DataFrame, clustering.KMeansResult]:
     """Refine centres, then publish centres, clustered panel, match edges and forecasts.
 
+    With ``refine=False`` the given centres are used as they are (for centres fitted
+    elsewhere).  The panel is read twice (refinement, labelling); pass it checkpointed
+    (:func:`reused`) so the raw tables are read once.
+
     Outputs are Parquet tables under ``out_dir``; with ``csv_export`` each is also exported as
     a folder of headered CSV part files (``<name>_csv``) for tools that read CSV.  Returns
     ``(forecasts, clustered_panel, kmeans_result)``; both frames read the written files, so
     later steps start from a short lineage.
     """
     stats = list(preset.stats)
-    result = clustering.lloyd_kmeans(panel, stats, start, preset.max_rounds)
+    if refine:
+        result = clustering.lloyd_kmeans(panel, stats, start, preset.max_rounds)
+    else:
+        result = clustering.KMeansResult(centres=list(start), counts={}, rounds=0, converged=True)
     centres = write_parquet(clustering.centres_with_counts(spark, result, stats, count_col=None), f"{out_dir}/centres")
     clustered = clustering.assign_clusters(panel, stats, result.centres, cols.cluster)
     clustered = write_parquet(clustered.select(*panel_columns), f"{out_dir}/clustered")
