@@ -71,13 +71,16 @@ def mlb_actuals(spark: SparkSession, data_dir: str) -> DataFrame:
     n = F.least(F.size("header"), F.size("cells"))
     names = F.slice(F.col("header"), 1, n)
     values = F.slice(F.col("cells"), 1, n)
-    cells = F.map_from_entries(F.arrays_zip(names.alias("k"), values.alias("v")))
+    pairs = F.arrays_zip(names.alias("k"), values.alias("v"))
+    # A header that repeats a name keeps its first column, so the map never has duplicate keys.
+    first = F.filter(pairs, lambda p, i: F.array_position(names, p["k"]) == i + 1)
+    cells = F.map_from_entries(first)
     return rows.select(
         "page_id", "row_pos", "fetched_at",
         H.link_id(1).alias("player_id"), H.cell(1).alias("name"),
         *[parse_int(F.get(F.col("cells"), F.array_position(F.col("header"), hdr).cast("int") - 1)).alias(col)
           for col, hdr in MLB_FIELDS],
-        cells.alias("cells"),
+        H.header_map().alias("cells"),
     )
 
 

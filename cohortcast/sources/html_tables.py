@@ -208,6 +208,17 @@ def latest_fetches(pages: DataFrame, url: str = "url", fetched_at: str = "fetche
     return pages.join(winners, page_id, "left_semi")
 
 
+def header_map(header: str = "header", cells: str = "cells"):
+    """Map of column name to cell text; a header that repeats a name keeps its first column,
+    and cells beyond the header (or names beyond the cells) are left out."""
+    n = F.least(F.size(header), F.size(cells))
+    names = F.slice(F.col(header), 1, n)
+    values = F.slice(F.col(cells), 1, n)
+    pairs = F.arrays_zip(names.alias("k"), values.alias("v"))
+    first = F.filter(pairs, lambda p, i: F.array_position(names, p["k"]) == i + 1)
+    return F.map_from_entries(first)
+
+
 def cell(i: int):
     """Text of td cell ``i`` (0-based), null when the row is shorter."""
     return F.get(F.col("cells"), i)

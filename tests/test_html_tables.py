@@ -47,3 +47,10 @@ def test_latest_fetch_per_url(spark):
         [(1, "u", dt.datetime(2016, 1, 1), "a"), (2, "u", dt.datetime(2016, 2, 1), "b"), (3, "v", dt.datetime(2016, 1, 1), "c")],
         "page_id bigint, url string, fetched_at timestamp, html string")
     assert sorted(r.page_id for r in H.latest_fetches(pages).collect()) == [2, 3]
+
+
+def test_repeated_header_names_keep_the_first_column(spark):
+    # A made-up table whose header repeats a column name and has fewer names than cells.
+    rows = spark.createDataFrame([(["Rk", "Pos", "Pos"], ["1", "C", "F", "extra"])], "header array<string>, cells array<string>")
+    got = rows.select(H.header_map().alias("m")).collect()[0].m
+    assert got == {"Rk": "1", "Pos": "C"}
