@@ -68,13 +68,6 @@ def mlb_actuals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Baseball ``full_table`` rows of the latest page fetches, with cells named by the header."""
     pages = _league_pages(spark, data_dir, "mlb")
     rows = H.table_rows(pages, MLB_TABLE, key_columns=("page_id", "fetched_at"))
-    n = F.least(F.size("header"), F.size("cells"))
-    names = F.slice(F.col("header"), 1, n)
-    values = F.slice(F.col("cells"), 1, n)
-    pairs = F.arrays_zip(names.alias("k"), values.alias("v"))
-    # A header that repeats a name keeps its first column, so the map never has duplicate keys.
-    first = F.filter(pairs, lambda p, i: F.array_position(names, p["k"]) == i + 1)
-    cells = F.map_from_entries(first)
     return rows.select(
         "page_id", "row_pos", "fetched_at",
         H.link_id(1).alias("player_id"), H.cell(1).alias("name"),
