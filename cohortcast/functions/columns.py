@@ -52,9 +52,16 @@ def is_bad_number(c: str | Column, parsed: Column) -> Column:
     return (~is_blank(c)) & parsed.isNull()
 
 
-def id_from_link(href: str | Column) -> Column:
-    """The last path segment of a link, up to its first dot (the whole segment without one)."""
-    return F.substring_index(F.substring_index(col(href), "/", -1), ".", 1)
+def id_from_link(href: str | Column, strip_extension_only: bool = False) -> Column:
+    """The last path segment of a link, up to its first dot (the whole segment without one).
+
+    An id that itself contains a dot is cut short by that rule; ``strip_extension_only`` removes
+    only the last dot and what follows it instead.
+    """
+    segment = F.substring_index(col(href), "/", -1)
+    if strip_extension_only:
+        return F.regexp_replace(segment, r"\.[^.]*$", "")
+    return F.substring_index(segment, ".", 1)
 
 
 def scaled_powers(age: str | Column, degree: int) -> list[Column]:

@@ -117,18 +117,33 @@ def cohort_forecast(panel: DataFrame, cols: PanelColumns, current_period: int, b
 
 
 def peer_mean_forecast(panel: DataFrame, cols: PanelColumns, current_period: int, band: AgeBand,
-                       stats: Sequence[str], entity_alias: str | None = None) -> DataFrame:
+                       stats: Sequence[str], entity_alias: str | None = None,
+                       include_self: bool = True) -> DataFrame:
     """One row per current entity with outcomes: the mean of each stat over its pairs, ``n_obs``.
 
-    A player's several current rows pool: their cohorts' sums and counts add up.
+    A player's several current rows pool: their cohorts' sums and counts add up.  With
+    ``include_self=False`` the pairs whose peer is the entity itself are left out: each current
+    row's cohort totals lose the entity's own matched rows times its own outcomes.
     """
-    out = cohort_outcomes(panel, cols, current_period, band, stats)
+    cp = cohort_peers(panel, cols, current_period, band)
+    out = cohort_outcomes(panel, cols, current_period, band, stats, cp=cp)
     cur = current_rows(panel, cols, current_period).select(
         F.col(cols.entity).alias("_e"), F.col(cols.age).alias("age"), F.col(cols.cluster).alias("cluster")
     )
-    pooled = cur.join(out, ["cluster", "age"], "inner").groupBy("_e").agg(
+    per_row = cur.join(out, ["cluster", "age"], "inner").select(
+        "_e", "n_obs", *[f"sum_{s}" for s in stats])
+    if not include_self:
+        own_out = panel.groupBy(F.col(cols.entity).alias("_e"), F.col(cols.age).alias("out_age")).agg(
+            F.count(F.lit(1)).alias("n_o"), *[F.sum(F.col(s).cast("double")).alias(f"o_{s}") for s in stats])
+        own = (cur.join(cp.withColumnRenamed("peer_id", "_e"), ["cluster", "age", "_e"], "inner")
+               .withColumn("out_age", F.col("age") + 1)
+               .join(own_out, ["_e", "out_age"], "inner")
+               .select("_e", (-F.col("m") * F.col("n_o")).alias("n_obs"),
+                       *[(-F.col("m") * F.col(f"o_{s}")).alias(f"sum_{s}") for s in stats]))
+        per_row = per_row.unionByName(own)
+    pooled = per_row.groupBy("_e").agg(
         F.sum("n_obs").alias("n_obs"), *[F.sum(f"sum_{s}").alias(f"sum_{s}") for s in stats]
-    )
+    ).filter(F.col("n_obs") > 0)
     return pooled.select(
         F.col("_e").alias(entity_alias or cols.entity),
         *[(F.col(f"sum_{s}") / F.col("n_obs")).alias(s) for s in stats],

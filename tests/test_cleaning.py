@@ -87,3 +87,8 @@ def test_text_search_unicode_case(spark):
         "player_id string, name_first string, name_last string")
     assert sorted(r.player_id for r in text_search(people, "öla", "player_id", ["name_first", "name_last"]).collect()) == ["a1"]
     assert sorted(r.player_id for r in text_search(people, "ROS", "player_id", ["name_first", "name_last"]).collect()) == ["c3", "dros4"]
+
+
+def test_id_from_link_extension_only(spark):
+    df = spark.createDataFrame([("/p/x/j.doe01.html",), ("/p/x/plain",)], "h string")
+    assert [r.i for r in df.select(id_from_link("h", strip_extension_only=True).alias("i")).collect()] == ["j.doe01", "plain"]

@@ -74,3 +74,23 @@ def test_repeated_current_rows_pool(spark):
     p = spark.createDataFrame(rows, "entity_id string, period int, age int, cluster int, value double")
     fc = {r.entity_id: (r.value, r.n_obs) for r in peers.peer_mean_forecast(p, COLS, 2015, BAND, ["value"]).collect()}
     assert fc["a"] == (15.0, 6)
+
+
+def test_forecast_without_self(panel):
+    fc = {r.entity_id: (r.value, r.n_obs)
+          for r in peers.peer_mean_forecast(panel, COLS, 2015, BAND, ["value"], include_self=False).collect()}
+    # a's own season at 24 does not exist, so nothing changes for a; d, g have no outcome of their own.
+    assert fc["a"] == (15.0, 3)
+    assert fc["d"] == (14.0, 1)
+    assert fc["g"] == (7.0, 1)
+    assert "i" not in fc
+
+
+def test_forecast_without_self_drops_own_outcomes(spark):
+    rows = [("a", 2015, 23, 0, 10.0), ("a", 2016, 24, 1, 50.0), ("b", 2011, 23, 0, 12.0), ("b", 2012, 24, 1, 18.0)]
+    p = spark.createDataFrame(rows, "entity_id string, period int, age int, cluster int, value double")
+    with_self = {r.entity_id: (r.value, r.n_obs) for r in peers.peer_mean_forecast(p, COLS, 2015, BAND, ["value"]).collect()}
+    without = {r.entity_id: (r.value, r.n_obs)
+               for r in peers.peer_mean_forecast(p, COLS, 2015, BAND, ["value"], include_self=False).collect()}
+    assert with_self["a"] == (34.0, 2)
+    assert without["a"] == (18.0, 1)

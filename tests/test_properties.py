@@ -26,7 +26,7 @@ rows_strategy = st.lists(
 )
 
 
-def direct(rows, current):
+def direct(rows, current, include_self=True):
     """Mean over explicit (match, outcome) pairs, as the matching rule states it."""
     sums, counts = defaultdict(float), defaultdict(int)
     for e, p, a, k, _ in rows:
@@ -36,6 +36,8 @@ def direct(rows, current):
             young_or_old = a < BAND.young_below or a > BAND.old_above
             if k2 != k or not (a2 == a or (young_or_old and abs(a2 - a) <= BAND.width)):
                 continue
+            if not include_self and e2 == e:
+                continue
             for e3, _, a3, _, v in rows:
                 if e3 == e2 and a3 == a + 1:
                     sums[e] += v
@@ -67,3 +69,16 @@ def test_forecast_lies_within_outcomes(spark, rows):
         hi[r.current_player_id] = max(hi[r.current_player_id], r.value)
     for r in peers.peer_mean_forecast(df, COLS, 2015, BAND, ["value"]).collect():
         assert lo[r.entity_id] - 1e-9 <= r.value <= hi[r.entity_id] + 1e-9
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=rows_strategy)
+def test_forecast_without_self_equals_direct_pairs(spark, rows):
+    df = spark.createDataFrame(rows, "entity_id string, period int, age int, cluster int, value double")
+    got = {r.entity_id: (r.value, r.n_obs)
+           for r in peers.peer_mean_forecast(df, COLS, 2015, BAND, ["value"], include_self=False).collect()}
+    want = direct(rows, 2015, include_self=False)
+    assert set(got) == set(want)
+    for e, (mean, n) in want.items():
+        assert got[e][1] == n
+        assert abs(got[e][0] - mean) <= 1e-9 * max(1.0, abs(mean))
