@@ -72,11 +72,13 @@ def peer_forecast_flow(
 
 
 def curve_training_moments(clustered: DataFrame, cols: peers.PanelColumns, preset: LeaguePreset,
-                           degree: int) -> DataFrame:
+                           degree: int, shift: float = 0.0, with_ages: bool = False) -> DataFrame:
     """Per current entity and stat: power sums over its matched peers' whole careers.
 
     A peer's career moments are computed once; each cohort adds them with its edge
     multiplicity, and each entity adds its cohorts.  No edge or training row is materialised.
+    ``shift`` centres the ages (for least squares); ``with_ages`` adds ``n_ages``, the number
+    of distinct ages among the entity's training rows.
     """
     from cohortcast.operators.regression import moment_aggs
 
@@ -85,38 +87,57 @@ def curve_training_moments(clustered: DataFrame, cols: peers.PanelColumns, prese
         F.col(cols.entity).alias("peer_id"), F.col(cols.age).alias("_age"),
         F.explode(F.array(*[F.struct(F.lit(s).alias("stat"), F.col(s).cast("double").alias("y")) for s in stats])).alias("_s"),
     ).select("peer_id", "_age", "_s.stat", "_s.y").filter(F.col("y").isNotNull())
-    career = long.groupBy("peer_id", "stat").agg(*moment_aggs(F.col("_age"), F.col("y"), degree))
+    career = long.groupBy("peer_id", "stat").agg(*moment_aggs(F.col("_age"), F.col("y"), degree, shift=shift))
     cp = peers.cohort_peers(clustered, cols, preset.current_period, preset.band)
+    names = [f"S{k}" for k in range(2 * degree + 1)] + [f"T{k}" for k in range(degree + 1)]
     cohort_m = (
         cp.join(career, "peer_id", "inner")
         .groupBy("cluster", "age", "stat")
-        .agg(*[F.sum(F.col(n) * F.col("m")).alias(n) for n in
-               [f"S{k}" for k in range(2 * degree + 1)] + [f"T{k}" for k in range(degree + 1)]])
+        .agg(*[F.sum(F.col(n) * F.col("m")).alias(n) for n in names])
     )
     cur = peers.current_rows(clustered, cols, preset.current_period).select(
         F.col(cols.entity).alias("player_id"), F.col(cols.age).alias("age"), F.col(cols.cluster).alias("cluster")
     )
-    names = [f"S{k}" for k in range(2 * degree + 1)] + [f"T{k}" for k in range(degree + 1)]
-    return (
+    out = (
         cur.join(cohort_m, ["cluster", "age"], "inner")
         .groupBy("player_id", "stat")
         .agg(F.max("age").alias("cur_age"), *[F.sum(n).alias(n) for n in names])
     )
-
-
-def curve_forecast(clustered: DataFrame, cols: peers.PanelColumns, preset: LeaguePreset, out: str) -> DataFrame:
+    if with_ages:
+        peer_ages = long.select("peer_id", "stat", "_age").distinct()
+        entity_ages = (
+            cur.select("player_id", "cluster", "age").distinct()
+            .join(cp.select("cluster", "age", "peer_id"), ["cluster", "age"], "inner")
+            .join(peer_ages, "peer_id", "inner")
+            .groupBy("player_id", "stat").agg(F.count_distinct("_age").alias("n_ages"))
+        )
+        out = out.join(entity_ages, ["player_id", "stat"], "inner")
+    return out
+
+
+def curve_forecast(clustered: DataFrame, cols: peers.PanelColumns, preset: LeaguePreset, out: str,
+                   solver: str = "gd") -> DataFrame:
     """Per current entity: each stat's quadratic peer curve evaluated at its current age + 1.
 
-    Written as the forecasts output with the target age; a non-finite value becomes null.
+    ``solver="gd"`` fits by the gradient-descent recurrence (the forecast as specified);
+    ``solver="ols"`` fits exact least squares (null below three distinct ages).  Written as
+    the forecasts output with the target age; a non-finite value becomes null.
     """
     from cohortcast.operators import regression
     from cohortcast.spec import QUADRATIC_CURVE
 
     stats = list(preset.stats)
-    moments = curve_training_moments(clustered, cols, preset, QUADRATIC_CURVE.degree)
-    fits = regression.gd_fit(moments, ["player_id", "stat"], QUADRATIC_CURVE, passthrough=["cur_age"])
+    degree = QUADRATIC_CURVE.degree
+    if solver == "gd":
+        moments = curve_training_moments(clustered, cols, preset, degree)
+        fits = regression.gd_fit(moments, ["player_id", "stat"], QUADRATIC_CURVE, passthrough=["cur_age"])
+    elif solver == "ols":
+        moments = curve_training_moments(clustered, cols, preset, degree, shift=regression.SHIFT, with_ages=True)
+        fits = regression.ols_fit(moments, ["player_id", "stat"], degree, passthrough=["cur_age"])
+    else:
+        raise ValueError(f"unknown solver {solver!r}")
     target = (F.col("cur_age") + 1).cast("double")
-    value = regression.finite_or_null(regression.curve_value(target, QUADRATIC_CURVE.degree))
+    value = regression.finite_or_null(regression.curve_value(target, degree))
     long = fits.select("player_id", target.alias("age"), "stat", value.alias("value"))
     wide = long.groupBy("player_id", "age").pivot("stat", stats).agg(F.first("value"))
     return write_parquet(wide.select("player_id", "age", *stats), f"{out}/forecasts")

@@ -502,3 +502,34 @@ def test_forecast_accuracy_by_cluster(spark):
                 a[2] += scored[ln] > 0.1
     want = [(run, c, n, m, x, (x / m if m else None), x / (n + 1)) for (run, c), (n, m, x) in acc.items()]
     assert bag(scoring.forecast_accuracy_by_cluster(spark, d).collect()) == bag(want)
+
+
+def test_curve_forecast_least_squares(spark):
+    from cohortcast.operators import clustering
+    from cohortcast.plans.flow import curve_forecast
+    from cohortcast.session import output_dir
+    from cohortcast.spec import MLB
+
+    d = data_dir("sf0.01")
+    p = baseball.panel(spark, d)
+    result = clustering.lloyd_kmeans(p, baseball.STATS, baseball.start_centres(spark, d), MLB.max_rounds)
+    cl = clustering.assign_clusters(p, baseball.STATS, result.centres).select(*baseball.PANEL_COLUMNS)
+    out = output_dir(spark, "test_curve_ols", d)
+    got = {r.player_id: r for r in curve_forecast(cl, baseball.COLS, MLB, out, solver="ols").collect()}
+    full = cl.collect()
+    cur = [(r.player_id, r.age, r.cluster) for r in full if r.year_id == 2014]
+    checked = 0
+    for pid, age, k in cur[:25]:
+        if sum(1 for c in cur if c[0] == pid) > 1:
+            continue
+        train = []
+        for m in full:
+            if m.cluster == k and (m.age == age or ((age < 24 or age > 32) and abs(m.age - age) <= 1)):
+                train += [(o.age, o.rbi) for o in full if o.player_id == m.player_id]
+        beta = _lstsq(train)
+        if beta is None:
+            continue
+        t = age + 1.0
+        assert got[pid].rbi == pytest.approx(beta[0] + beta[1] * t + beta[2] * t * t / 100, rel=1e-6, abs=1e-6)
+        checked += 1
+    assert checked > 10
