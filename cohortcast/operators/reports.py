@@ -27,19 +27,21 @@ def upsert_point(series: DataFrame, points: DataFrame, key: str, x: str, y: str,
 
     The first existing point at the point's ``x`` (by ``first_order``, nulls first) takes the
     new value and is flagged; without one, the point is appended, flagged.  Output: ``key,
-    x double, y double, is_forecast``.  The ranking window is partitioned by ``(key, x)``, so a
-    long series is never gathered into one task.
+    x double, y double, is_forecast``.  Only the rows at the point's ``x`` are ranked, so a long
+    series is never gathered into one task.
     """
     s = series.join(points.select(key), key, "left_semi")
     p = points.select(key, F.col(x).alias("_px"), F.col(y).alias("_py"))
     j = s.join(p, key, "inner")
-    w = Window.partitionBy(key, x).orderBy(*[F.col(c).asc_nulls_first() for c in first_order])
-    j = j.withColumn("_rn", F.row_number().over(w))
-    hit = (F.col(x) == F.col("_px")) & (F.col("_rn") == 1)
-    existing = j.select(
+    at_point = F.coalesce(F.col(x) == F.col("_px"), F.lit(False))
+    # Only rows at the point's x are ranked, so the window never holds a whole long series.
+    w = Window.partitionBy(key).orderBy(*[F.col(c).asc_nulls_first() for c in first_order])
+    ranked = j.filter(at_point).withColumn("_first", F.row_number().over(w) == 1)
+    others = j.filter(~at_point).withColumn("_first", F.lit(False))
+    existing = ranked.unionByName(others).select(
         key, F.col(x).cast("double").alias("x"),
-        F.when(hit, F.col("_py")).otherwise(F.col(y)).cast("double").alias("y"),
-        F.coalesce(hit, F.lit(False)).alias("is_forecast"),
+        F.when(F.col("_first"), F.col("_py")).otherwise(F.col(y)).cast("double").alias("y"),
+        F.col("_first").alias("is_forecast"),
     )
     present = s.select(key, F.col(x).alias("_px")).distinct()
     appended = p.join(present, [key, "_px"], "left_anti").select(
