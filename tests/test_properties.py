@@ -82,3 +82,23 @@ def test_forecast_without_self_equals_direct_pairs(spark, rows):
     for e, (mean, n) in want.items():
         assert got[e][1] == n
         assert abs(got[e][0] - mean) <= 1e-9 * max(1.0, abs(mean))
+
+
+def test_holdout_rows_never_change_a_forecast(spark):
+    import tempfile
+
+    from pyspark.sql import functions as F
+
+    from cohortcast.plans import customers
+    from cohortcast.sources.tables import read_table
+    from tests.helpers import bag, data_dir
+
+    d = data_dir("sf0.01")
+    copy = tempfile.mkdtemp(prefix="holdout-test-")
+    orders = read_table(spark, d, "orders")
+    orders.filter(F.year("o_orderdate") != customers.HOLDOUT_PERIOD).write.parquet(f"{copy}/orders.parquet")
+    for name in ("lineitem", "customer"):
+        read_table(spark, d, name).write.parquet(f"{copy}/{name}.parquet")
+    full = customers.customer_peer_forecast(spark, d).collect()
+    without = customers.customer_peer_forecast(spark, copy).collect()
+    assert bag(full) == bag(without)
