@@ -78,10 +78,15 @@ def mlb_actuals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mlb_actuals_scrape(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Baseball actuals by header name; written as a table with a header."""
-    out = mlb_actuals(spark, data_dir)
-    path = f"{output_dir(spark, 'mlb_actuals_scrape', data_dir)}/actuals"
-    return write_parquet(out, path)
+    """Baseball actuals by header name; written as a table and exported as headered CSV.
+
+    The CSV export carries the named cells as JSON text, since CSV has no map type.
+    """
+    path = output_dir(spark, "mlb_actuals_scrape", data_dir)
+    table = write_parquet(mlb_actuals(spark, data_dir), f"{path}/actuals")
+    (table.withColumn("cells", F.to_json("cells")).write.mode("overwrite")
+     .option("header", True).option("escape", '"').csv(f"{path}/actuals_csv"))
+    return table
 
 
 def id_from_link_job(spark: SparkSession, data_dir: str) -> DataFrame:
