@@ -196,12 +196,22 @@ def peer_next_age(edges: DataFrame, panel: DataFrame, cols: PanelColumns, stats:
 
 
 def entity_peer_sets(panel: DataFrame, cols: PanelColumns, current_period: int, band: AgeBand) -> DataFrame:
-    """Distinct ``(current_player_id, peer_id)`` pairs, each current entity paired with itself."""
+    """Distinct ``(current_player_id, peer_id)`` pairs, each current entity paired with itself.
+
+    Cohort peers are already distinct per cohort, so the pairs of an entity whose current rows
+    all fall in one cohort need no further de-duplication; only entities spread over several
+    cohorts go through a ``distinct``, which keeps the large shuffle off most of the output.
+    """
     cp = cohort_peers(panel, cols, current_period, band).select("cluster", "age", "peer_id")
     cur = current_rows(panel, cols, current_period).select(
         F.col(cols.entity).alias("current_player_id"), F.col(cols.age).alias("age"), F.col(cols.cluster).alias("cluster")
     ).distinct()
-    return cur.join(cp, ["cluster", "age"], "inner").select("current_player_id", "peer_id").distinct()
+    spread = cur.groupBy("current_player_id").agg(F.count(F.lit(1)).alias("_cohorts"))
+    tagged = cur.join(spread, "current_player_id", "inner")
+    pairs = tagged.join(cp, ["cluster", "age"], "inner")
+    single = pairs.filter(F.col("_cohorts") == 1).select("current_player_id", "peer_id")
+    multi = pairs.filter(F.col("_cohorts") > 1).select("current_player_id", "peer_id").distinct()
+    return single.unionByName(multi)
 
 
 def match_counts(panel: DataFrame, cols: PanelColumns, current_period: int, band: AgeBand) -> DataFrame:
