@@ -39,7 +39,7 @@ def _league_pages(spark: SparkSession, data_dir: str, league: str) -> DataFrame:
 def nba_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Basketball ``full_table`` rows in the 18-column layout, blanks not yet filled."""
     pages = _league_pages(spark, data_dir, "nba")
-    rows = H.table_rows(pages, NBA_TABLE, key_columns=("page_id", "season", "fetched_at"))
+    rows = H.table_rows(pages, NBA_TABLE, key_columns=("page_id", "season", "fetched_at"), with_header=False)
     return rows.select(
         "page_id", "row_pos", "fetched_at",
         H.link_id(1).alias("player_id"), H.cell(1).alias("name"), "season",

@@ -130,12 +130,12 @@ def _scan(html: str | None, table_id: str) -> tuple[list[str], list[dict]]:
 
 
 def table_rows(pages: DataFrame, table_id: str, row_class: str = "full_table",
-               key_columns: tuple[str, ...] = ("page_id",)) -> DataFrame:
+               key_columns: tuple[str, ...] = ("page_id",), with_header: bool = True) -> DataFrame:
     """One row per body row of ``table_id`` whose class list holds ``row_class``, in page order.
 
     Output: ``key_columns``, ``row_pos`` (1-based among the kept rows), ``header``
-    (``array<string>``, the th texts of the first thead row), ``cells`` (the td texts) and
-    ``cell_links`` (the first href of each td, null when none).
+    (``array<string>``, the th texts of the first thead row; null unless ``with_header``),
+    ``cells`` (the td texts) and ``cell_links`` (the first href of each td, null when none).
     """
     keys = list(key_columns)
     src = pages.select(*keys, "html")
@@ -161,7 +161,7 @@ def table_rows(pages: DataFrame, table_id: str, row_class: str = "full_table",
                     for k in keys:
                         out[k].append(rec[k])
                     out["row_pos"].append(pos)
-                    out["header"].append(header)
+                    out["header"].append(header if with_header else None)
                     out["cells"].append(["".join(c["text"]) for c in tds])
                     out["cell_links"].append([c["href"] for c in tds])
             yield pd.DataFrame(out, columns=keys + ["row_pos", "header", "cells", "cell_links"])
