@@ -45,3 +45,19 @@ def test_compact_parts_into_one_file(spark):
     text = open(os.path.join(local, parts[0]), encoding="utf-8").read()
     assert text.count("k,n,s,t") == 1
     assert sorted(tuple(r) for r in merged.collect()) == sorted(_expected(df))
+
+
+def test_batting_sink_round_trips_values_and_instants(spark):
+    from pyspark.sql import functions as F
+
+    from cohortcast.plans import feeds
+    from cohortcast.sources.tables import read_table
+    from tests.helpers import bag, data_dir
+
+    d = data_dir("odd")
+    back = feeds.csv_sink(spark, d)
+    batting = read_table(spark, d, "batting")
+    text = [c for c in batting.columns if c != "ingested_at"]
+    want = batting.select(*[F.col(c).cast("string") for c in text], "ingested_at")
+    got = back.select(*text, F.col("ingested_at").cast("timestamp").alias("ingested_at"))
+    assert bag(got.collect()) == bag(want.collect())
