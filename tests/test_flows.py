@@ -191,8 +191,9 @@ def _gd(rows, degree, step, max_iter, tol=0.001):
     return w
 
 
-def test_mlb_curve_forecast(spark):
-    d = data_dir("sf0.01")
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+def test_mlb_curve_forecast(spark, folder):
+    d = data_dir(folder)
     con = _connection(d)
     panel_sql = "WITH" + baseball_sql._PANEL.split(",\ncentres AS")[0] + "\nSELECT player_id, year_id, age, rbi, h FROM panel"
     panel = con.execute(panel_sql).df()
@@ -454,8 +455,9 @@ def test_basketball_centres(spark):
         assert got[cid] == pytest.approx(tuple(C[j]), rel=1e-9)
 
 
-def test_nba_curve_forecast(spark):
-    d = data_dir("sf0.01")
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+def test_nba_curve_forecast(spark, folder):
+    d = data_dir(folder)
     con = _connection(d)
     panel_sql = "WITH" + basketball_sql._PANEL.split(",\ncentres AS")[0] + "\nSELECT player_id, season, age, pts, ast, reb FROM panel"
     panel = con.execute(panel_sql).df()
