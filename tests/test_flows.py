@@ -84,8 +84,9 @@ def test_nba_peer_forecast(spark, folder):
     assert bag(got) == bag(want)
 
 
-def test_kmeans_lloyd_counts_and_centres(spark):
-    d = data_dir("sf0.01")
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+def test_kmeans_lloyd_counts_and_centres(spark, folder):
+    d = data_dir(folder)
     con = _connection(d)
     _, want_rows = duckdb_rows(d, baseball_sql.ASSEMBLE_FEATURES_SQL)
     X = np.array([r[3] for r in want_rows], dtype=float)
@@ -223,8 +224,9 @@ def test_mlb_curve_forecast(spark, folder):
             assert getattr(got[pid], stat) == pytest.approx(want, rel=1e-9, abs=1e-9)
 
 
-def test_peer_curve_fit(spark):
-    d = data_dir("sf0.01")
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+def test_peer_curve_fit(spark, folder):
+    d = data_dir(folder)
     con = _connection(d)
     pairs = con.execute(baseball_sql.EXPLODE_PEER_LIST_SQL).fetchall()
     hist = defaultdict(list)
@@ -402,8 +404,9 @@ def _lstsq(rows):
     return np.linalg.lstsq(X, np.array([y for _, y in rows]), rcond=None)[0]
 
 
-def test_own_season_curves(spark):
-    d = data_dir("sf0.01")
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+def test_own_season_curves(spark, folder):
+    d = data_dir(folder)
     groups, current = _own_groups(d)
     gd = {(r.player_id, r.stat): r for r in baseball.grouped_regression(spark, d).collect()}
     ols = {(r.player_id, r.stat): r for r in baseball.grouped_ols(spark, d).collect()}
@@ -411,8 +414,11 @@ def test_own_season_curves(spark):
     for key in sorted(groups)[:60]:
         rows = groups[key]
         w = _gd(rows, 2, 0.005, 3000)
-        assert (gd[key].w1, gd[key].w2, gd[key].intercept) == pytest.approx(tuple(w), rel=1e-8, abs=1e-9)
         assert gd[key].n == len(rows)
+        # Odd ages (the odd tables hold negative and very old ones) make the descent diverge;
+        # a diverging recurrence has no float-exact value to compare.
+        if np.all(np.isfinite(w)) and np.max(np.abs(w)) < 1e6:
+            assert (gd[key].w1, gd[key].w2, gd[key].intercept) == pytest.approx(tuple(w), rel=1e-8, abs=1e-9)
         beta = _lstsq(rows)
         r = ols[key]
         assert r.n == len(rows) and r.n_ages == len({a for a, _ in rows})
@@ -422,8 +428,9 @@ def test_own_season_curves(spark):
             assert (r.intercept, r.w1, r.w2) == pytest.approx(tuple(beta), rel=1e-6, abs=1e-6)
 
 
-def test_predict_mse_and_roundtrip(spark):
-    d = data_dir("sf0.01")
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+def test_predict_mse_and_roundtrip(spark, folder):
+    d = data_dir(folder)
     groups, current = _own_groups(d)
     pred = {(r.player_id, r.stat): r for r in baseball.regression_predict(spark, d).collect()}
     mse = {(r.player_id, r.stat): r for r in baseball.training_mse(spark, d).collect()}
@@ -442,8 +449,9 @@ def test_predict_mse_and_roundtrip(spark):
     assert bag(back) == bag(baseball.grouped_ols(spark, d).collect())
 
 
-def test_basketball_centres(spark):
-    d = data_dir("sf0.01")
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+def test_basketball_centres(spark, folder):
+    d = data_dir(folder)
     con = _connection(d)
     panel_sql = "WITH" + basketball_sql._PANEL.split(",\ncentres AS")[0] + "\nSELECT pts, ast, reb FROM panel"
     X = np.array(con.execute(panel_sql).fetchall(), dtype=float)
@@ -452,7 +460,9 @@ def test_basketball_centres(spark):
     _, C = brute_lloyd(X, start, 10000)
     got = {r.cluster: (r.pts, r.ast, r.reb) for r in basketball.cluster_centers(spark, d).collect()}
     for j, (cid, _) in enumerate(start):
-        assert got[cid] == pytest.approx(tuple(C[j]), rel=1e-9)
+        want = tuple(None if np.isnan(v) else v for v in C[j])
+        for g, w in zip(got[cid], want):
+            assert (g is None and w is None) or g == pytest.approx(w, rel=1e-9)
 
 
 @pytest.mark.parametrize("folder", ["odd", "sf0.01"])
