@@ -1,10 +1,11 @@
 """Drop lines that recur across documents, found with a tree of log templates.
 
 A line is parsed down a tree of fixed depth: first by its number of words, then by its leading words.
-Words with digits are variable fields from the start.  In a leaf that holds several different lines,
-so is every word that no other line of the leaf has in the same place.  What stays constant is the
-line's template.  A template found in more than one document is boilerplate or copied text: the
-document with the smallest id keeps its lines, the others lose them.
+In a leaf, lines of one template differ in variable fields only.  Words with digits are variable in a
+short line and among the leading words.  A longer line is cut into four runs of words, and any one of
+them may hold the variable fields: its templates are the leaf and the three other runs.  A line goes if
+an earlier document has a line of the same template, so each template stays in the document with the
+smallest id.
 """
 
 from __future__ import annotations
@@ -18,11 +19,11 @@ from cohortcast.sources.tables import read_table
 #: Leading words that lead to a leaf.
 DEPTH = 3
 
-#: Words without digits that a line needs to be parsed; shorter lines recur by chance and are left alone.
+#: Constant words a template needs; shorter lines recur by chance and are left alone.
 LEAST_WORDS = 4
 
-#: Of a line's words, the share that a template keeps constant; the rest may vary from line to line.
-CONSTANT = 0.9
+#: Words from which a line may have variable fields without digits, a quarter of its words at most.
+LONG = 16
 
 
 def _document() -> Column:
@@ -30,58 +31,48 @@ def _document() -> Column:
     return F.coalesce(F.col("doc_id").cast("long"), -F.abs(F.xxhash64("text") % (1 << 62)) - 1)
 
 
-def _lines(documents: DataFrame) -> DataFrame:
-    """document, line (position) and words of every line that can be parsed; words with digits are masked."""
-    lines = documents.select(_document().alias("document"), F.posexplode(F.split("text", "\n")).alias("line", "written"))
-    masked = F.regexp_replace(F.trim("written"), r"[^\s\d]*+\d\S*+", "\u0000")
-    fixed = F.regexp_count("written", F.lit(r"(?<!\S)[^\s\d]++(?!\S)"))
-    return lines.where(fixed >= LEAST_WORDS).select("document", "line", F.split(masked, r"\s+").alias("words"))
-
-
-def _parsed(documents: DataFrame) -> DataFrame:
-    """Each line with its leaf in the tree and a hash of its words."""
-    leading = [F.get("words", F.lit(i)) for i in range(DEPTH)]
-    return _lines(documents).withColumns({"leaf": F.xxhash64(F.size("words"), *leading), "written": F.xxhash64("words")})
-
-
-def _templates(documents: DataFrame, leaves: DataFrame) -> DataFrame:
-    """(leaf, written, template) of the lines in leaves that hold several different lines.
-
-    Only one copy of each line takes part, the one in its first document, so a line that a third of all
-    documents share weighs no more than any other.
-    """
-    own = _parsed(documents).join(leaves, ["leaf", "written"]).where("document = first").dropDuplicates(["leaf", "written"])
-    fields = own.select("leaf", "written", F.posexplode("words").alias("place", "word"))
-    fields = fields.select("leaf", "written", "place", F.xxhash64("word").alias("word"))
-    # A word is constant if two different lines have it in this place.
-    constant = fields.groupBy("leaf", "place", "word").agg(F.min("written").alias("a"), F.max("written").alias("b")).where("a != b")
-    kept = fields.join(constant, ["leaf", "place", "word"], "left").groupBy("leaf", "written").agg(
-        F.count("a").alias("constant"), F.count(F.lit(1)).alias("words"),
-        F.bit_xor(F.when(F.col("a").isNotNull(), F.xxhash64("place", "word"))).alias("template"),
+def _without_fields(words: Column) -> Column:
+    """Words with each one that holds a digit replaced by a mark."""
+    return F.regexp_replace(words, r"[^\s\d]*+\d\S*+", "\u0000")
+
+
+def line_templates(documents: DataFrame) -> DataFrame:
+    """(document, line, template): the hashed templates of every line that is long enough to have any."""
+    lines = documents.select(_document().alias("document"), F.posexplode(F.split("text", "\n")).alias("line", "raw"))
+    lines = lines.select("document", "line", F.trim("raw").alias("raw"))
+    lines = lines.withColumn("n", F.octet_length("raw") - F.octet_length(F.replace("raw", F.lit(" "), F.lit(""))) + 1)
+    leaf = F.xxhash64("n", _without_fields(F.substring_index("raw", " ", DEPTH)))
+    lines = lines.where(F.col("n") >= LEAST_WORDS).withColumn("leaf", leaf)
+    short = _without_fields(F.col("raw"))
+    constant = F.col("n") - F.octet_length(short) + F.octet_length(F.replace(short, F.lit("\u0000"), F.lit("")))
+    # The four runs of a long line end at these bytes; the last one takes the words that are left over.
+    end = lambda i: F.when(F.col("n") >= LONG, F.octet_length(F.expr(f"substring_index(raw, ' ', cast(n * {i} / 4 as int))")))
+    lines = lines.withColumns({"a": end(1), "b": end(2), "c": end(3), "end": F.octet_length("raw"), "bytes": F.col("raw").cast("binary")})
+    run = lambda start, stop: F.substring("bytes", start + 1, stop - start)
+    a, b, c, last, zero = F.col("a"), F.col("b"), F.col("c"), F.col("end"), F.lit(0)
+    # Null where a line has no such template.  A plain array is not computed twice when it is exploded.
+    templates = F.array(
+        F.when(a.isNotNull(), F.xxhash64("leaf", F.lit(1), run(a, last))).when(constant >= LEAST_WORDS, F.xxhash64("leaf", short)),
+        F.when(a.isNotNull(), F.xxhash64("leaf", F.lit(2), run(zero, a), run(b, last))),
+        F.when(a.isNotNull(), F.xxhash64("leaf", F.lit(3), run(zero, b), run(c, last))),
+        F.when(a.isNotNull(), F.xxhash64("leaf", F.lit(4), run(zero, c))),
     )
-    return kept.where(F.col("constant") >= CONSTANT * F.col("words")).select("leaf", "written", "template")
+    return lines.select("document", "line", F.explode(templates).alias("template")).where("template is not null")
 
 
 def recurring_lines(documents: DataFrame) -> DataFrame:
-    """(document, lines): positions of the lines that an earlier document already has, by template."""
+    """(document, lines): positions of the lines whose template an earlier document has."""
     ensure_checkpoint_dir(documents.sparkSession)
-    lines = _parsed(documents)
-    first_and_last = F.min("document").alias("first"), F.max("document").alias("last")
-    distinct = lines.groupBy("leaf", "written").agg(*first_and_last).checkpoint()
-    shared = distinct.groupBy("leaf").agg(F.min("written").alias("a"), F.max("written").alias("b")).where("a != b")
-    general = _templates(documents, distinct.join(shared, "leaf").select("leaf", "written", "first"))
-    # A line without a template of its own is one as it is written.
-    classes = distinct.join(general, ["leaf", "written"], "left").withColumn("template", F.coalesce("template", "written"))
-    found = classes.groupBy("leaf", "template").agg(F.min("first").alias("origin"), F.max("last").alias("end")).where("origin != end")
-    repeated = classes.join(found, ["leaf", "template"]).select("leaf", "written", "origin")
-    dropped = lines.select("document", "line", "leaf", "written").join(repeated, ["leaf", "written"]).where("document != origin")
-    return dropped.groupBy("document").agg(F.collect_set("line").alias("lines"))
+    lines = line_templates(documents).checkpoint()
+    found = lines.groupBy("template").agg(F.min("document").alias("origin"), F.max("document").alias("last"))
+    repeated = lines.join(found.where("origin != last").select("template", "origin"), "template").where("document != origin")
+    return repeated.groupBy("document").agg(F.collect_set("line").alias("lines"))
 
 
 def drop_recurring_lines(documents: DataFrame) -> DataFrame:
     """``documents`` without the lines that an earlier document already has.
 
-    Lines of fewer than four words are never dropped, nor are lines repeated within one document only.
+    Lines of fewer than four constant words are never dropped, nor are lines repeated within one document only.
     Rows with the same doc_id count as one document.  A document that loses all its lines has an empty
     text; null texts stay null.  Other columns, and n_chars with them, stay as they are, except that
     n_chars follows the text where the table has it.
