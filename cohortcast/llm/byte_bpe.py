@@ -194,13 +194,13 @@ class ByteBpe:
         return self._decode(ids)
 
 
-def token_digests(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Encode each text, decode the ids again, and return the digests of both.
+def tokenize(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Encode each text and decode the ids again: doc_id, ids and the digests of both.
 
-    Returns doc_id, n_tokens, ids_sha256 (of the decimal ids joined by commas) and decoded_sha256 (of
-    the decoded bytes).  The rank file is read from ``tokenizer_dir``, or from the folder that the
-    environment variable TOKENIZER_DIR names.  Null texts count as empty; repeated rows are repeated in
-    the result; other columns are not read.
+    n_tokens counts the ids, ids_sha256 hashes the decimal ids joined by commas, and decoded_sha256 the
+    decoded bytes.  The rank file is read from ``tokenizer_dir``, or from the folder that the environment
+    variable TOKENIZER_DIR names.  Null texts count as empty; repeated rows are repeated in the result;
+    other columns are not read.
     """
     ranks = read_ranks(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANKS))
     bpe = ByteBpe(documents.sparkSession, ranks)
@@ -208,11 +208,11 @@ def token_digests(documents: DataFrame, tokenizer_dir: str | None = None) -> Dat
     rows = rows.select("doc_id", "ids", bpe.decode(F.col("ids")).alias("decoded"))
     joined = F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary")
     return rows.select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        "doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(joined, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token count and digests of every document, encoded with the multilingual byte-level vocabulary."""
-    return token_digests(read_table(spark, data_dir, "documents"))
+    return tokenize(read_table(spark, data_dir, "documents")).drop("ids")
