@@ -31,7 +31,10 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 RANKS = "byte_bpe_multi_50k.tiktoken"
 
 #: Pieces remembered by a Python worker; beyond this it starts afresh.
-REMEMBERED = 700_000
+REMEMBERED = 900_000
+
+#: Characters of text encoded at once; a longer text is taken by itself.
+ENCODED_AT_ONCE = 2_000_000
 
 #: Tokens decoded by one query.
 DECODED_AT_ONCE = 1_000_000
@@ -111,6 +114,12 @@ class Coder:
 
     def encode(self, texts: list[str | None]) -> pa.Array:
         """The ids of each text, a null text being empty."""
+        ends = np.cumsum([len(t or "") for t in texts])
+        blocks = np.searchsorted(ends, np.arange(ENCODED_AT_ONCE, ends[-1] if len(ends) else 0, ENCODED_AT_ONCE))
+        cuts = [0, *np.unique(blocks[blocks > 0]).tolist(), len(texts)]
+        return pa.concat_arrays([self._encode(texts[a:b]) for a, b in zip(cuts, cuts[1:], strict=False)])
+
+    def _encode(self, texts: list[str | None]) -> pa.Array:
         if len(self.known) > REMEMBERED:
             self.known = {"": b""}
         parts = [self._parts(t or "") for t in texts]
@@ -163,7 +172,7 @@ class Coder:
 
 
 class ByteBpe:
-    """Column functions for one vocabulary: ``encode`` (text to ids) and ``decode`` (ids to UTF-8 bytes)."""
+    """Column functions for one vocabulary: ``encode`` (text to ids), ``decode`` (ids to UTF-8 bytes) and ``recode`` (both)."""
 
     def __init__(self, spark: SparkSession, ranks: dict[bytes, int]):
         shared = spark.sparkContext.broadcast({"ranks": ranks})
@@ -183,7 +192,13 @@ class ByteBpe:
             for batch in ids:
                 yield coder().decode(batch)
 
-        self._encode, self._decode = encode, decode
+        @F.arrow_udf("ids array<int>, decoded binary")
+        def recode(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for batch in texts:
+                ids = coder().encode(batch.to_pylist())
+                yield pa.StructArray.from_arrays([ids, coder().decode(ids)], ["ids", "decoded"])
+
+        self._encode, self._decode, self._recode = encode, decode, recode
 
     def encode(self, text: Column) -> Column:
         """The token ids of a text, without special tokens; empty for a null or empty text."""
@@ -193,6 +208,10 @@ class ByteBpe:
         """The bytes that ids stand for; the text's own UTF-8 bytes if the ids come from ``encode``."""
         return self._decode(ids)
 
+    def recode(self, text: Column) -> Column:
+        """Both in one go: a struct of the ids and the bytes decoded from them."""
+        return self._recode(text)
+
 
 def tokenize(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode each text and decode the ids again: doc_id, ids and the digests of both.
@@ -204,8 +223,7 @@ def tokenize(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFram
     """
     ranks = read_ranks(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANKS))
     bpe = ByteBpe(documents.sparkSession, ranks)
-    rows = documents.select("doc_id", bpe.encode(F.col("text")).alias("ids"))
-    rows = rows.select("doc_id", "ids", bpe.decode(F.col("ids")).alias("decoded"))
+    rows = documents.select("doc_id", bpe.recode(F.col("text")).alias("both")).select("doc_id", "both.*")
     joined = F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary")
     return rows.select(
         "doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"),
