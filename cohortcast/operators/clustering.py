@@ -21,19 +21,13 @@ from pyspark.sql import functions as F
 
 from cohortcast.functions.columns import (
     centre_distances_sql,
-    inline_distances_sql,
     nearest_centre,
     nearest_from_distances_sql,
     quote_name,
 )
 
-# Refuse centre tables that could not be held as literals in an expression.
-MAX_CENTRES = 10_000
 # Point-to-centre distances evaluated by one task in a refinement round.
 DISTANCES_PER_TASK = 80_000
-# Above this many point-centre pairs per round, compiled distances beat interpreted ones even
-# with a compilation per round.
-INLINE_ABOVE = 50_000_000
 
 Centres = list[tuple[int, tuple[float, ...]]]
 
@@ -47,10 +41,8 @@ class KMeansResult:
 
 
 def load_centres(df: DataFrame, features: Sequence[str], id_col: str = "cluster") -> Centres:
-    """Read a centre table (one row per centre) into literals, checking its size first."""
-    rows = df.select(id_col, *features).limit(MAX_CENTRES + 1).collect()
-    if len(rows) > MAX_CENTRES:
-        raise ValueError(f"more than {MAX_CENTRES} centres")
+    """Read a centre table (one row per centre) into literals."""
+    rows = df.select(id_col, *features).collect()
     seen = {}
     for r in rows:
         # A centre with a missing coordinate has no distance to any point, so it is never
@@ -112,20 +104,11 @@ def lloyd_kmeans(points: DataFrame, features: Sequence[str], start: Centres, max
     # spreads over as many tasks as it needs.
     n_points = pts.count()
     parts = max(1, -(-(n_points * max(1, len(start))) // DISTANCES_PER_TASK))
-    # One wave of tasks per round: more tasks than cores only adds scheduling to every round.
-    parts = min(parts, max(1, pts.sparkSession.sparkContext.defaultParallelism))
     if parts != pts.rdd.getNumPartitions():
         sized = pts.repartition(parts).persist(StorageLevel.MEMORY_AND_DISK)
         sized.count()
         pts.unpersist()
         pts = sized
-    # Small rounds keep the centres in an array literal (no compilation per round); rounds with
-    # very many point-centre pairs write the centres into compiled code instead.
-    if n_points * max(1, len(start)) <= INLINE_ABOVE:
-        def distances_sql(feats, centres):
-            return centre_distances_sql(feats, centres, doubles=True)
-    else:
-        distances_sql = inline_distances_sql
     spark = pts.sparkSession
     view = f"cohortcast_points_{uuid.uuid4().hex}"
     pts.createOrReplaceTempView(view)
@@ -143,7 +126,7 @@ def lloyd_kmeans(points: DataFrame, features: Sequence[str], start: Centres, max
             rows = spark.sql(
                 f"SELECT _k, sum(_w) AS _n, {sums} FROM ("
                 f"  SELECT {nearest_from_distances_sql('_d', cur)} AS _k, _w, {', '.join(feats)} FROM ("
-                f"    SELECT {distances_sql(features, cur)} AS _d, _w, {', '.join(feats)} FROM {view}))"
+                f"    SELECT {centre_distances_sql(features, cur, doubles=True)} AS _d, _w, {', '.join(feats)} FROM {view}))"
                 f" GROUP BY _k"
             ).collect()
             stats = {int(r["_k"]): r for r in rows if r["_k"] is not None}

@@ -22,8 +22,8 @@ def global_positions(df: DataFrame, order: Sequence[Column], pos_col: str = "pos
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
-    n = partitions or max(1, spark.sparkContext.defaultParallelism)
-    tagged = df.repartitionByRange(n, *order).withColumn("_slice", F.spark_partition_id())
+    ranges = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
+    tagged = ranges.withColumn("_slice", F.spark_partition_id())
     tagged = tagged.checkpoint(eager=True)
     sizes = sorted((int(r[0]), int(r[1])) for r in tagged.groupBy("_slice").count().collect())
     offsets, run = [], 0

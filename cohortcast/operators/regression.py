@@ -110,8 +110,8 @@ def descend(G: np.ndarray, b: np.ndarray, n: np.ndarray, step: float, max_iter:
                 active[finished] = False
             bad = ~np.isfinite(new).all(axis=1)
             if bad.any():
+                # It diverges: no later step can settle, so it counts as having taken them all.
                 active[idx[bad]] = False
-                iters[idx[bad]] = t
     return w, iters
 
 

@@ -26,6 +26,8 @@ USED = ("age", "games", "mp", "pts", "ast", "reb")
 
 def _readable(df: DataFrame) -> DataFrame:
     parsed = {c: parse_double(c) for c in USED}
+    # A number that no int holds is as unreadable as a word.
+    parsed |= {c: parsed[c].try_cast("int") for c in ("age", "games")}
     ok = None
     for c in USED:
         ok = parsed[c].isNotNull() if ok is None else (ok & parsed[c].isNotNull())
@@ -40,14 +42,14 @@ def panel_with_rejects(spark: SparkSession, data_dir: str) -> tuple[DataFrame, D
     good = flagged.filter(F.col("_readable"))
     typed = good.select(
         "player_id", "name", "season",
-        parse_double("age").cast("int").alias("age"),
+        parse_double("age").try_cast("int").alias("age"),
         parse_double("games").alias("_g"), parse_double("mp").alias("_mp"),
         *[parse_double(s).alias(f"_{s}") for s in STATS],
     )
     typed = typed.filter(F.col("_g") > NBA.min_exposure)
     typed = typed.filter(F.col("_mp") > F.col("_g") * F.lit(NBA.usage_ratio))
     panel = typed.select(
-        "player_id", "name", "season", "age", F.col("_g").cast("int").alias("games"),
+        "player_id", "name", "season", "age", F.col("_g").try_cast("int").alias("games"),
         *[(F.col(f"_{s}") / F.col("_g")).alias(s) for s in STATS],
     )
     return panel, rejects
@@ -148,7 +150,7 @@ def rates_or_zero_job(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = read_table(spark, data_dir, "hoop_totals")
     stats = ["fg3m", "reb", "ast", "stl", "blk", "tov", "pts"]
     rates = rates_or_zero({s: s for s in stats}, "games")
-    return raw.select("player_id", "season", parse_double("mp").alias("mp"), *[rates[s].alias(s) for s in stats])
+    return raw.select("player_id", "season", F.coalesce(parse_double("mp"), F.lit(0.0)).alias("mp"), *[rates[s].alias(s) for s in stats])
 
 
 # ----------------------------------------------------------------------------- report jobs

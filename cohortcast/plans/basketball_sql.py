@@ -79,7 +79,7 @@ PER_EXPOSURE_RATES_SQL = (
 )
 
 RATES_OR_ZERO_SQL = (
-    f"SELECT player_id, season, {_num('mp')} AS mp, "
+    f"SELECT player_id, season, coalesce({_num('mp')}, 0.0) AS mp, "
     + ", ".join(
         f"coalesce(CASE WHEN {_num('games')} <> 0 THEN {_num(s)} / {_num('games')} END, 0.0) AS {s}"
         for s in ["fg3m", "reb", "ast", "stl", "blk", "tov", "pts"]

@@ -28,4 +28,6 @@ def batting_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def batting_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same current table, kept up to date from the feed read as a stream."""
     out = output_dir(spark, "batting_stream_upsert", data_dir)
-    return run_stream_upsert(spark, data_dir, f"{out}/current", f"{out}/progress", file_glob="batting.parquet")
+    # As a pattern, the path may name one file or a folder of part files.
+    feed = f"{data_dir.rstrip('/')}/{{batting.parquet}}"
+    return run_stream_upsert(spark, feed, f"{out}/current", f"{out}/progress")

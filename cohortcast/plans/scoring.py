@@ -32,15 +32,14 @@ MLB_FIELDS = (("age", "Age"), ("g", "G"), ("ab", "AB"), ("h", "H"), ("hr", "HR")
 
 
 def _league_pages(spark: SparkSession, data_dir: str, league: str) -> DataFrame:
-    pages = read_table(spark, data_dir, "stat_pages").filter(F.col("league") == league)
-    return H.latest_fetches(pages)
+    return read_table(spark, data_dir, "stat_pages").filter(F.col("league") == league)
 
 
 def nba_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Basketball ``full_table`` rows in the 18-column layout, blanks not yet filled."""
     pages = _league_pages(spark, data_dir, "nba")
     rows = H.table_rows(pages, NBA_TABLE, key_columns=("page_id", "season", "fetched_at"), with_header=False)
-    return rows.select(
+    return H.latest_fetches(pages, rows).select(
         "page_id", "row_pos", "fetched_at",
         H.link_id(1).alias("player_id"), H.cell(1).alias("name"), "season",
         *[H.cell(i).alias(name) for name, i in NBA_LAYOUT],
@@ -68,7 +67,7 @@ def mlb_actuals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Baseball ``full_table`` rows of the latest page fetches, with cells named by the header."""
     pages = _league_pages(spark, data_dir, "mlb")
     rows = H.table_rows(pages, MLB_TABLE, key_columns=("page_id", "fetched_at"))
-    return rows.select(
+    return H.latest_fetches(pages, rows).select(
         "page_id", "row_pos", "fetched_at",
         H.link_id(1).alias("player_id"), H.cell(1).alias("name"),
         *[parse_int(F.get(F.col("cells"), F.array_position(F.col("header"), hdr).cast("int") - 1)).alias(col)
@@ -173,7 +172,9 @@ def missing_actuals(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).cast("bigint").alias("n_lines"))
     out = output_dir(spark, "missing_actuals", data_dir)
     missing = write_parquet(missing, f"{out}/missing")
-    missing.groupBy("run_id").agg(F.count(F.lit(1)).alias("n_missing")).write.mode("overwrite").parquet(f"{out}/counts")
+    # Every run has a count, 0 included.
+    counts = lines.select("run_id").distinct().join(missing, "run_id", "left").groupBy("run_id").agg(F.count("n_lines").alias("n_missing"))
+    counts.write.mode("overwrite").parquet(f"{out}/counts")
     return missing
 
 

@@ -28,6 +28,8 @@ def shared_root(spark: SparkSession) -> str:
             sc.setCheckpointDir(base)
         return base.rstrip("/")
     if not sc.getCheckpointDir():
+        if not sc.master.split("[")[0] == "local":
+            raise ValueError(f"set {_CHECKPOINT_KEY} to a folder that the driver and all executors share")
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="cohortcast-"))
     # setCheckpointDir adds a per-application folder; its parent is the base.
     return sc.getCheckpointDir().rstrip("/").rsplit("/", 1)[0]

@@ -195,17 +195,17 @@ def page_links(pages: DataFrame, key_columns: tuple[str, ...] = ("page_id",)) ->
     return src.mapInPandas(parse, schema)
 
 
-def latest_fetches(pages: DataFrame, url: str = "url", fetched_at: str = "fetched_at",
+def latest_fetches(pages: DataFrame, rows: DataFrame, url: str = "url", fetched_at: str = "fetched_at",
                    page_id: str = "page_id") -> DataFrame:
-    """Pages restricted to the latest fetch of each url (ties: the higher page id).
+    """The ``rows`` parsed from the latest fetch of each url in ``pages`` (ties: the higher page id).
 
-    The winner is found on ``(url, fetched_at, page_id)`` alone, so the page bodies are not
-    shuffled; a semi join then keeps the winning pages.
+    The winner is found on ``(url, fetched_at, page_id)`` alone, and only parsed rows are joined to
+    it, so no page body is ever shuffled; the few pages fetched again are parsed in vain.
     """
     winners = pages.groupBy(url).agg(
         F.max_by(F.col(page_id), F.struct(F.col(fetched_at), F.col(page_id))).alias(page_id)
     ).select(page_id)
-    return pages.join(winners, page_id, "left_semi")
+    return rows.join(winners, page_id, "left_semi")
 
 
 def header_map(header: str = "header", cells: str = "cells"):

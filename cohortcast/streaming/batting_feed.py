@@ -35,7 +35,9 @@ def run_stream_upsert(spark: SparkSession, source: str, table_path: str, checkpo
     feed = reader.parquet(source)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        upsert_table(batch, table_path, keys, version, partition_col)
+        # The query keeps its id over restarts, so a batch that is run again has the same name.
+        query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        upsert_table(batch, table_path, keys, version, partition_col, name=f"{query_id}-{batch_id}")
 
     query = (feed.writeStream.foreachBatch(merge)
              .option("checkpointLocation", checkpoint_path)

@@ -8,8 +8,10 @@ from collections import Counter, defaultdict
 import duckdb
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from cohortcast.plans import baseball, baseball_sql, basketball, basketball_sql, scoring
+from cohortcast.session import output_dir
 from tests.helpers import TABLES, bag, data_dir, duckdb_rows
 
 
@@ -545,3 +547,18 @@ def test_curve_forecast_least_squares(spark):
         assert got[pid].rbi == pytest.approx(beta[0] + beta[1] * t + beta[2] * t * t / 100, rel=1e-6, abs=1e-6)
         checked += 1
     assert checked > 10
+
+
+def test_every_run_has_a_count_of_missing_ids(spark):
+    d = data_dir("sf0.001")
+    scoring.missing_actuals(spark, d)
+    counts = spark.read.parquet(f"{output_dir(spark, 'missing_actuals', d)}/counts")
+    assert {r.run_id for r in counts.collect()} == {r.run_id for r in spark.read.parquet(f"{d}/forecast_runs.parquet").select("run_id").distinct().collect()}
+
+
+def test_a_number_too_large_for_an_age_is_set_aside(spark, tmp_path):
+    rows = spark.read.parquet(data_dir("sf0.001") + "/hoop_totals.parquet")
+    rows.withColumn("age", F.when(F.col("season") == 2015, "99999999999").otherwise(F.col("age"))).write.parquet(str(tmp_path / "hoop_totals.parquet"))
+    panel, rejects = basketball.panel_with_rejects(spark, str(tmp_path))
+    assert panel.count() > 0 and panel.where("season = 2015").count() == 0
+    assert rejects.where("season = 2015").count() == rows.where("season = 2015").count()

@@ -46,7 +46,7 @@ def test_latest_fetch_per_url(spark):
     pages = spark.createDataFrame(
         [(1, "u", dt.datetime(2016, 1, 1), "a"), (2, "u", dt.datetime(2016, 2, 1), "b"), (3, "v", dt.datetime(2016, 1, 1), "c")],
         "page_id bigint, url string, fetched_at timestamp, html string")
-    assert sorted(r.page_id for r in H.latest_fetches(pages).collect()) == [2, 3]
+    assert sorted(r.page_id for r in H.latest_fetches(pages, pages).collect()) == [2, 3]
 
 
 def test_repeated_header_names_keep_the_first_column(spark):

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import shutil
 
 from pyspark.sql import functions as F
 
 from cohortcast.operators import ordering
-from cohortcast.operators.upsert import latest_versions, read_table_ordered, upsert_table
+from cohortcast.operators.upsert import _merged, latest_versions, read_table_ordered, staging_path, upsert_table
 from cohortcast.session import output_dir
 
 
@@ -77,3 +78,24 @@ def test_upsert_twice_and_in_pieces(spark):
     a = sorted(tuple(r) for r in read_table_ordered(spark, whole, cols).collect())
     b = sorted(tuple(r) for r in read_table_ordered(spark, pieces, cols).collect())
     assert a == b and len(a) == 3
+
+
+def test_upsert_recovers_a_season_lost_in_a_cut_write(spark, tmp_path):
+    path, args = str(tmp_path / "table"), (["id"], "v", "year")
+    rows = lambda *x: spark.createDataFrame(x, "id int, v int, year int")
+    upsert_table(rows((1, 1, 2000), (2, 1, 2000), (3, 1, 2001)), path, *args)
+    batch = rows((2, 5, 2000))
+    # The state after a stop: the merged rows are staged, the old season is gone, the new one not there yet.
+    staged = rows((1, 1, 2000), (2, 5, 2000))
+    staged.write.parquet(staging_path(spark, path, "batch-1"))
+    shutil.rmtree(tmp_path / "table" / "year=2000")
+    upsert_table(batch, path, *args, name="batch-1")
+    assert sorted(map(tuple, spark.read.parquet(path).select("id", "v", "year").collect())) == [(1, 1, 2000), (2, 5, 2000), (3, 1, 2001)]
+
+
+def test_upsert_reads_touched_seasons_only(spark, tmp_path):
+    path = str(tmp_path / "table")
+    batch = spark.createDataFrame([(1, 1, 2000), (3, 1, 2001)], "id int, v int, year int")
+    upsert_table(batch, path, ["id"], "v", "year")
+    merged = _merged(batch.where("year = 2001"), path, ["id"], "v", "year")
+    assert "PartitionFilters: [isnotnull(year" in merged._jdf.queryExecution().toString()

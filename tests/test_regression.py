@@ -70,3 +70,8 @@ def test_poly_features_expression(spark):
 
     r = spark.createDataFrame([(30,)], "age int").select(poly_features("age", 3).alias("f")).collect()[0]
     assert r.f == [30.0, 9.0, 27.0]
+
+
+def test_a_diverging_group_takes_all_steps():
+    moments = np.array([[[1e9, 0.0], [0.0, 1.0]]])
+    assert regression.descend(moments, np.array([[1.0, 1.0]]), np.array([1.0]), 0.005, 3000, 0.001)[1].tolist() == [3000]

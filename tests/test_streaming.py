@@ -7,6 +7,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from cohortcast.operators.upsert import latest_versions
+from cohortcast.plans import feeds
 from cohortcast.streaming.batting_feed import KEYS, VERSION, run_stream_upsert
 from cohortcast.sources.tables import BATTING_COLUMNS, read_table
 from tests.helpers import bag, data_dir
@@ -28,3 +29,9 @@ def test_restart_resumes_without_loss_or_double_apply(spark):
     want = bag(latest_versions(batting, list(KEYS), VERSION).select(*BATTING_COLUMNS).collect())
     assert bag(out.collect()) == want
     assert bag(again.collect()) == want
+
+
+def test_feed_stored_as_part_files(spark, tmp_path):
+    feed = spark.read.parquet(data_dir("sf0.001") + "/batting.parquet")
+    feed.repartition(3).write.parquet(str(tmp_path / "batting.parquet"))
+    assert feeds.batting_stream_upsert(spark, str(tmp_path)).count() == feed.select("player_id", "year_id", "stint").distinct().count()
