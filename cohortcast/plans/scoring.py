@@ -231,3 +231,34 @@ def forecast_accuracy_by_cluster(spark: SparkSession, data_dir: str) -> DataFram
     s = scored_lines(spark, data_dir, "mlb", "rbi")
     clusters = baseball.current_snapshot(spark, data_dir).select("player_id", "cluster").distinct()
     return evaluate.score_summary(s.join(clusters, "player_id", "inner"), ["run_id", "cluster"], MISS_MARGIN)
+
+
+def own_forecast_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy of this library's own next-season forecasts at the 41 margins, for both sports and methods.
+
+    Runs the peer-mean and the age-curve forecasts, and scores RBI and points per game against the stat
+    pages.  A league and method without forecasts has rows too, with counts of 0.  Writes the accuracy
+    curves, and the forecast ids without an actual with their number.
+    """
+    from cohortcast.plans import baseball, basketball
+
+    runs = {
+        ("mlb", "mean"): (baseball.mlb_peer_forecast, "rbi"), ("mlb", "curve"): (baseball.mlb_curve_forecast, "rbi"),
+        ("nba", "mean"): (basketball.nba_peer_forecast, "pts"), ("nba", "curve"): (basketball.nba_curve_forecast, "pts"),
+    }
+    forecasts = None
+    for (league, method), (forecast, stat) in runs.items():
+        rows = forecast(spark, data_dir).select(
+            F.lit(league).alias("league"), F.lit(method).alias("method"), "player_id", F.lit(stat).alias("stat"), F.col(stat).alias("predicted"))
+        forecasts = rows if forecasts is None else forecasts.unionByName(rows)
+    actuals = _long_actuals(spark, data_dir).filter(F.col("actual").isNotNull())
+    scored = forecasts.filter(F.col("predicted").isNotNull()).join(actuals, ["league", "player_id", "stat"], "left")
+    scored = reused(scored.withColumn("error", F.when(F.col("actual").isNotNull(), evaluate.relative_error(F.col("predicted"), F.col("actual")))))
+    out = output_dir(spark, "own_forecast_score", data_dir)
+    group, margin_list = ["league", "method"], evaluate.margins(SWEEP_STEPS, SWEEP_STEP)
+    unmatched = scored.filter(F.col("actual").isNull()).select(*group, "player_id").distinct()
+    unmatched.write.mode("overwrite").parquet(f"{out}/unmatched_ids")
+    unmatched.groupBy(*group).agg(F.count(F.lit(1)).alias("n_unmatched_ids")).write.mode("overwrite").parquet(f"{out}/unmatched_counts")
+    every = spark.createDataFrame([(*run, m) for run in runs for m in margin_list], "league string, method string, margin double")
+    curve = every.join(evaluate.accuracy_sweep(scored, group, margin_list, with_forecasts=True), [*group, "margin"], "left")
+    return write_parquet(curve.fillna(0, ["n_forecasts", "n_matched", "n_misses"]), f"{out}/curves")

@@ -6,6 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortcast.operators import evaluate
+from cohortcast.plans import baseball, scoring
+from tests.helpers import data_dir
 
 
 @pytest.fixture(scope="module")
@@ -50,3 +52,18 @@ def test_sweep_counts_and_monotone(scored):
 def test_sweep_margins_are_doubles():
     ms = evaluate.margins(41, 0.05)
     assert len(ms) == 41 and ms[0] == 0.0 and ms[-1] == 40 * 0.05
+
+
+def test_own_forecasts_are_scored_at_every_margin(spark):
+    d = data_dir("sf0.01")
+    got = {(r.league, r.method, r.margin): r for r in scoring.own_forecast_score(spark, d).collect()}
+    assert len(got) == 4 * 41
+    forecast = {r.player_id: r.rbi for r in baseball.mlb_peer_forecast(spark, d).collect() if r.rbi is not None}
+    actual = {r.player_id: r.rbi for r in scoring.mlb_winners(spark, d).collect() if r.rbi is not None}
+    errors = [abs(f - actual[p]) / actual[p] if actual[p] > 0 else 1.0 for p, f in forecast.items() if p in actual]
+    for i in range(41):
+        row = got["mlb", "mean", i * 0.05]
+        assert (row.n_forecasts, row.n_matched, row.n_misses) == (len(forecast), len(errors), sum(e > i * 0.05 for e in errors))
+    for run in {k[:2] for k in got}:
+        curve = [got[(*run, i * 0.05)].accuracy for i in range(41)]
+        assert curve == sorted(curve) and got[(*run, 0.0)].n_matched > 0
