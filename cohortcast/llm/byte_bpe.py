@@ -31,7 +31,7 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 RANKS = "byte_bpe_multi_50k.tiktoken"
 
 #: Pieces remembered by a Python worker; beyond this it starts afresh.
-REMEMBERED = 700_000
+REMEMBERED = 800_000
 
 #: Characters of text encoded at once; a longer text is taken by itself.
 ENCODED_AT_ONCE = 2_000_000
