@@ -47,6 +47,12 @@ def parse_int(c: str | Column) -> Column:
     return F.when(d == F.floor(d), d.try_cast("int"))
 
 
+def parse_whole(c: str | Column) -> Column:
+    """The 32-bit integer a text denotes once trimmed; null for anything else, a decimal point included."""
+    t = trim_space(c)
+    return F.when(t.rlike(r"^[+-]?[0-9]+$"), t.try_cast("int"))
+
+
 def is_bad_number(c: str | Column, parsed: Column) -> Column:
     """True when the text is not blank but does not read as a number."""
     return (~is_blank(c)) & parsed.isNull()
@@ -136,20 +142,6 @@ def centre_distances_sql(features: Sequence[str], centres: Sequence[tuple[int, S
     return f"transform({arr}, c -> {body})"
 
 
-def inline_distances_sql(features: Sequence[str], centres: Sequence[tuple[int, Sequence[float]]]) -> str:
-    """The same distance array with the centre values written into the expression.
-
-    Compiled code evaluates it fastest per point, but new centre values mean new code, which
-    costs a compilation per round; worth it only when a round has many points.
-    """
-    ordered = sorted(centres, key=lambda c: c[0])
-    xs = [f"CAST({quote_name(f)} AS DOUBLE)" for f in features]
-    dists = []
-    for _, centre in ordered:
-        dists.append(" + ".join(f"({x} - {sql_double(v)}) * ({x} - {sql_double(v)})" for x, v in zip(xs, centre)))
-    return "array(" + ", ".join(dists) + ")"
-
-
 def nearest_from_distances_sql(distances: str, centres: Sequence[tuple[int, Sequence[float]]]) -> str:
     """Id of the smallest distance in an array column (first occurrence, so the lower id wins)."""
     ids = "array(" + ", ".join(str(int(c[0])) for c in sorted(centres, key=lambda c: c[0])) + ")"

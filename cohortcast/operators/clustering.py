@@ -12,11 +12,12 @@ collects at most k summary rows on the driver.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortcast.functions.columns import (
@@ -64,16 +65,96 @@ def assign_clusters(df: DataFrame, features: Sequence[str], centres: Centres,
     return df.withColumn(out_col, nearest_centre(features, centres))
 
 
-def weighted_points(df: DataFrame, features: Sequence[str], weight: str = "_w") -> DataFrame:
-    """Distinct points with their multiplicity (null coordinates excluded)."""
+def weighted_points(df: DataFrame, features: Sequence[str], weight: str = "_w", keys: Sequence[str] = ()) -> DataFrame:
+    """Distinct points (of each of ``keys``) with their multiplicity; null coordinates are left out."""
     return (
-        df.select(*[F.col(f).cast("double").alias(f) for f in features])
+        df.select(*keys, *[F.col(f).cast("double").alias(f) for f in features])
         .na.drop(subset=list(features))
-        .groupBy(*features)
+        .groupBy(*keys, *features)
         .agg(F.count(F.lit(1)).alias(weight))
     )
 
 
+def _spread(pts: DataFrame, n_centres: int) -> DataFrame:
+    """Persist the points in partitions sized by a round's work, distinct points times centres.
+
+    Each task evaluates about DISTANCES_PER_TASK distances, so a small problem runs in one task per
+    round and a large one spreads over as many tasks as it needs.
+    """
+    pts = pts.persist(StorageLevel.MEMORY_AND_DISK)
+    parts = max(1, -(-(pts.count() * max(1, n_centres)) // DISTANCES_PER_TASK))
+    if parts == pts.rdd.getNumPartitions():
+        return pts
+    sized = pts.repartition(parts).persist(StorageLevel.MEMORY_AND_DISK)
+    sized.count()
+    pts.unpersist()
+    return sized
+
+
+def _mean(row, features: Sequence[str]) -> tuple[float, ...]:
+    """The mean point of a summary row with weight ``_n`` and exact sums ``_s0``, ``_s1``, ..."""
+    return tuple(float(row[f"_s{i}"] / int(row["_n"])) for i in range(len(features)))
+
+
+def _exact_sums(features: Sequence[str], weight: str) -> list[Column]:
+    """Weight and decimal coordinate sums: the same numbers whatever the order of rows."""
+    return [F.sum(weight).alias("_n"), *[
+        F.sum((F.col(weight) * F.col(f)).cast("decimal(38,18)")).alias(f"_s{i}") for i, f in enumerate(features)]]
+
+
+def cluster_means(df: DataFrame, features: Sequence[str], cluster: str = "cluster") -> Centres:
+    """The mean of each cluster's rows as a centre; clusters without rows have none."""
+    rows = (df.filter(F.col(cluster).isNotNull()).withColumn("_w", F.lit(1))
+            .groupBy(cluster).agg(*_exact_sums(features, "_w")).collect())
+    return sorted((int(r[cluster]), _mean(r, features)) for r in rows)
+
+
+def assign_in_runs(df: DataFrame, features: Sequence[str], centres: Mapping[int, Centres], run: str = "run") -> DataFrame:
+    """Label each row with the nearest centre of its run, and the squared distance to it.
+
+    Adds ``cluster`` (ties go to the lower id) and ``distance2``.  The centres of all runs are a small
+    table with one row per run, bounded by runs times centres and not by the data.  Centres need
+    every coordinate; rows of a run without centres drop.
+    """
+    names = [f"x{i}" for i in range(len(features))]
+    point = pa.struct([("id", pa.int32()), *[(n, pa.float64()) for n in names]])
+    table = pa.table({
+        run: pa.array([r for r, cs in centres.items() if cs], pa.int32()),
+        "_centres": pa.array([[{"id": c, **dict(zip(names, xs))} for c, xs in cs] for cs in centres.values() if cs],
+                             pa.list_(point)),
+    })
+    gaps = [f"({quote_name(f)} - c.{n})" for f, n in zip(features, names)]
+    distance = " + ".join(f"{g} * {g}" for g in gaps)
+    nearest = F.expr(f"array_min(transform(_centres, c -> named_struct('d', {distance}, 'id', c.id)))")
+    labelled = df.join(F.broadcast(df.sparkSession.createDataFrame(table)), run).withColumn("_nearest", nearest)
+    return labelled.select(*df.columns, F.col("_nearest.id").alias("cluster"), F.col("_nearest.d").alias("distance2"))
+
+
+def lloyd_kmeans_in_runs(points: DataFrame, features: Sequence[str], start: Mapping[int, Centres], max_rounds: int,
+                         run: str = "run") -> dict[int, Centres]:
+    """Refine several sets of centres side by side, each on the points of its own ``run``.
+
+    Gives each run the centres that :func:`lloyd_kmeans` gives it alone.  One Spark job does a round of
+    all runs, so many runs take about as many jobs as the longest; a settled run leaves the rounds.
+    """
+    pts = weighted_points(points, features, keys=[run])
+    pts = _spread(pts, max((len(cs) for cs in start.values()), default=0))
+    done = {r: list(cs) for r, cs in start.items()}
+    moving = {r: cs for r, cs in done.items() if cs}
+    try:
+        for _ in range(max_rounds):
+            if not moving:
+                break
+            rows = assign_in_runs(pts, features, moving, run).groupBy(run, "cluster").agg(*_exact_sums(features, "_w")).collect()
+            means = {(r[run], r["cluster"]): _mean(r, features) for r in rows}
+            moved = {r: [(c, means.get((r, c), xs)) for c, xs in cs] for r, cs in moving.items()}
+            done |= moved
+            moving = {r: cs for r, cs in moved.items() if cs != moving[r]}
+        return done
+    finally:
+        pts.unpersist()
+
+
 def lloyd_kmeans(points: DataFrame, features: Sequence[str], start: Centres, max_rounds: int,
                  weight: str | None = None) -> KMeansResult:
     """Refine ``start`` by repeated nearest-centre assignment and averaging.
@@ -98,17 +179,7 @@ def lloyd_kmeans(points: DataFrame, features: Sequence[str], start: Centres, max
     else:
         pts = points
     pts = pts.select(*[F.col(f).cast("double").alias(f) for f in features], F.col(weight).alias("_w"))
-    pts = pts.persist(StorageLevel.MEMORY_AND_DISK)
-    # Size the rounds by their work, distinct points times centres: each task evaluates about
-    # DISTANCES_PER_TASK distances, so a small problem runs in one task per round and a large one
-    # spreads over as many tasks as it needs.
-    n_points = pts.count()
-    parts = max(1, -(-(n_points * max(1, len(start))) // DISTANCES_PER_TASK))
-    if parts != pts.rdd.getNumPartitions():
-        sized = pts.repartition(parts).persist(StorageLevel.MEMORY_AND_DISK)
-        sized.count()
-        pts.unpersist()
-        pts = sized
+    pts = _spread(pts, len(start))
     spark = pts.sparkSession
     view = f"cohortcast_points_{uuid.uuid4().hex}"
     pts.createOrReplaceTempView(view)

@@ -30,25 +30,18 @@ def upsert_point(series: DataFrame, points: DataFrame, key: str, x: str, y: str,
     x double, y double, is_forecast``.  Only the rows at the point's ``x`` are ranked, so a long
     series is never gathered into one task.
     """
-    s = series.join(points.select(key), key, "left_semi")
     p = points.select(key, F.col(x).alias("_px"), F.col(y).alias("_py"))
-    j = s.join(p, key, "inner")
-    at_point = F.coalesce(F.col(x) == F.col("_px"), F.lit(False))
-    # Only rows at the point's x are ranked, so the window never holds a whole long series.
+    # The left join leaves a point without series rows at its x as one row of its own: the appended point.
+    here = series.withColumnRenamed(x, "_px")
     w = Window.partitionBy(key).orderBy(*[F.col(c).asc_nulls_first() for c in first_order])
-    ranked = j.filter(at_point).withColumn("_first", F.row_number().over(w) == 1)
-    others = j.filter(~at_point).withColumn("_first", F.lit(False))
-    existing = ranked.unionByName(others).select(
-        key, F.col(x).cast("double").alias("x"),
+    at_point = p.join(here, [key, "_px"], "left").withColumn("_first", F.row_number().over(w) == 1)
+    at_point = at_point.select(
+        key, F.col("_px").cast("double").alias("x"),
         F.when(F.col("_first"), F.col("_py")).otherwise(F.col(y)).cast("double").alias("y"),
-        F.col("_first").alias("is_forecast"),
-    )
-    present = s.select(key, F.col(x).alias("_px")).distinct()
-    appended = p.join(present, [key, "_px"], "left_anti").select(
-        key, F.col("_px").cast("double").alias("x"), F.col("_py").cast("double").alias("y"),
-        F.lit(True).alias("is_forecast"),
-    )
-    return existing.unionByName(appended)
+        F.col("_first").alias("is_forecast"))
+    elsewhere = series.join(p, key).filter(~F.col(x).eqNullSafe(F.col("_px"))).select(
+        key, F.col(x).cast("double").alias("x"), F.col(y).cast("double").alias("y"), F.lit(False).alias("is_forecast"))
+    return at_point.unionByName(elsewhere)
 
 
 def two_row_comparison(df: DataFrame, shared: Sequence[str], first: dict, second: dict) -> DataFrame:

@@ -56,6 +56,13 @@ def clustered_on_start(spark: SparkSession, data_dir: str, materialize: bool = F
     return reused(cl) if materialize else cl
 
 
+def clustered_refined(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The panel labelled with the refined clusters of the forecast jobs, computed once."""
+    p = reused(panel(spark, data_dir))
+    result = clustering.lloyd_kmeans(p, STATS, start_centres(spark, data_dir), MLB.max_rounds)
+    return reused(clustering.assign_clusters(p, STATS, result.centres).select(*PANEL_COLUMNS))
+
+
 # ----------------------------------------------------------------------------- cleaning jobs
 
 def mlb_age_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,19 +113,20 @@ def mlb_forecast_mllib(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mlb_curve_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """2015 RBI and hits from a quadratic age curve fitted by gradient descent to peers' careers."""
-    p = reused(panel(spark, data_dir))
-    result = clustering.lloyd_kmeans(p, STATS, start_centres(spark, data_dir), MLB.max_rounds)
-    clustered = reused(clustering.assign_clusters(p, STATS, result.centres).select(*PANEL_COLUMNS))
-    return curve_forecast(clustered, COLS, MLB, output_dir(spark, "mlb_curve_forecast", data_dir))
+    return curve_forecast(clustered_refined(spark, data_dir), COLS, MLB, output_dir(spark, "mlb_curve_forecast", data_dir))
 
 
 def peer_curve_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cubic home-run age curves over each listed player's similar players, as a coefficient table."""
     pairs = explode_peers(read_table(spark, data_dir, "peer_lists"))
-    history = enriched(spark, data_dir).filter(F.col("hr").isNotNull())
+    # All of a player's rows of a season have one age, so each season is summed before the birth years
+    # are joined: a player id with very many rows enters the join as one row per season.
+    seasons = read_table(spark, data_dir, "batting").filter(F.col("hr").isNotNull()).groupBy("player_id", "year_id").agg(
+        F.count(F.lit(1)).alias("_rows"), F.avg("hr").alias("hr"))
+    history = derive_age(seasons, read_table(spark, data_dir, "people"))
     deg = CUBIC_CURVE.degree
     peer_m = history.groupBy(F.col("player_id").alias("peer")).agg(
-        *regression.moment_aggs(F.col("age"), F.col("hr"), deg))
+        *regression.moment_aggs(F.col("age"), F.col("hr"), deg, weight=F.col("_rows")))
     pair_counts = pairs.groupBy("player", "peer").agg(F.count(F.lit(1)).alias("_m"))
     moments = regression.weighted_sum_moments(pair_counts.join(peer_m, "peer", "inner"), ["player"], "_m", deg)
     fits = regression.gd_fit(moments, ["player"], CUBIC_CURVE)
@@ -126,6 +134,55 @@ def peer_curve_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_parquet(table, f"{output_dir(spark, 'peer_curve_fit', data_dir)}/coefficients")
 
 
+def player_peer_chart(spark: SparkSession, data_dir: str, player_id: str | None = None, stat: str = "rbi") -> DataFrame:
+    """One player's chart of ``stat`` (rbi or h) by age: its peers' careers, its own, and its forecast.
+
+    Without ``player_id`` it is the player with most RBI in 2014, of equals the one with the smallest id.
+    Lines are 'peer' (the player is its own peer too), 'own' and 'forecast'.  A player without a
+    2014 panel row gives no rows.
+    """
+    if stat not in STATS:
+        raise ValueError(f"stat must be one of {STATS}, not {stat!r}")
+    cl = clustered_refined(spark, data_dir)
+    if player_id is None:
+        top = cl.filter(F.col("year_id") == MLB.current_period).orderBy(F.desc("rbi"), "player_id").first()
+        player_id = top.player_id if top else ""
+    chosen = F.col("player_id") == F.lit(player_id)
+    # With no season on the other players' rows, the chosen player is the only current one.
+    focus = cl.withColumn("year_id", F.when(chosen, F.col("year_id")))
+    matched = peers.entity_peer_sets(focus, COLS, MLB.current_period, MLB.band).select(F.col("peer_id").alias("player_id"))
+    own = peers.current_rows(focus, COLS, MLB.current_period).groupBy("player_id").agg((F.max("age") + 1).alias("age"))
+    forecast = peers.peer_mean_forecast(focus, COLS, MLB.current_period, MLB.band, [stat]).join(own, "player_id")
+
+    def line(name: str, points: DataFrame) -> DataFrame:
+        return points.select(F.lit(name).alias("line"), "player_id", F.col("age").cast("double").alias("x"), F.col(stat).alias("y"))
+
+    return (line("peer", cl.join(matched, "player_id", "left_semi"))
+            .unionByName(line("own", cl.filter(chosen).join(own, "player_id", "left_semi")))
+            .unionByName(line("forecast", forecast)))
+
+
+def mlb_forecast_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each 2014 batter, whether it has a forecast or which requirement it misses first; counts are written.
+
+    Statuses in order: 'no birth year', 'too few games', 'missing stats', 'no outcomes' (no peer has a
+    season one year older) and 'forecast'.  Each batting row is judged on its own.
+    """
+    enough = F.coalesce(F.col("g") > MLB.min_exposure, F.lit(False))
+    complete = enough & F.col("rbi").isNotNull() & F.col("h").isNotNull()
+    batters = read_table(spark, data_dir, "batting").filter(F.col("year_id") == MLB.current_period).groupBy("player_id").agg(
+        F.max("g").alias("max_g"), F.max(enough).alias("_enough"), F.max(complete).alias("_complete"))
+    born = birth_years(read_table(spark, data_dir, "people")).select("player_id", "birth_year")
+    forecasts = peers.peer_mean_forecast(clustered_refined(spark, data_dir), COLS, MLB.current_period, MLB.band, STATS)
+    status = (F.when(F.col("birth_year").isNull(), "no birth year").when(~F.col("_enough"), "too few games")
+              .when(~F.col("_complete"), "missing stats").when(F.col("n_obs").isNull(), "no outcomes").otherwise("forecast"))
+    gaps = batters.join(born, "player_id", "left").join(forecasts.select("player_id", "n_obs"), "player_id", "left")
+    out = output_dir(spark, "mlb_forecast_gaps", data_dir)
+    gaps = write_parquet(gaps.select("player_id", "max_g", status.alias("status")), f"{out}/players")
+    gaps.groupBy("status").agg(F.count(F.lit(1)).alias("n_players")).write.mode("overwrite").parquet(f"{out}/counts")
+    return gaps
+
+
 # ----------------------------------------------------------------------------- matching jobs
 
 def project_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -200,7 +257,7 @@ def trajectory_with_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     from cohortcast.operators.reports import upsert_point
 
     cl = clustered_on_start(spark, data_dir, materialize=True)
-    fc = peers.peer_mean_forecast(cl, COLS, MLB.current_period, MLB.band, STATS)
+    fc = reused(peers.peer_mean_forecast(cl, COLS, MLB.current_period, MLB.band, STATS))
     cur_age = (peers.current_rows(cl, COLS, MLB.current_period)
                .groupBy("player_id").agg((F.max("age") + 1).alias("_target")))
     points = fc.join(cur_age, "player_id", "inner").select("player_id", F.col("_target").alias("age"),

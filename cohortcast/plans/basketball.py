@@ -6,57 +6,59 @@ Input is ``hoop_totals`` (all stats as scraped text) and ``start_centres``.  A t
 
 from __future__ import annotations
 
+from dataclasses import replace
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortcast.functions.columns import parse_double, parse_int, trim_space
+from cohortcast.functions.columns import fill_blank, parse_double, parse_int, parse_whole, trim_space
 from cohortcast.operators import clustering, evaluate, peers
-from cohortcast.operators.cleaning import cast_text_columns, fill_blanks, min_usage, rates_or_zero
+from cohortcast.operators.cleaning import cast_text_columns, fill_blanks, min_exposure, min_usage, rates_or_zero
 from cohortcast.operators.reports import two_row_comparison
+from cohortcast.plans import scoring
 from cohortcast.plans.flow import curve_forecast, peer_forecast_flow, reused, write_parquet
 from cohortcast.session import output_dir
-from cohortcast.sources.tables import HOOP_TEXT_COLUMNS, read_table
-from cohortcast.spec import NBA
+from cohortcast.sources.tables import HOOP_COLUMNS, HOOP_TEXT_COLUMNS, read_table
+from cohortcast.spec import NBA, LeaguePreset
 
 COLS = peers.PanelColumns(entity="player_id", period="season", age="age", cluster="cluster")
 STATS = list(NBA.stats)
 PANEL_COLUMNS = ["cluster", "player_id", "name", "age", "season", "games", "pts", "ast", "reb"]
-USED = ("age", "games", "mp", "pts", "ast", "reb")
-
-
-def _readable(df: DataFrame) -> DataFrame:
-    parsed = {c: parse_double(c) for c in USED}
-    # A number that no int holds is as unreadable as a word.
-    parsed |= {c: parsed[c].try_cast("int") for c in ("age", "games")}
-    ok = None
-    for c in USED:
-        ok = parsed[c].isNotNull() if ok is None else (ok & parsed[c].isNotNull())
-    return df.withColumn("_readable", ok)
-
-
-def panel_with_rejects(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """``(panel, rejects)``: the per-game panel and the in-range rows whose used fields are unreadable."""
-    raw = read_table(spark, data_dir, "hoop_totals").filter(F.col("season").between(NBA.first_period, NBA.last_period))
-    flagged = _readable(raw)
-    rejects = flagged.filter(~F.col("_readable")).drop("_readable")
-    good = flagged.filter(F.col("_readable"))
-    typed = good.select(
-        "player_id", "name", "season",
-        parse_double("age").try_cast("int").alias("age"),
-        parse_double("games").alias("_g"), parse_double("mp").alias("_mp"),
-        *[parse_double(s).alias(f"_{s}") for s in STATS],
-    )
-    typed = typed.filter(F.col("_g") > NBA.min_exposure)
-    typed = typed.filter(F.col("_mp") > F.col("_g") * F.lit(NBA.usage_ratio))
-    panel = typed.select(
-        "player_id", "name", "season", "age", F.col("_g").try_cast("int").alias("games"),
-        *[(F.col(f"_{s}") / F.col("_g")).alias(s) for s in STATS],
-    )
+PERCENTAGES = ("fg_pct", "fg3_pct", "ft_pct")
+ALL_STATS = replace(NBA, stats=(*NBA.stats, "stl", "blk", "tov", "fg3m", *PERCENTAGES))
+
+
+def panel_with_rejects(raw: DataFrame, preset: LeaguePreset = NBA) -> tuple[DataFrame, DataFrame]:
+    """``(panel, rejects)`` of season totals in the layout of ``hoop_totals``.
+
+    The panel has the preset's stats per game, percentages as they stand.  Rejects are the rows in the
+    preset's seasons with a used field that does not read as a number.  Points, assists and rebounds must
+    be there; blank text in any other stat counts as 0, as the scraper writes it.
+    """
+    fields = {"age": parse_whole("age"), "games": parse_whole("games"), "mp": parse_double("mp")}
+    fields |= {s: parse_double(s if s in STATS else fill_blank(s)) for s in preset.stats}
+    # Parsed once per row into a struct, which the filters and the panel both read.
+    parsed = raw.filter(F.col("season").between(preset.first_period, preset.last_period)).withColumn(
+        "_n", F.struct(*[v.alias(name) for name, v in fields.items()]))
+    readable = reduce(and_, [F.col(f"_n.{name}").isNotNull() for name in fields])
+    rejects = parsed.filter(~readable).drop("_n")
+    typed = parsed.filter(readable).select("player_id", "name", "season", "_n.*")
+    typed = min_usage(min_exposure(typed, "games", preset.min_exposure), "mp", "games", preset.usage_ratio)
+    panel = typed.select("player_id", "name", "season", "age", "games", *[
+        (F.col(s) if s in PERCENTAGES else F.col(s) / F.col("games")).alias(s) for s in preset.stats])
     return panel, rejects
 
 
 def panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    return panel_with_rejects(spark, data_dir)[0]
+    return panel_with_rejects(read_table(spark, data_dir, "hoop_totals"))[0]
+
+
+def write_rejects(rejects: DataFrame, out: str) -> None:
+    """Set aside the unreadable rows, with their count."""
+    rejects = write_parquet(rejects, f"{out}/rejected_rows")
+    rejects.groupBy().agg(F.count(F.lit(1)).alias("n_rejected")).write.mode("overwrite").parquet(f"{out}/rejected_count")
 
 
 def start_centres(spark: SparkSession, data_dir: str) -> clustering.Centres:
@@ -69,11 +71,46 @@ def start_centres(spark: SparkSession, data_dir: str) -> clustering.Centres:
 def nba_peer_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-game peer-mean forecasts of 2016 for 2015 players; rejects, centres, panel, edges written."""
     out = output_dir(spark, "nba_peer_forecast", data_dir)
-    p, rejects = panel_with_rejects(spark, data_dir)
+    p, rejects = panel_with_rejects(read_table(spark, data_dir, "hoop_totals"))
+    write_rejects(rejects, out)
+    fc, _, _ = peer_forecast_flow(spark, reused(p), COLS, NBA, start_centres(spark, data_dir), out, PANEL_COLUMNS)
+    return fc
+
+
+def nba_all_stats_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """2016 forecasts of ten stats: the three of the peer forecast, steals, blocks, turnovers, threes and percentages.
+
+    The start centres know three stats, so each panel row first joins its nearest one on those, and
+    every group's mean on all ten stats is where its cluster starts.
+    """
+    out = output_dir(spark, "nba_all_stats_forecast", data_dir)
+    p, rejects = panel_with_rejects(read_table(spark, data_dir, "hoop_totals"), ALL_STATS)
+    write_rejects(rejects, out)
     p = reused(p)
-    rejects = write_parquet(rejects, f"{out}/rejected_rows")
-    rejects.groupBy().count().withColumnRenamed("count", "n_rejected").write.mode("overwrite").parquet(f"{out}/rejected_count")
-    fc, _, _ = peer_forecast_flow(spark, p, COLS, NBA, start_centres(spark, data_dir), out, PANEL_COLUMNS)
+    near = clustering.assign_clusters(p, STATS, start_centres(spark, data_dir))
+    start = clustering.cluster_means(near, ALL_STATS.stats)
+    fc, _, _ = peer_forecast_flow(spark, p, COLS, ALL_STATS, start, out, [*PANEL_COLUMNS, *ALL_STATS.stats[len(STATS):]],
+                                  list_edges=False)
+    return fc
+
+
+def add_seasons(history: DataFrame, scraped: DataFrame) -> DataFrame:
+    """The history with the scraped rows added; a scraped season replaces the history's rows of it."""
+    kept = history.join(scraped.select("season").distinct(), "season", "left_anti")
+    return kept.select(*HOOP_COLUMNS).unionByName(scraped.select(*HOOP_COLUMNS))
+
+
+def nba_season_rollover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add the season on the stat pages to the history, written out, and forecast its players' next one."""
+    out = output_dir(spark, "nba_season_rollover", data_dir)
+    scraped = reused(scoring.nba_totals(spark, data_dir))
+    history = write_parquet(add_seasons(read_table(spark, data_dir, "hoop_totals"), scraped), f"{out}/history")
+    season = NBA.current_period + 1
+    preset = replace(NBA, last_period=season, current_period=season)
+    p, rejects = panel_with_rejects(history, preset)
+    write_rejects(rejects, out)
+    fc, _, _ = peer_forecast_flow(spark, reused(p), COLS, preset, start_centres(spark, data_dir), out, PANEL_COLUMNS,
+                                  list_edges=False)
     return fc
 
 

@@ -21,37 +21,43 @@ STATS = list(CUSTOMERS.stats)
 HOLDOUT_PERIOD = 2000
 
 
-def customer_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per customer and order year: line count and sums of quantity, discount and tax.
+def order_years(spark: SparkSession, data_dir: str, first: int | None = None, last: int | None = None) -> DataFrame:
+    """The customer panel without names, for order years from ``first`` to ``last``.
 
-    Lines are aggregated per (customer, year) before the customer names are attached, so the
-    name lookup joins the small aggregated side.
+    The years are a range of order dates, which the scan of the orders applies.
     """
     orders = read_table(spark, data_dir, "orders").filter(
-        F.col("o_custkey").isNotNull() & F.col("o_orderdate").isNotNull()
-    ).select("o_orderkey", "o_custkey", F.year("o_orderdate").alias("period"))
+        F.col("o_custkey").isNotNull() & F.col("o_orderdate").isNotNull())
+    if first is not None:
+        orders = orders.filter(F.col("o_orderdate") >= F.make_timestamp_ntz(*map(F.lit, (first, 1, 1, 0, 0, 0))))
+    if last is not None:
+        orders = orders.filter(F.col("o_orderdate") < F.make_timestamp_ntz(*map(F.lit, (last + 1, 1, 1, 0, 0, 0))))
+    orders = orders.select("o_orderkey", "o_custkey", F.year("o_orderdate").alias("period"))
     lines = read_table(spark, data_dir, "lineitem").select("l_orderkey", "l_quantity", "l_discount", "l_tax")
     joined = orders.join(lines, orders["o_orderkey"] == lines["l_orderkey"], "inner")
-    agg = joined.groupBy(F.col("o_custkey").alias("entity_id"), "period").agg(
+    sums = joined.groupBy(F.col("o_custkey").cast("bigint").alias("entity_id"), "period").agg(
         F.count(F.lit(1)).alias("exposure"),
-        F.sum("l_quantity").alias("qty"),
-        F.sum(F.round(F.col("l_discount") * 100)).alias("disc"),
-        F.sum(F.round(F.col("l_tax") * 100)).alias("tax"),
+        F.sum("l_quantity").cast("double").alias("qty"),
+        F.sum(F.round(F.col("l_discount") * 100)).cast("double").alias("disc"),
+        F.sum(F.round(F.col("l_tax") * 100)).cast("double").alias("tax"),
     )
+    return sums.withColumn("age", (F.col("period") - (F.lit(1964) + F.col("entity_id") % 16)).cast("int"))
+
+
+def customer_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per customer and order year: line count and sums of quantity, discount and tax.
+
+    Lines are aggregated per (customer, year) before the customer names are attached, so the
+    name lookup joins the small aggregated side.
+    """
     names = read_table(spark, data_dir, "customer").select(F.col("c_custkey").alias("entity_id"), F.col("c_name").alias("name"))
-    return agg.join(names, "entity_id", "left").select(
-        F.col("entity_id").cast("bigint").alias("entity_id"), "name", F.col("period").cast("int").alias("period"),
-        (F.col("period") - (F.lit(1964) + F.col("entity_id") % 16)).cast("int").alias("age"),
-        F.col("exposure").cast("bigint").alias("exposure"),
-        F.col("qty").cast("double").alias("qty"), F.col("disc").cast("double").alias("disc"),
-        F.col("tax").cast("double").alias("tax"),
-    )
+    return order_years(spark, data_dir).join(names, "entity_id", "left").select(
+        "entity_id", "name", "period", "age", "exposure", "qty", "disc", "tax")
 
 
 def clustered_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Filtered per-line panel with the rule-based cluster ``floor(qty/5)*100 + floor(disc/2)``."""
-    p = customer_panel(spark, data_dir)
-    p = p.filter(F.col("period").between(CUSTOMERS.first_period, CUSTOMERS.last_period))
+    p = order_years(spark, data_dir, CUSTOMERS.first_period, CUSTOMERS.last_period)
     p = p.filter((F.col("exposure") > CUSTOMERS.min_exposure) & F.col("qty").isNotNull()
                  & F.col("disc").isNotNull() & F.col("tax").isNotNull())
     p = p.filter(F.col("qty") > F.col("exposure") * F.lit(CUSTOMERS.usage_ratio))
@@ -69,7 +75,7 @@ def customer_peer_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_holdout_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-line quantity forecasts scored against unfiltered 2000 actuals over 41 margins."""
     fc = customer_peer_forecast(spark, data_dir).select("entity_id", F.col("qty").alias("predicted"))
-    act = customer_panel(spark, data_dir).filter(F.col("period") == HOLDOUT_PERIOD).select(
+    act = order_years(spark, data_dir, HOLDOUT_PERIOD, HOLDOUT_PERIOD).select(
         "entity_id", F.try_divide(F.col("qty"), F.col("exposure").cast("double")).alias("actual"))
     act = act.filter(F.col("actual").isNotNull())
     scored = fc.join(act, "entity_id", "left").withColumn(

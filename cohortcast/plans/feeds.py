@@ -15,7 +15,7 @@ def csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the batting table as headered CSV part files (replacing the folder) and read it back as text."""
     path = f"{output_dir(spark, 'csv_sink', data_dir)}/batting_csv"
     write_csv(read_table(spark, data_dir, "batting"), path)
-    return read_text_csv(spark, path)
+    return read_text_csv(spark, path, line_breaks=True)
 
 
 def batting_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

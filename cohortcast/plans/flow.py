@@ -39,11 +39,13 @@ def peer_forecast_flow(
     panel_columns: Sequence[str],
     csv_export: bool = False,
     refine: bool = True,
+    list_edges: bool = True,
 ) -> tuple[DataFrame, DataFrame, clustering.KMeansResult]:
     """Refine centres, then publish centres, clustered panel, match edges and forecasts.
 
     With ``refine=False`` the given centres are used as they are (for centres fitted
-    elsewhere).  The panel is read twice (refinement, labelling); pass it checkpointed
+    elsewhere).  With ``list_edges=False`` the match edges, the only output that grows with the
+    square of the panel, are left out.  The panel is read twice (refinement, labelling); pass it checkpointed
     (:func:`reused`) so the raw tables are read once.
 
     Outputs are Parquet tables under ``out_dir``; with ``csv_export`` each is also exported as
@@ -59,14 +61,16 @@ def peer_forecast_flow(
     centres = write_parquet(clustering.centres_with_counts(spark, result, stats, count_col=None), f"{out_dir}/centres")
     clustered = clustering.assign_clusters(panel, stats, result.centres, cols.cluster)
     clustered = write_parquet(clustered.select(*panel_columns), f"{out_dir}/clustered")
-    edges = peers.match_edges(clustered, cols, preset.current_period, preset.band)
-    edges = write_parquet(edges, f"{out_dir}/matches")
     fc = peers.peer_mean_forecast(clustered, cols, preset.current_period, preset.band, stats)
     fc = write_parquet(fc, f"{out_dir}/forecasts")
+    outputs = {"centres": centres, "clustered": clustered, "forecasts": fc}
+    if list_edges:
+        edges = peers.match_edges(clustered, cols, preset.current_period, preset.band)
+        outputs["matches"] = write_parquet(edges, f"{out_dir}/matches")
     if csv_export:
         from cohortcast.sources.csv_io import write_csv
 
-        for name, df in (("centres", centres), ("clustered", clustered), ("matches", edges), ("forecasts", fc)):
+        for name, df in outputs.items():
             write_csv(df, f"{out_dir}/{name}_csv")
     return fc, clustered, result
 

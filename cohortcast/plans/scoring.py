@@ -46,19 +46,22 @@ def nba_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def nba_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Basketball totals from the latest page fetches, blank fields filled with '0'."""
+    return nba_rows(spark, data_dir).select(
+        "page_id", "row_pos", fill_blank("player_id").alias("player_id"), fill_blank("name").alias("name"),
+        "season", *[fill_blank(n).alias(n) for n, _ in NBA_LAYOUT],
+    )
+
+
 def nba_totals_scrape(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Basketball totals from the latest page fetches, blank fields filled with '0'.
+    """The basketball totals of :func:`nba_totals`, published.
 
     Written once as a Parquet table and exported from it as headered CSV, so pages are parsed
     once.
     """
-    rows = nba_rows(spark, data_dir)
-    out = rows.select(
-        "page_id", "row_pos", fill_blank("player_id").alias("player_id"), fill_blank("name").alias("name"),
-        "season", *[fill_blank(n).alias(n) for n, _ in NBA_LAYOUT],
-    )
     path = output_dir(spark, "nba_totals_scrape", data_dir)
-    table = write_parquet(out, f"{path}/totals")
+    table = write_parquet(nba_totals(spark, data_dir), f"{path}/totals")
     table.write.mode("overwrite").option("header", True).option("escape", '"').csv(f"{path}/totals_csv")
     return table
 

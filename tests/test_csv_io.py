@@ -29,7 +29,7 @@ def test_crlf_single_file_round_trip(spark):
     part = [f for f in os.listdir(local) if f.startswith("part-")][0]
     raw = open(os.path.join(local, part), "rb").read()
     assert raw.startswith(b"k,n,s,t\r\n")
-    back = read_text_csv(spark, path)
+    back = read_text_csv(spark, path, line_breaks=True)
     assert back.columns == ["k", "n", "s", "t"]
     assert sorted(tuple(r) for r in back.collect()) == _expected(df)
 
@@ -61,3 +61,17 @@ def test_batting_sink_round_trips_values_and_instants(spark):
     want = batting.select(*[F.col(c).cast("string") for c in text], "ingested_at")
     got = back.select(*text, F.col("ingested_at").cast("timestamp").alias("ingested_at"))
     assert bag(got.collect()) == bag(want.collect())
+
+
+def test_several_tasks_share_one_large_file(spark):
+    df = spark.range(20_000).selectExpr("id", "concat('a, \"b\" ', id) AS s", "if(id % 7 = 0, null, ' x ') AS t")
+    path = f"{output_dir(spark, 'test_csv_split')}/file"
+    write_csv(df.coalesce(1), path, line_sep="\r\n")
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100000")
+    try:
+        back = read_text_csv(spark, path)
+        assert back.rdd.getNumPartitions() > 3
+        assert {tuple(r) for r in back.collect()} == {tuple(r) for r in as_text(df).collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)

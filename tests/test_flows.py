@@ -556,9 +556,10 @@ def test_every_run_has_a_count_of_missing_ids(spark):
     assert {r.run_id for r in counts.collect()} == {r.run_id for r in spark.read.parquet(f"{d}/forecast_runs.parquet").select("run_id").distinct().collect()}
 
 
-def test_a_number_too_large_for_an_age_is_set_aside(spark, tmp_path):
+@pytest.mark.parametrize("age", ["99999999999", "25.0"])
+def test_an_age_that_is_no_int_is_set_aside(spark, age):
     rows = spark.read.parquet(data_dir("sf0.001") + "/hoop_totals.parquet")
-    rows.withColumn("age", F.when(F.col("season") == 2015, "99999999999").otherwise(F.col("age"))).write.parquet(str(tmp_path / "hoop_totals.parquet"))
-    panel, rejects = basketball.panel_with_rejects(spark, str(tmp_path))
+    rows = rows.withColumn("age", F.when(F.col("season") == 2015, age).otherwise(F.col("age")))
+    panel, rejects = basketball.panel_with_rejects(rows)
     assert panel.count() > 0 and panel.where("season = 2015").count() == 0
     assert rejects.where("season = 2015").count() == rows.where("season = 2015").count()
