@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import duckdb
 import numpy as np
@@ -30,8 +30,8 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 
 RANKS = "byte_bpe_multi_50k.tiktoken"
 
-#: Pieces remembered by a Python worker; beyond this it starts afresh.
-REMEMBERED = 800_000
+#: Pieces of a generation: a Python worker remembers the present generation and the one before.
+REMEMBERED = 350_000
 
 #: Characters of text encoded at once; a longer text is taken by itself.
 ENCODED_AT_ONCE = 2_000_000
@@ -94,7 +94,8 @@ class Coder:
         self.bytes = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
         self.split = regex.compile(SPLIT)
         self.spaced_out = regex.compile(r" \s|\s ")
-        self.known: dict[str, bytes] = {"": b""}
+        self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def _load(self, name: str, rows: pa.Table) -> None:
         self.db.register("loaded", rows)
@@ -121,11 +122,11 @@ class Coder:
 
     def _encode(self, texts: list[str | None]) -> pa.Array:
         if len(self.known) > REMEMBERED:
-            self.known = {"": b""}
-        parts = [self._parts(t or "") for t in texts]
+            self.known, self.older = {}, self.known
         known = self.known
-        pieces = {x: self.split.findall(x) for x in {x for own in parts for x in own if x not in known}}
-        self._learn(list({p for own in pieces.values() for p in own if p not in known}))
+        parts = [self._parts(t or "") for t in texts]
+        pieces = {x: self.split.findall(x) for x in self._unknown(parts)}
+        self._learn(list(self._unknown(pieces.values())))
         for part, own in pieces.items():
             if part not in known:
                 known[part] = b"".join([known[p] for p in own])
@@ -134,6 +135,14 @@ class Coder:
         values = pa.Array.from_buffers(pa.int32(), int(ends[-1]), [None, pa.py_buffer(b"".join(ids))])
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values)
 
+    def _unknown(self, rows: Iterable[list[str]]) -> set[str]:
+        """The strings in ``rows`` that neither generation knows; those of the older one move to the present one."""
+        known, older = self.known, self.older
+        new = {x for own in rows for x in own if x not in known}
+        recalled = {x: older[x] for x in new if x in older}
+        known.update(recalled)
+        return new.difference(recalled)
+
     def _learn(self, pieces: list[str]) -> None:
         """Remember the tokens of pieces not met before."""
         raw = [p.encode("utf-8") for p in pieces]
