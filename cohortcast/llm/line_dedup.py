@@ -6,6 +6,10 @@ short line and among the leading words.  A longer line is cut into four runs of
 them may hold the variable fields: its templates are the leaf and the three other runs.  A line goes if
 an earlier document has a line of the same template, so each template stays in the document with the
 smallest id.
+
+Where a leaf holds several different lines, fields may also be anywhere in them.  Each line is compared
+word by word with the first line of its leaf, and with the first one that shares a run of words with it;
+it goes if nine tenths of its words are the same.
 """
 
 from __future__ import annotations
@@ -25,6 +29,15 @@ LEAST_WORDS = 4
 #: Words from which a line may have variable fields without digits, a quarter of its words at most.
 LONG = 16
 
+#: Share of its words that a line has in common with an earlier one, in the same places, to be a copy of it.
+SAME = 0.9
+
+#: Runs of words by which a line finds earlier ones to be compared with.
+RUNS = 6
+
+#: Leaves with several lines are marked in so many cells, which every task gets; other lines are not compared.
+CELLS = 1 << 20
+
 
 def _document() -> Column:
     """Number that tells documents apart: doc_id, or without one a negative hash of the text."""
@@ -36,13 +49,18 @@ def _without_fields(words: Column) -> Column:
     return F.regexp_replace(words, r"[^\s\d]*+\d\S*+", "\u0000")
 
 
-def line_templates(documents: DataFrame) -> DataFrame:
-    """(document, line, template): the hashed templates of every line that is long enough to have any."""
+def _parsed(documents: DataFrame) -> DataFrame:
+    """(document, line, raw, n, leaf): every line that is long enough, its number of words and its leaf."""
     lines = documents.select(_document().alias("document"), F.posexplode(F.split("text", "\n")).alias("line", "raw"))
     lines = lines.select("document", "line", F.trim("raw").alias("raw"))
     lines = lines.withColumn("n", F.octet_length("raw") - F.octet_length(F.replace("raw", F.lit(" "), F.lit(""))) + 1)
     leaf = F.xxhash64("n", _without_fields(F.substring_index("raw", " ", DEPTH)))
-    lines = lines.where(F.col("n") >= LEAST_WORDS).withColumn("leaf", leaf)
+    return lines.where(F.col("n") >= LEAST_WORDS).withColumn("leaf", leaf)
+
+
+def line_templates(documents: DataFrame) -> DataFrame:
+    """(document, line, template): the hashed templates of every line that is long enough to have any."""
+    lines = _parsed(documents)
     short = _without_fields(F.col("raw"))
     constant = F.col("n") - F.octet_length(short) + F.octet_length(F.replace(short, F.lit("\u0000"), F.lit("")))
     # The four runs of a long line end at these bytes; the last one takes the words that are left over.
@@ -60,12 +78,41 @@ def line_templates(documents: DataFrame) -> DataFrame:
     return lines.select("document", "line", F.explode(templates).alias("template")).where("template is not null")
 
 
+def similar_lines(documents: DataFrame) -> DataFrame:
+    """(document, line): lines that have nine tenths of their words in common with a line of an earlier document.
+
+    Different lines are compared once, however many documents have them, and each with a few others only.
+    """
+    lines = _parsed(documents).where(F.col("n") * (1 - SAME) >= 0.999).withColumn("cell", F.pmod("leaf", F.lit(CELLS)))
+    several = lines.groupBy("leaf", "cell").agg(F.min(F.xxhash64("raw")).alias("a"), F.max(F.xxhash64("raw")).alias("b")).where("a != b")
+    lines = lines.join(F.broadcast(several.select("cell").distinct()), "cell", "left_semi")
+    lines = lines.select("document", "line", "leaf", _without_fields(F.col("raw")).alias("words"))
+    lines = lines.withColumn("written", F.xxhash64("words")).checkpoint()
+    different = lines.groupBy("leaf", "written").agg(F.min("document").alias("first"), F.first("words").alias("words"))
+    different = different.withColumn("words", F.split("words", " ")).checkpoint()
+
+    cut = lambda i: F.floor(F.size("words") * i / RUNS).cast("int")
+    runs = [F.xxhash64("leaf", F.lit(i), F.slice("words", cut(i) + 1, cut(i + 1) - cut(i))) for i in range(RUNS)]
+    members = different.select("leaf", "written", "first", F.explode(F.array("leaf", *runs)).alias("group"))
+    leaders = members.groupBy("group").agg(F.min(F.struct("first", "written")).alias("leader"), F.max("written").alias("a"), F.min("written").alias("b"))
+    leaders = leaders.where("a != b").select("group", F.col("leader.first").alias("origin"), F.col("leader.written").alias("other"))
+    pairs = members.join(leaders, "group").where("written != other").select("leaf", "written", "other", "origin").distinct()
+
+    pairs = pairs.join(different.select("leaf", "written", "words"), ["leaf", "written"])
+    pairs = pairs.join(different.select("leaf", F.col("written").alias("other"), F.col("words").alias("others")), ["leaf", "other"])
+    same = F.filter(F.zip_with("words", "others", lambda a, b: F.when(a == b, a)), lambda x: x.isNotNull())
+    pairs = pairs.withColumn("same", same).where(F.size("same") >= SAME * F.size("words"))
+    copies = pairs.where(F.size(F.filter("same", lambda x: x != "\u0000")) >= LEAST_WORDS).groupBy("leaf", "written").agg(F.min("origin").alias("origin"))
+    return lines.select("document", "line", "leaf", "written").join(copies, ["leaf", "written"]).where("document > origin").select("document", "line")
+
+
 def recurring_lines(documents: DataFrame) -> DataFrame:
-    """(document, lines): positions of the lines whose template an earlier document has."""
+    """(document, lines): positions of the lines that an earlier document has, by template or nearly word by word."""
     ensure_checkpoint_dir(documents.sparkSession)
     lines = line_templates(documents).checkpoint()
     found = lines.groupBy("template").agg(F.min("document").alias("origin"), F.max("document").alias("last"))
     repeated = lines.join(found.where("origin != last").select("template", "origin"), "template").where("document != origin")
+    repeated = repeated.select("document", "line").union(similar_lines(documents))
     return repeated.groupBy("document").agg(F.collect_set("line").alias("lines"))
 
 

@@ -68,6 +68,14 @@ def test_lines_stay_in_their_first_document(spark):
     assert texts[8] == rows[6][1] and texts[9] is None and texts[10] == ""
 
 
+def test_lines_with_scattered_fields_are_copies(spark):
+    long, short = prose(20, 40).split(), prose(21, 12).split()
+    change = lambda words, *places: " ".join(f"other{'abcdefgh'[p % 8]}" if p in places else w for p, w in enumerate(words))
+    lines = [[change(long), change(short)], [change(long, 5, 22, 37), change(short, 6)], [change(long, 8, 17, 26, 34), change(short, 11)], [change(long, 4, 8, 17, 26, 34), change(short, 6, 11)]]
+    got = line_dedup.drop_recurring_lines(spark.createDataFrame([(i, "\n".join(x)) for i, x in enumerate(lines)], "doc_id long, text string"))
+    assert {r.doc_id: r.text for r in got.collect()} == {0: "\n".join(lines[0]), 1: "", 2: "", 3: ""}
+
+
 def test_embeddings_link_as_all_pairs_do(spark):
     rng = np.random.default_rng(0)
     centres = rng.normal(size=(12, 16))
