@@ -1,9 +1,9 @@
 """Drop lines that recur across documents, found with a tree of log templates.
 
 A line is parsed down a tree of fixed depth: first by its number of words, then by its leading words.
-In a leaf, lines of one template differ in variable fields only.  Words with digits are variable in a
-short line and among the leading words.  A longer line is cut into four runs of words, and any one of
-them may hold the variable fields: its templates are the leaf and the three other runs.  A line goes if
+In a leaf, lines of one template differ in variable fields only.  Words with digits are variable.  A
+longer line is cut into four runs of words, and any one of them may hold other variable fields: its
+templates are the leaf and the three other runs.  A line goes if
 an earlier document has a line of the same template, so each template stays in the document with the
 smallest id.
 
@@ -61,19 +61,24 @@ def _parsed(documents: DataFrame) -> DataFrame:
 def line_templates(documents: DataFrame) -> DataFrame:
     """(document, line, template): the hashed templates of every line that is long enough to have any."""
     lines = _parsed(documents)
-    short = _without_fields(F.col("raw"))
-    constant = F.col("n") - F.octet_length(short) + F.octet_length(F.replace(short, F.lit("\u0000"), F.lit("")))
+    lines = lines.withColumn("masked", _without_fields(F.col("raw")))
+    constant = F.col("n") - F.octet_length("masked") + F.octet_length(F.replace("masked", F.lit("\u0000"), F.lit("")))
+    lines = lines.withColumn("constant", constant)
+    # The runs keep enough constant words whichever is left out; else numbers are all that tells such lines apart.
+    enough = (F.col("n") >= LONG) & (F.col("constant") >= LEAST_WORDS + F.ceil(F.col("n") / 4))
+    lines = lines.withColumns({"enough": enough, "cut": F.when(enough, F.col("masked")).otherwise(F.col("raw"))})
     # The four runs of a long line end at these bytes; the last one takes the words that are left over.
-    end = lambda i: F.when(F.col("n") >= LONG, F.octet_length(F.expr(f"substring_index(raw, ' ', cast(n * {i} / 4 as int))")))
-    lines = lines.withColumns({"a": end(1), "b": end(2), "c": end(3), "end": F.octet_length("raw"), "bytes": F.col("raw").cast("binary")})
+    end = lambda i: F.when(F.col("n") >= LONG, F.octet_length(F.expr(f"substring_index(cut, ' ', cast(n * {i} / 4 as int))")))
+    lines = lines.withColumns({"a": end(1), "b": end(2), "c": end(3), "end": F.octet_length("cut"), "bytes": F.col("cut").cast("binary")})
     run = lambda start, stop: F.substring("bytes", start + 1, stop - start)
     a, b, c, last, zero = F.col("a"), F.col("b"), F.col("c"), F.col("end"), F.lit(0)
     # Null where a line has no such template.  A plain array is not computed twice when it is exploded.
     templates = F.array(
-        F.when(a.isNotNull(), F.xxhash64("leaf", F.lit(1), run(a, last))).when(constant >= LEAST_WORDS, F.xxhash64("leaf", short)),
+        F.when(a.isNotNull(), F.xxhash64("leaf", F.lit(1), run(a, last))),
         F.when(a.isNotNull(), F.xxhash64("leaf", F.lit(2), run(zero, a), run(b, last))),
         F.when(a.isNotNull(), F.xxhash64("leaf", F.lit(3), run(zero, b), run(c, last))),
         F.when(a.isNotNull(), F.xxhash64("leaf", F.lit(4), run(zero, c))),
+        F.when(~F.col("enough") & (F.col("constant") >= LEAST_WORDS), F.xxhash64("leaf", "masked")),
     )
     return lines.select("document", "line", F.explode(templates).alias("template")).where("template is not null")
 

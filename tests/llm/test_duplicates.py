@@ -76,6 +76,15 @@ def test_lines_with_scattered_fields_are_copies(spark):
     assert {r.doc_id: r.text for r in got.collect()} == {0: "\n".join(lines[0]), 1: "", 2: "", 3: ""}
 
 
+def test_numbers_are_fields_in_long_lines_too(spark):
+    words = prose(22, 20).split()
+    notice = lambda *numbers: " ".join([*words[:4], *numbers[:2], *words[6:17], *numbers[2:], words[19]])
+    row = "sales by month and region " + " ".join(["{}"] * 15)
+    texts = [notice("3", "May7", "81", "x5"), notice("12", "June9", "4", "y66"), row.format(*range(15)), row.format(*range(20, 35)), " ".join(map(str, range(20))), " ".join(map(str, range(30, 50)))]
+    got = line_dedup.drop_recurring_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {r.doc_id: r.text for r in got.collect()} == dict(enumerate(texts)) | {1: "", 3: ""}
+
+
 def test_embeddings_link_as_all_pairs_do(spark):
     rng = np.random.default_rng(0)
     centres = rng.normal(size=(12, 16))
