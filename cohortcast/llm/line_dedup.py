@@ -10,6 +10,9 @@ smallest id.
 Where a leaf holds several different lines, fields may also be anywhere in them.  Each line is compared
 word by word with the first line of its leaf, and with the first one that shares a run of words with it;
 it goes if nine tenths of its words are the same.
+
+A line with too few constant words for a template is compared as it is written.  If it is long, as a
+passage without spaces is, two documents are enough; a short one recurs by chance and has to be in many.
 """
 
 from __future__ import annotations
@@ -23,9 +26,15 @@ from cohortcast.sources.tables import read_table
 #: Leading words that lead to a leaf.
 DEPTH = 3
 
-#: Constant words a template needs; shorter lines recur by chance and are left alone.
+#: Constant words a template needs; lines with fewer are compared as they are written.
 LEAST_WORDS = 4
 
+#: Bytes from which such a line is long enough not to recur by chance.
+LONG_BYTES = 48
+
+#: Shorter ones go if at least this share of the documents has them, and so many documents.
+COMMON, LEAST_DOCUMENTS = 0.001, 10
+
 #: Words from which a line may have variable fields without digits, a quarter of its words at most.
 LONG = 16
 
@@ -50,17 +59,21 @@ def _without_fields(words: Column) -> Column:
 
 
 def _parsed(documents: DataFrame) -> DataFrame:
-    """(document, line, raw, n, leaf): every line that is long enough, its number of words and its leaf."""
-    lines = documents.select(_document().alias("document"), F.posexplode(F.split("text", "\n")).alias("line", "raw"))
+    """(document, line, raw, n, leaf): every line, its number of words and its leaf."""
+    spaced = F.replace(F.replace("text", F.lit("\t"), F.lit(" ")), F.lit("\r"), F.lit(" "))
+    lines = documents.select(_document().alias("document"), F.posexplode(F.split(spaced, "\n")).alias("line", "raw"))
     lines = lines.select("document", "line", F.trim("raw").alias("raw"))
     lines = lines.withColumn("n", F.octet_length("raw") - F.octet_length(F.replace("raw", F.lit(" "), F.lit(""))) + 1)
     leaf = F.xxhash64("n", _without_fields(F.substring_index("raw", " ", DEPTH)))
-    return lines.where(F.col("n") >= LEAST_WORDS).withColumn("leaf", leaf)
+    return lines.withColumn("leaf", leaf)
 
 
 def line_templates(documents: DataFrame) -> DataFrame:
-    """(document, line, template): the hashed templates of every line that is long enough to have any."""
-    lines = _parsed(documents)
+    """(document, line, template, short): the hashed templates of every line, and whether it may recur by chance.
+
+    Short lines without letters, such as blank ones, brackets and numbers, have none.
+    """
+    lines = _parsed(documents).where("raw <> ''")
     lines = lines.withColumn("masked", _without_fields(F.col("raw")))
     constant = F.col("n") - F.octet_length("masked") + F.octet_length(F.replace("masked", F.lit("\u0000"), F.lit("")))
     lines = lines.withColumn("constant", constant)
@@ -72,15 +85,18 @@ def line_templates(documents: DataFrame) -> DataFrame:
     lines = lines.withColumns({"a": end(1), "b": end(2), "c": end(3), "end": F.octet_length("cut"), "bytes": F.col("cut").cast("binary")})
     run = lambda start, stop: F.substring("bytes", start + 1, stop - start)
     a, b, c, last, zero = F.col("a"), F.col("b"), F.col("c"), F.col("end"), F.lit(0)
+    written = (F.col("n") < LONG) & (F.col("constant") < LEAST_WORDS)
+    short = written & (F.octet_length("raw") < LONG_BYTES)
+    lines = lines.withColumn("short", short).where(~F.col("short") | F.col("raw").rlike(r"\p{L}"))
     # Null where a line has no such template.  A plain array is not computed twice when it is exploded.
     templates = F.array(
         F.when(a.isNotNull(), F.xxhash64("leaf", F.lit(1), run(a, last))),
         F.when(a.isNotNull(), F.xxhash64("leaf", F.lit(2), run(zero, a), run(b, last))),
         F.when(a.isNotNull(), F.xxhash64("leaf", F.lit(3), run(zero, b), run(c, last))),
         F.when(a.isNotNull(), F.xxhash64("leaf", F.lit(4), run(zero, c))),
-        F.when(~F.col("enough") & (F.col("constant") >= LEAST_WORDS), F.xxhash64("leaf", "masked")),
+        F.when(written, F.xxhash64(F.lit(5), "raw")).when(~F.col("enough") & (F.col("constant") >= LEAST_WORDS), F.xxhash64("leaf", "masked")),
     )
-    return lines.select("document", "line", F.explode(templates).alias("template")).where("template is not null")
+    return lines.select("document", "line", F.explode(templates).alias("template"), "short").where("template is not null")
 
 
 def similar_lines(documents: DataFrame) -> DataFrame:
@@ -115,8 +131,11 @@ def recurring_lines(documents: DataFrame) -> DataFrame:
     """(document, lines): positions of the lines that an earlier document has, by template or nearly word by word."""
     ensure_checkpoint_dir(documents.sparkSession)
     lines = line_templates(documents).checkpoint()
-    found = lines.groupBy("template").agg(F.min("document").alias("origin"), F.max("document").alias("last"))
-    repeated = lines.join(found.where("origin != last").select("template", "origin"), "template").where("document != origin")
+    found = lines.where("not short").groupBy("template").agg(F.min("document").alias("origin"), F.max("document").alias("last"))
+    least = max(LEAST_DOCUMENTS, COMMON * documents.count())
+    common = lines.where("short").select("template", "document").distinct().groupBy("template").agg(F.min("document").alias("origin"), F.count("*").alias("n"))
+    found = found.where("origin != last").select("template", "origin").union(common.where(F.col("n") >= least).select("template", "origin"))
+    repeated = lines.join(found, "template").where("document != origin")
     repeated = repeated.select("document", "line").union(similar_lines(documents))
     return repeated.groupBy("document").agg(F.collect_set("line").alias("lines"))
 
@@ -124,7 +143,8 @@ def recurring_lines(documents: DataFrame) -> DataFrame:
 def drop_recurring_lines(documents: DataFrame) -> DataFrame:
     """``documents`` without the lines that an earlier document already has.
 
-    Lines of fewer than four constant words are never dropped, nor are lines repeated within one document only.
+    Short lines of fewer than four constant words go only if many documents have them.  Lines repeated within
+    one document only are never dropped.
     Rows with the same doc_id count as one document.  A document that loses all its lines has an empty
     text; null texts stay null.  Other columns, and n_chars with them, stay as they are, except that
     n_chars follows the text where the table has it.

@@ -85,6 +85,13 @@ def test_numbers_are_fields_in_long_lines_too(spark):
     assert {r.doc_id: r.text for r in got.collect()} == dict(enumerate(texts)) | {1: "", 3: ""}
 
 
+def test_lines_of_few_words_are_compared_as_written(spark):
+    passage, tabbed = "春眠不覚暁処処聞啼鳥夜来風雨声花落知多少", "\t".join(prose(23, 9).split())
+    texts = [f"{passage}\n{tabbed}\nAll rights reserved.\n\n}}\nonly here {'abcdefghijkl'[i // 2]}" for i in range(12)]
+    got = line_dedup.drop_recurring_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {r.doc_id: r.text for r in got.collect()} == {i: t if i == 0 else t.split("reserved.\n")[1] for i, t in enumerate(texts)}
+
+
 def test_embeddings_link_as_all_pairs_do(spark):
     rng = np.random.default_rng(0)
     centres = rng.normal(size=(12, 16))
