@@ -29,8 +29,13 @@ MOST_LABELLED, MOST_DICTIONARY = 50_000, 2_000
 
 TREES, DEPTH = 40, 10
 
-#: Signs a candidate may hold beside letters and digits, and the two forms a candidate takes.
-CANDIDATE = re.compile(r"""(?<![A-Za-z0-9+/_=.-])[A-Za-z0-9+/_.-]{20,}={0,2}|(?<=[=:]\s["'])[^\s"']{8,}|(?<=[=:]["'])[^\s"']{8,}""")
+#: The forms a candidate takes: a value assigned without quotes, which ends where the next parameter begins; a long
+#: run of letters, digits and a few signs that is not itself a name with a value; and a quoted value.
+CANDIDATE = re.compile(r"""
+    (?:(?<==)|(?<=[=:]\s))(?![=/]|\w+://)(?:[^\s"'<>&?;,]|[&?;,](?![\w.%-]+=)){7,}[^\s"'<>&?;,.)\]}]
+    |(?<![A-Za-z0-9+/_=.-])[A-Za-z0-9+/_.-]{20,}+(?!=+[^\s"'=])={0,2}
+    |(?<=[=:]\s["'])[^\s"']{8,}|(?<=[=:]["'])[^\s"']{8,}
+""", re.VERBOSE)
 
 #: Words that tell what the text beside a candidate or its path is about, by kind.
 HINTS = {

@@ -98,6 +98,20 @@ def test_secrets_are_told_from_digests(spark):
     assert found[0].secret_sha256 == hashlib.sha256(texts[0][11:51].encode()).hexdigest()
 
 
+def test_unquoted_assigned_values_are_judged(spark):
+    r = random.Random(3)  # all secrets are made up for the test
+    value = lambda n: "".join(r.choices("ABCDEFGHabcdefgh0123456789", k=n))
+    lead = lambda secret: "export API_TOKEN=" if secret else "BUILD_COMMIT="
+    labelled = [(lead(s) + value(n), None, len(lead(s)), len(lead(s)) + n, s) for s in (True, False) * 60 for n in (12, 40)]
+    secrets = [value(40), value(12), value(24), value(14)]
+    texts = [f"AWS_SECRET_ACCESS_TOKEN={secrets[0]}\nA=1", f"API_TOKEN={secrets[1]}", f"https://a.example.com/?page=2&token={secrets[2]}&x=1", f"token: {secrets[3]}", f"BUILD_COMMIT={value(40)}"]
+    found = secret_scan.find_secrets(
+        spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], "doc_id long, text string, source string"),
+        spark.createDataFrame(labelled, "text string, path string, start int, end int, is_secret boolean"),
+    ).collect()
+    assert sorted((x.doc_id, texts[x.doc_id][x.start:x.end]) for x in found) == list(enumerate(secrets))
+
+
 def test_shards_have_no_gaps_and_only_the_new_one_gains(spark):
     rows = [(i, "é" * (i % 5)) for i in range(3000)] + [(5, "again"), (None, None), (None, None)]
     tree = sharding.even_tree(2, 2, 4)
