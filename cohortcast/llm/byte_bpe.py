@@ -16,6 +16,7 @@ from collections.abc import Iterable, Iterator
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,7 +34,7 @@ RANKS = "byte_bpe_multi_50k.tiktoken"
 #: Pieces of a generation: a Python worker remembers the present generation and the one before.
 REMEMBERED = 350_000
 
-#: Characters of text encoded at once; a longer text is taken by itself.
+#: Bytes of text encoded at once; a longer text is taken by itself.
 ENCODED_AT_ONCE = 2_000_000
 
 #: Tokens decoded by one query.
@@ -115,12 +116,6 @@ class Coder:
 
     def encode(self, texts: list[str | None]) -> pa.Array:
         """The ids of each text, a null text being empty."""
-        ends = np.cumsum([len(t or "") for t in texts])
-        blocks = np.searchsorted(ends, np.arange(ENCODED_AT_ONCE, ends[-1] if len(ends) else 0, ENCODED_AT_ONCE))
-        cuts = [0, *np.unique(blocks[blocks > 0]).tolist(), len(texts)]
-        return pa.concat_arrays([self._encode(texts[a:b]) for a, b in zip(cuts, cuts[1:], strict=False)])
-
-    def _encode(self, texts: list[str | None]) -> pa.Array:
         if len(self.known) > REMEMBERED:
             self.known, self.older = {}, self.known
         known = self.known
@@ -180,6 +175,15 @@ class Coder:
         return pa.array(out, pa.binary())
 
 
+def in_blocks(batches: Iterable[pa.Array]) -> Iterator[pa.Array]:
+    """The texts of all batches in blocks of bounded size, so that only one block's ids and bytes are held at a time."""
+    for batch in batches:
+        ends = np.cumsum(pc.binary_length(batch).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)
+        cuts = np.flatnonzero(np.diff(ends // ENCODED_AT_ONCE)) + 1
+        for start, stop in zip([0, *cuts.tolist()], [*cuts.tolist(), len(batch)], strict=True):
+            yield batch.slice(start, stop - start)
+
+
 class ByteBpe:
     """Column functions for one vocabulary: ``encode`` (text to ids), ``decode`` (ids to UTF-8 bytes) and ``recode`` (both)."""
 
@@ -193,8 +197,8 @@ class ByteBpe:
 
         @F.arrow_udf("array<int>")
         def encode(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            for batch in texts:
-                yield coder().encode(batch.to_pylist())
+            for block in in_blocks(texts):
+                yield coder().encode(block.to_pylist())
 
         @F.arrow_udf("binary")
         def decode(ids: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -203,8 +207,8 @@ class ByteBpe:
 
         @F.arrow_udf("ids array<int>, decoded binary")
         def recode(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            for batch in texts:
-                ids = coder().encode(batch.to_pylist())
+            for block in in_blocks(texts):
+                ids = coder().encode(block.to_pylist())
                 yield pa.StructArray.from_arrays([ids, coder().decode(ids)], ["ids", "decoded"])
 
         self._encode, self._decode, self._recode = encode, decode, recode
