@@ -110,17 +110,20 @@ def similar_lines(documents: DataFrame) -> DataFrame:
     lines = lines.select("document", "line", "leaf", _without_fields(F.col("raw")).alias("words"))
     lines = lines.withColumn("written", F.xxhash64("words")).checkpoint()
     different = lines.groupBy("leaf", "written").agg(F.min("document").alias("first"), F.first("words").alias("words"))
-    different = different.withColumn("words", F.split("words", " ")).checkpoint()
+    # The words stay one string until two lines are compared: a list of them takes twice the space.
+    different = different.checkpoint()
 
     cut = lambda i: F.floor(F.size("words") * i / RUNS).cast("int")
     runs = [F.xxhash64("leaf", F.lit(i), F.slice("words", cut(i) + 1, cut(i + 1) - cut(i))) for i in range(RUNS)]
-    members = different.select("leaf", "written", "first", F.explode(F.array("leaf", *runs)).alias("group"))
+    members = different.select("leaf", "written", "first", F.split("words", " ").alias("words"))
+    members = members.select("leaf", "written", "first", F.explode(F.array("leaf", *runs)).alias("group"))
     leaders = members.groupBy("group").agg(F.min(F.struct("first", "written")).alias("leader"), F.max("written").alias("a"), F.min("written").alias("b"))
     leaders = leaders.where("a != b").select("group", F.col("leader.first").alias("origin"), F.col("leader.written").alias("other"))
     pairs = members.join(leaders, "group").where("written != other").select("leaf", "written", "other", "origin").distinct()
 
     pairs = pairs.join(different.select("leaf", "written", "words"), ["leaf", "written"])
     pairs = pairs.join(different.select("leaf", F.col("written").alias("other"), F.col("words").alias("others")), ["leaf", "other"])
+    pairs = pairs.withColumns({"words": F.split("words", " "), "others": F.split("others", " ")})
     same = F.filter(F.zip_with("words", "others", lambda a, b: F.when(a == b, a)), lambda x: x.isNotNull())
     pairs = pairs.withColumn("same", same).where(F.size("same") >= SAME * F.size("words"))
     copies = pairs.where(F.size(F.filter("same", lambda x: x != "\u0000")) >= LEAST_WORDS).groupBy("leaf", "written").agg(F.min("origin").alias("origin"))
