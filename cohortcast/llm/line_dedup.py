@@ -55,7 +55,8 @@ def _document() -> Column:
 
 def _without_fields(words: Column) -> Column:
     """Words with each one that holds a digit replaced by a mark."""
-    return F.regexp_replace(words, r"[^\s\d]*+\d\S*+", "\u0000")
+    # Matches begin at the start of a word only, so no word is searched once for each of its letters.
+    return F.regexp_replace(words, r"(?<!\S)[^\s\d]*+\d\S*+", "\u0000")
 
 
 def _parsed(documents: DataFrame) -> DataFrame:
