@@ -11,9 +11,10 @@ collects at most k summary rows on the driver.
 
 from __future__ import annotations
 
-import uuid
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from decimal import localcontext
 
 import pyarrow as pa
 from pyspark import StorageLevel
@@ -23,12 +24,14 @@ from pyspark.sql import functions as F
 from cohortcast.functions.columns import (
     centre_distances_sql,
     nearest_centre,
-    nearest_from_distances_sql,
     quote_name,
 )
 
-# Point-to-centre distances evaluated by one task in a refinement round.
-DISTANCES_PER_TASK = 80_000
+# Point-to-centre distances that make a task of a refinement round worthwhile, and those that make it long.
+LEAST_DISTANCES, MOST_DISTANCES = 100_000, 50_000_000
+
+# Rounding errors of distances stay below this share of them.
+SLACK = 1e-9
 
 Centres = list[tuple[int, tuple[float, ...]]]
 
@@ -78,11 +81,12 @@ def weighted_points(df: DataFrame, features: Sequence[str], weight: str = "_w",
 def _spread(pts: DataFrame, n_centres: int) -> DataFrame:
     """Persist the points in partitions sized by a round's work, distinct points times centres.
 
-    Each task evaluates about DISTANCES_PER_TASK distances, so a small problem runs in one task per
-    round and a large one spreads over as many tasks as it needs.
+    A small problem runs in one task per round, a larger one in one wave of tasks, and only once each of
+    these has a second or more to do are there more of them.
     """
     pts = pts.persist(StorageLevel.MEMORY_AND_DISK)
-    parts = max(1, -(-(pts.count() * max(1, n_centres)) // DISTANCES_PER_TASK))
+    work = pts.count() * max(1, n_centres)
+    parts = max(1, min(work // LEAST_DISTANCES, pts.sparkSession.sparkContext.defaultParallelism), work // MOST_DISTANCES)
     if parts == pts.rdd.getNumPartitions():
         return pts
     sized = pts.repartition(parts).persist(StorageLevel.MEMORY_AND_DISK)
@@ -109,27 +113,115 @@ def cluster_means(df: DataFrame, features: Sequence[str], cluster: str = "cluste
     return sorted((int(r[cluster]), _mean(r, features)) for r in rows)
 
 
+def _centre_lists(spark: SparkSession, features: Sequence[str], centres: Mapping[int, Centres], run: str) -> DataFrame:
+    """One row per run with its centres as a list; bounded by runs times centres and not by the data."""
+    names = [f"x{i}" for i in range(len(features))]
+    point = pa.struct([("id", pa.int32()), *[(n, pa.float64()) for n in names]])
+    return spark.createDataFrame(pa.table({
+        run: pa.array([r for r, cs in centres.items() if cs], pa.int32()),
+        "_centres": pa.array([[{"id": c, **dict(zip(names, xs))} for c, xs in cs] for cs in centres.values() if cs], pa.list_(point)),
+    }))
+
+
+def _list_distances_sql(features: Sequence[str]) -> str:
+    """SQL for the squared distances to each of ``_centres``."""
+    gaps = [f"({quote_name(f)} - c.x{i})" for i, f in enumerate(features)]
+    return f"transform(_centres, c -> {' + '.join(f'{g} * {g}' for g in gaps)})"
+
+
 def assign_in_runs(df: DataFrame, features: Sequence[str], centres: Mapping[int, Centres], run: str = "run") -> DataFrame:
     """Label each row with the nearest centre of its run, and the squared distance to it.
 
-    Adds ``cluster`` (ties go to the lower id) and ``distance2``.  The centres of all runs are a small
-    table with one row per run, bounded by runs times centres and not by the data.  Centres need
-    every coordinate; rows of a run without centres drop.
+    Adds ``cluster`` (ties go to the lower id) and ``distance2``.  Centres need every coordinate; rows of a
+    run without centres drop.
     """
-    names = [f"x{i}" for i in range(len(features))]
-    point = pa.struct([("id", pa.int32()), *[(n, pa.float64()) for n in names]])
-    table = pa.table({
-        run: pa.array([r for r, cs in centres.items() if cs], pa.int32()),
-        "_centres": pa.array([[{"id": c, **dict(zip(names, xs))} for c, xs in cs] for cs in centres.values() if cs],
-                             pa.list_(point)),
-    })
-    gaps = [f"({quote_name(f)} - c.{n})" for f, n in zip(features, names)]
-    distance = " + ".join(f"{g} * {g}" for g in gaps)
-    nearest = F.expr(f"array_min(transform(_centres, c -> named_struct('d', {distance}, 'id', c.id)))")
-    labelled = df.join(F.broadcast(df.sparkSession.createDataFrame(table)), run).withColumn("_nearest", nearest)
+    lists = _centre_lists(df.sparkSession, features, centres, run)
+    nearest = F.array_min(F.arrays_zip(F.expr(_list_distances_sql(features)).alias("d"), F.col("_centres.id").alias("id")))
+    labelled = df.join(F.broadcast(lists), run).withColumn("_nearest", nearest)
     return labelled.select(*df.columns, F.col("_nearest.id").alias("cluster"), F.col("_nearest.d").alias("distance2"))
 
 
+def _drift(now: Centres, then: Centres) -> float:
+    """How far the farthest centre has moved."""
+    return max((math.dist(a, b) for (_, a), (_, b) in zip(now, then, strict=True) if None not in a), default=0.0)
+
+
+def _reach(drift: float) -> float:
+    """The gaps that a drift of the centres may close, up to the next power of two.
+
+    Being few, the powers let rounds share their generated code.
+    """
+    return 2.0 ** math.ceil(math.log2(2 * drift)) if drift else 0.0
+
+
+class _BoundedRounds:
+    """Cluster sums of Lloyd's rounds, from the points that may have changed cluster only.
+
+    A full round keeps with each point its nearest centre and the gap to the second nearest.  While no centre
+    has moved by more than half that gap, the point stays where it is.  So later rounds measure only points
+    with smaller gaps, and correct the full round's sums by those that changed.  Full rounds are the
+    first, second, fourth, eighth and so on: centres move less and less, so ever fewer points are measured.
+    The points lie in order of their gaps, and whole blocks of them are skipped unread.
+    """
+
+    def __init__(self, pts: DataFrame, features: Sequence[str], run: str | None):
+        self.pts, self.features, self.run = pts, list(features), run
+        self.keys = [run] if run else []
+        self.kept: DataFrame | None = None
+        self.round = 0
+
+    def _near(self, pts: DataFrame, centres: Mapping[int, Centres]) -> DataFrame:
+        """Points with the ids of the centres and the squared distance to each."""
+        if self.run:
+            lists = _centre_lists(pts.sparkSession, self.features, centres, self.run)
+            return pts.join(F.broadcast(lists), self.run).selectExpr("*", "_centres.id AS _ids", f"{_list_distances_sql(self.features)} AS _d")
+        (own,) = centres.values()
+        ids = ", ".join(str(c) for c, _ in own)
+        return pts.selectExpr("*", f"array({ids}) AS _ids", f"{centre_distances_sql(self.features, own, doubles=True)} AS _d")
+
+    def _sums(self, rows: DataFrame, *by: str) -> list:
+        return rows.groupBy(*self.keys, *by).agg(*_exact_sums(self.features, "_w")).collect()
+
+    def _full(self, centres: Mapping[int, Centres]) -> dict:
+        near = self._near(self.pts, centres).selectExpr("*", "array_position(_d, array_min(_d)) AS _at")
+        second = "sqrt(array_min(transform(_d, (d, i) -> IF(i + 1 = _at, NULL, d))))"
+        near = near.selectExpr(*self.keys, *map(quote_name, self.features), "_w", "element_at(_ids, CAST(_at AS INT)) AS _k",
+                               "sqrt(array_min(_d)) AS _first", f"{second} AS _second")
+        gap = f"_second - _first - {SLACK} * (1 + _first + _second) AS _gap"
+        kept = near.selectExpr(*self.keys, *map(quote_name, self.features), "_w", "_k", gap).sortWithinPartitions("_gap")
+        kept = kept.persist(StorageLevel.MEMORY_AND_DISK)
+        sums = {(r[self.run] if self.run else 0, r["_k"]): r.asDict() for r in self._sums(kept, "_k")}
+        self.close()
+        self.kept, self.sums, self.then = kept, sums, dict(centres)
+        return sums
+
+    def sums_of(self, centres: Mapping[int, Centres]) -> dict:
+        """``(run, cluster)`` to the weight and coordinate sums of the points nearest to it."""
+        self.round += 1
+        if self.round & (self.round - 1) == 0:
+            return self._full(centres)
+        reach = {r: _reach(_drift(cs, self.then[r])) for r, cs in centres.items()}
+        open_ = self.kept.where(F.col("_gap") <= max(reach.values()))
+        near = self._near(open_, centres).selectExpr("*", "element_at(_ids, CAST(array_position(_d, array_min(_d)) AS INT)) AS _new")
+        sums = {key: dict(row) for key, row in self.sums.items()}
+        names = ["_n", *[f"_s{i}" for i in range(len(self.features))]]
+        with localcontext(prec=80):
+            # A filter on the changed points would be pushed below the distances and measure them twice.
+            for row in self._sums(near, "_k", "_new"):
+                if row["_k"] == row["_new"]:
+                    continue
+                run = row[self.run] if self.run else 0
+                for cluster, sign in ((row["_k"], -1), (row["_new"], 1)):
+                    own = sums.setdefault((run, cluster), dict.fromkeys(names, 0))
+                    for n in names:
+                        own[n] += sign * row[n]
+        return {key: row for key, row in sums.items() if row["_n"]}
+
+    def close(self) -> None:
+        if self.kept is not None:
+            self.kept.unpersist()
+
+
 def lloyd_kmeans_in_runs(points: DataFrame, features: Sequence[str], start: Mapping[int, Centres], max_rounds: int,
                          run: str = "run") -> dict[int, Centres]:
     """Refine several sets of centres side by side, each on the points of its own ``run``.
@@ -141,17 +233,18 @@ def lloyd_kmeans_in_runs(points: DataFrame, features: Sequence[str], start: Mapp
     pts = _spread(pts, max((len(cs) for cs in start.values()), default=0))
     done = {r: list(cs) for r, cs in start.items()}
     moving = {r: cs for r, cs in done.items() if cs}
+    rounds = _BoundedRounds(pts, features, run)
     try:
         for _ in range(max_rounds):
             if not moving:
                 break
-            rows = assign_in_runs(pts, features, moving, run).groupBy(run, "cluster").agg(*_exact_sums(features, "_w")).collect()
-            means = {(r[run], r["cluster"]): _mean(r, features) for r in rows}
+            means = {key: _mean(row, features) for key, row in rounds.sums_of(moving).items()}
             moved = {r: [(c, means.get((r, c), xs)) for c, xs in cs] for r, cs in moving.items()}
             done |= moved
             moving = {r: cs for r, cs in moved.items() if cs != moving[r]}
         return done
     finally:
+        rounds.close()
         pts.unpersist()
 
 
@@ -170,8 +263,9 @@ def lloyd_kmeans(points: DataFrame, features: Sequence[str], start: Centres, max
     (whose means are the same centres).  The loop therefore stops on the first repeated set of
     centres and returns exactly the centres and counts the assignment rule settles on.
 
-    One Spark job per round reads the cached distinct points and returns at most k rows; the
-    centres travel as one array literal, so every round reuses the same generated code.
+    One Spark job per round reads the cached points that may have changed cluster (see
+    :class:`_BoundedRounds`) and returns sums per cluster; the centres travel as array literals, so
+    rounds reuse the same generated code.
     """
     if weight is None:
         pts = weighted_points(points, features)
@@ -179,46 +273,19 @@ def lloyd_kmeans(points: DataFrame, features: Sequence[str], start: Centres, max
     else:
         pts = points
     pts = pts.select(*[F.col(f).cast("double").alias(f) for f in features], F.col(weight).alias("_w"))
-    pts = _spread(pts, len(start))
-    spark = pts.sparkSession
-    view = f"cohortcast_points_{uuid.uuid4().hex}"
-    pts.createOrReplaceTempView(view)
+    cur = sorted((int(c), tuple(None if v is None else float(v) for v in vals)) for c, vals in start)
+    pts = _spread(pts, len(cur))
+    result = KMeansResult(centres=cur, counts={}, rounds=0, converged=False)
+    rounds = _BoundedRounds(pts, features, None)
     try:
-        feats = [quote_name(f) for f in features]
-        sums = ", ".join(f"sum(CAST(_w * {f} AS DECIMAL(38, 18))) AS _s{i}" for i, f in enumerate(feats))
-        cur = [(int(c), tuple(None if v is None else float(v) for v in vals)) for c, vals in start]
-        counts: dict[int, int] = {}
-        rounds = 0
-        converged = False
-        while rounds < max_rounds:
-            rounds += 1
-            # One statement per round (one call into the JVM): distances once per point, then
-            # the nearest id, then per-cluster weight and coordinate sums.
-            rows = spark.sql(
-                f"SELECT _k, sum(_w) AS _n, {sums} FROM ("
-                f"  SELECT {nearest_from_distances_sql('_d', cur)} AS _k, _w, {', '.join(feats)} FROM ("
-                f"    SELECT {centre_distances_sql(features, cur, doubles=True)} AS _d, _w, {', '.join(feats)} FROM {view}))"
-                f" GROUP BY _k"
-            ).collect()
-            stats = {int(r["_k"]): r for r in rows if r["_k"] is not None}
-            nxt = []
-            counts = {}
-            for cid, centre in cur:
-                r = stats.get(cid)
-                if r is None or not r["_n"]:
-                    nxt.append((cid, centre))
-                    counts[cid] = 0
-                else:
-                    n = int(r["_n"])
-                    counts[cid] = n
-                    nxt.append((cid, tuple(float(r[f"_s{i}"] / n) for i in range(len(features)))))
-            if nxt == cur:
-                converged = True
-                break
-            cur = nxt
-        return KMeansResult(centres=cur, counts=counts, rounds=rounds, converged=converged)
+        while cur and result.rounds < max_rounds and not result.converged:
+            sums = {cluster: row for (_, cluster), row in rounds.sums_of({0: result.centres}).items()}
+            nxt = [(c, _mean(sums[c], features) if c in sums else xs) for c, xs in result.centres]
+            counts = {c: int(sums[c]["_n"]) if c in sums else 0 for c, _ in nxt}
+            result = KMeansResult(nxt, counts, result.rounds + 1, converged=nxt == result.centres)
+        return result
     finally:
-        spark.catalog.dropTempView(view)
+        rounds.close()
         pts.unpersist()
 
 

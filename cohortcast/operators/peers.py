@@ -151,6 +151,36 @@ def peer_mean_forecast(panel: DataFrame, cols: PanelColumns, current_period: int
     )
 
 
+def profile_peers(panel: DataFrame, cols: PanelColumns, current_period: int, band: AgeBand) -> tuple[DataFrame, DataFrame]:
+    """Current entities by profile, and the peers of each profile.
+
+    An entity's profile is the list of its current rows' cohorts.  Entities of equal profile have the same
+    peers, and there are few profiles however many entities.  Returns ``(entity, profile)`` and
+    ``(profile, age, peer_id, m)``, with the latest current age and the matched rows ``m``.
+    """
+    rows = current_rows(panel, cols, current_period)
+    cohort = F.struct(F.col(cols.cluster).alias("cluster"), F.col(cols.age).alias("age"))
+    entities = rows.groupBy(cols.entity).agg(F.sort_array(F.collect_list(cohort)).alias("profile"))
+    each = entities.select("profile").distinct().select("profile", F.array_max("profile.age").alias("_age"), F.inline("profile"))
+    peers = each.join(cohort_peers(panel, cols, current_period, band), ["cluster", "age"])
+    return entities, peers.groupBy("profile", F.col("_age").alias("age"), "peer_id").agg(F.sum("m").alias("m"))
+
+
+def factored_matches(panel: DataFrame, cols: PanelColumns, current_period: int, band: AgeBand) -> tuple[DataFrame, DataFrame]:
+    """The match edges as two tables that grow with the panel, not with its square.
+
+    Returns the current rows ``(current_player_id, current_age, cluster)`` and the panel rows that each
+    cohort matches ``(cluster, current_age, peer_id, peer_age)``, repeats kept.  Joined on cluster and
+    current_age they are the rows of :func:`match_edges`.  A panel row stands in the cohorts of at most
+    ``2 * width + 1`` ages.
+    """
+    current = current_rows(panel, cols, current_period).select(
+        F.col(cols.entity).alias("current_player_id"), F.col(cols.age).alias("current_age"), F.col(cols.cluster).alias("cluster"))
+    ages = _cohort_peer_ages(cohorts(panel, cols, current_period), band).withColumnRenamed("age", "current_age")
+    rows = panel.select(F.col(cols.cluster).alias("cluster"), F.col(cols.age).alias("peer_age"), F.col(cols.entity).alias("peer_id"))
+    return current, ages.join(rows, ["cluster", "peer_age"]).select("cluster", "current_age", "peer_id", "peer_age")
+
+
 def match_edges(panel: DataFrame, cols: PanelColumns, current_period: int, band: AgeBand) -> DataFrame:
     """The edge bag: one row per (current row, matching panel row) pair.
 
@@ -198,20 +228,11 @@ def peer_next_age(edges: DataFrame, panel: DataFrame, cols: PanelColumns, stats:
 def entity_peer_sets(panel: DataFrame, cols: PanelColumns, current_period: int, band: AgeBand) -> DataFrame:
     """Distinct ``(current_player_id, peer_id)`` pairs, each current entity paired with itself.
 
-    Cohort peers are already distinct per cohort, so the pairs of an entity whose current rows
-    all fall in one cohort need no further de-duplication; only entities spread over several
-    cohorts go through a ``distinct``, which keeps the large shuffle off most of the output.
+    The peers of each profile are distinct, and an entity has one profile.  So the pairs come out of one join
+    and need no ``distinct`` of their own.
     """
-    cp = cohort_peers(panel, cols, current_period, band).select("cluster", "age", "peer_id")
-    cur = current_rows(panel, cols, current_period).select(
-        F.col(cols.entity).alias("current_player_id"), F.col(cols.age).alias("age"), F.col(cols.cluster).alias("cluster")
-    ).distinct()
-    spread = cur.groupBy("current_player_id").agg(F.count(F.lit(1)).alias("_cohorts"))
-    tagged = cur.join(spread, "current_player_id", "inner")
-    pairs = tagged.join(cp, ["cluster", "age"], "inner")
-    single = pairs.filter(F.col("_cohorts") == 1).select("current_player_id", "peer_id")
-    multi = pairs.filter(F.col("_cohorts") > 1).select("current_player_id", "peer_id").distinct()
-    return single.unionByName(multi)
+    entities, matched = profile_peers(panel, cols, current_period, band)
+    return entities.withColumnRenamed(cols.entity, "current_player_id").join(matched, "profile").select("current_player_id", "peer_id")
 
 
 def match_counts(panel: DataFrame, cols: PanelColumns, current_period: int, band: AgeBand) -> DataFrame:

@@ -14,6 +14,7 @@ from cohortcast.functions.columns import poly_features
 from cohortcast.operators import clustering, peers, regression
 from cohortcast.operators.cleaning import drop_incomplete, min_exposure, period_range, project_rename
 from cohortcast.operators.dimension import birth_years, derive_age
+from cohortcast.operators.hot_keys import ordered_chunks, spread_join
 from cohortcast.plans.flow import curve_forecast, peer_forecast_flow, reused, write_parquet
 from cohortcast.session import output_dir
 from cohortcast.sources.tables import read_table
@@ -204,6 +205,18 @@ def match_peers(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_parquet(edges, f"{output_dir(spark, 'match_peers', data_dir)}/matches")
 
 
+def match_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The peers of each cohort of 2014 players: the match edges without a row for every pair.
+
+    Writes the 2014 rows with their cohorts, too.  Joined on cluster and current_age, the two tables are the
+    edges of :func:`match_peers`; unlike these, they grow in line with the panel.
+    """
+    players, matched = peers.factored_matches(clustered_on_start(spark, data_dir, materialize=True), COLS, MLB.current_period, MLB.band)
+    out = output_dir(spark, "match_cohorts", data_dir)
+    write_parquet(players, f"{out}/players")
+    return write_parquet(matched, f"{out}/peers")
+
+
 def _edges_and_panel(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     cl = clustered_on_start(spark, data_dir, materialize=True)
     return peers.match_edges(cl, COLS, MLB.current_period, MLB.band), cl
@@ -267,10 +280,13 @@ def trajectory_with_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def listed_peer_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Explicit peer lists joined to the peers' full, unfiltered season history."""
+    """Explicit peer lists joined to the peers' full, unfiltered season history.
+
+    An id that stands for very many seasons is spread over several tasks.
+    """
     pairs = explode_peers(read_table(spark, data_dir, "peer_lists"))
     hist = enriched(spark, data_dir).select(F.col("player_id").alias("peer"), "year_id", "stint", "age", "g", "hr")
-    return pairs.join(hist, "peer", "inner").select("player", "peer", "year_id", "stint", "age", "g", "hr")
+    return spread_join(hist, pairs, "peer").select("player", "peer", "year_id", "stint", "age", "g", "hr")
 
 
 def explode_peers(peer_lists: DataFrame) -> DataFrame:
@@ -352,6 +368,15 @@ def collect_careers(spark: SparkSession, data_dir: str) -> DataFrame:
         F.flatten(F.transform("_seasons", lambda s: s["rows"])).alias("career"))
 
 
+def career_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each player's season rows in the order of :func:`collect_careers`, in lists of bounded length.
+
+    An id that stands for very many players has many lists instead of one that outgrows a row.
+    """
+    chunks = ordered_chunks(enriched(spark, data_dir), "player_id", ["year_id", "stint"], ["age", "g", "rbi", "h"])
+    return chunks.select("player_id", F.col("chunk").cast("int").alias("chunk"), "n_rows", F.col("rows").alias("career"))
+
+
 # ----------------------------------------------------------------------------- regression jobs
 
 def quadratic_age_features(spark: SparkSession, data_dir: str) -> DataFrame:

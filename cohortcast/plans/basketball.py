@@ -66,6 +66,11 @@ def start_centres(spark: SparkSession, data_dir: str) -> clustering.Centres:
     return clustering.load_centres(sc, STATS)
 
 
+def complete_centres(spark: SparkSession, data_dir: str) -> clustering.Centres:
+    """The start centres that have every coordinate; no row is nearest to any other."""
+    return [c for c in start_centres(spark, data_dir) if None not in c[1]]
+
+
 # ----------------------------------------------------------------------------- forecast jobs
 
 def nba_peer_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +78,7 @@ def nba_peer_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     out = output_dir(spark, "nba_peer_forecast", data_dir)
     p, rejects = panel_with_rejects(read_table(spark, data_dir, "hoop_totals"))
     write_rejects(rejects, out)
-    fc, _, _ = peer_forecast_flow(spark, reused(p), COLS, NBA, start_centres(spark, data_dir), out, PANEL_COLUMNS)
+    fc, _, _ = peer_forecast_flow(spark, reused(p), COLS, NBA, complete_centres(spark, data_dir), out, PANEL_COLUMNS)
     return fc
 
 
@@ -109,7 +114,7 @@ def nba_season_rollover(spark: SparkSession, data_dir: str) -> DataFrame:
     preset = replace(NBA, last_period=season, current_period=season)
     p, rejects = panel_with_rejects(history, preset)
     write_rejects(rejects, out)
-    fc, _, _ = peer_forecast_flow(spark, reused(p), COLS, preset, start_centres(spark, data_dir), out, PANEL_COLUMNS,
+    fc, _, _ = peer_forecast_flow(spark, reused(p), COLS, preset, complete_centres(spark, data_dir), out, PANEL_COLUMNS,
                                   list_edges=False)
     return fc
 
@@ -127,14 +132,17 @@ def nba_forecast_mllib(spark: SparkSession, data_dir: str) -> DataFrame:
 def nba_curve_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """2016 per-game stats from a quadratic age curve fitted by gradient descent to peers' careers."""
     p = reused(panel(spark, data_dir))
-    result = clustering.lloyd_kmeans(p, STATS, start_centres(spark, data_dir), NBA.max_rounds)
+    result = clustering.lloyd_kmeans(p, STATS, complete_centres(spark, data_dir), NBA.max_rounds)
     clustered = reused(clustering.assign_clusters(p, STATS, result.centres).select(*PANEL_COLUMNS))
     return curve_forecast(clustered, COLS, NBA, output_dir(spark, "nba_curve_forecast", data_dir))
 
 
 def cluster_centers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 40 refined basketball centres with their ids, written with stat names as header."""
-    result = clustering.lloyd_kmeans(panel(spark, data_dir), STATS, start_centres(spark, data_dir), NBA.max_rounds)
+    """The refined basketball centres with their ids, written with stat names as header.
+
+    Of the 40 start centres, those without a coordinate are left out.
+    """
+    result = clustering.lloyd_kmeans(panel(spark, data_dir), STATS, complete_centres(spark, data_dir), NBA.max_rounds)
     df = clustering.centres_with_counts(spark, result, STATS, count_col=None)
     return write_parquet(df, f"{output_dir(spark, 'cluster_centers', data_dir)}/centres")
 
@@ -220,10 +228,13 @@ DATASET_AGES = list(range(20, 37))
 
 
 def dataset_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per player and stat with a column per age 20..36 (latest season, then largest value)."""
+    """One row per player and stat with a column per age 20..36 (latest season, then largest value).
+
+    The name is that of the player's latest season at any age.
+    """
     raw = read_table(spark, data_dir, "hoop_totals")
     rows = raw.withColumn("_age", parse_int("age")).filter(F.col("_age").between(DATASET_AGES[0], DATASET_AGES[-1]))
-    names = rows.groupBy("player_id").agg(
+    names = raw.groupBy("player_id").agg(
         F.min_by(trim_space("name"), F.struct(-F.col("season"), trim_space("name"))).alias("name"))
     long = rows.select(
         "player_id", "season", "_age",

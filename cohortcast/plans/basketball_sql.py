@@ -119,7 +119,7 @@ names AS (
     SELECT player_id, trim(name) AS name FROM (
         SELECT player_id, name,
                row_number() OVER (PARTITION BY player_id ORDER BY season DESC, trim(name)) AS rn
-        FROM rows) WHERE rn = 1
+        FROM hoop_totals) WHERE rn = 1
 ),
 long AS (
     {' UNION ALL '.join(f"SELECT player_id, season, a, '{lab}' AS stat, {_num(code)} AS v FROM rows" for code, lab in _LABELS)}

@@ -7,16 +7,20 @@ the lines of ``forecast_runs``; each line is scored on its own.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortcast.functions.columns import fill_blank, id_from_link, parse_double, parse_int
 from cohortcast.operators import evaluate
-from cohortcast.plans.flow import reused, write_parquet
+from cohortcast.operators.upsert import latest_versions
+from cohortcast.plans.flow import curve_forecast, peer_forecast_flow, reused, write_parquet
 from cohortcast.session import output_dir
 from cohortcast.sources import html_tables as H
 from cohortcast.sources.tables import read_table
-from cohortcast.spec import MISS_MARGIN, SWEEP_STEP, SWEEP_STEPS
+from cohortcast.spec import MISS_MARGIN, MLB, NBA, SWEEP_STEP, SWEEP_STEPS
+from cohortcast.streaming.batting_feed import KEYS, VERSION
 
 MLB_TABLE = "players_standard_batting"
 NBA_TABLE = "totals"
@@ -37,7 +41,11 @@ def _league_pages(spark: SparkSession, data_dir: str, league: str) -> DataFrame:
 
 def nba_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Basketball ``full_table`` rows in the 18-column layout, blanks not yet filled."""
-    pages = _league_pages(spark, data_dir, "nba")
+    return nba_page_rows(_league_pages(spark, data_dir, "nba"))
+
+
+def nba_page_rows(pages: DataFrame) -> DataFrame:
+    """Rows of the latest fetches of basketball ``pages``, as :func:`nba_rows` has them."""
     rows = H.table_rows(pages, NBA_TABLE, key_columns=("page_id", "season", "fetched_at"), with_header=False)
     return H.latest_fetches(pages, rows).select(
         "page_id", "row_pos", "fetched_at",
@@ -245,19 +253,26 @@ def own_forecast_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     from cohortcast.plans import baseball, basketball
 
-    runs = {
-        ("mlb", "mean"): (baseball.mlb_peer_forecast, "rbi"), ("mlb", "curve"): (baseball.mlb_curve_forecast, "rbi"),
-        ("nba", "mean"): (basketball.nba_peer_forecast, "pts"), ("nba", "curve"): (basketball.nba_curve_forecast, "pts"),
-    }
-    forecasts = None
-    for (league, method), (forecast, stat) in runs.items():
-        rows = forecast(spark, data_dir).select(
-            F.lit(league).alias("league"), F.lit(method).alias("method"), "player_id", F.lit(stat).alias("stat"), F.col(stat).alias("predicted"))
-        forecasts = rows if forecasts is None else forecasts.unionByName(rows)
+    out = output_dir(spark, "own_forecast_score", data_dir)
+    sports = [
+        (MLB, baseball, baseball.start_centres(spark, data_dir), "rbi"),
+        (NBA, basketball, basketball.complete_centres(spark, data_dir), "pts"),
+    ]
+    forecasts, runs = [], []
+    for preset, sport, start, stat in sports:
+        # One clustering for both methods, in a folder of its own: the forecast jobs' outputs stay as they are.
+        own = f"{out}/{preset.name}"
+        mean, clustered, _ = peer_forecast_flow(spark, reused(sport.panel(spark, data_dir)), sport.COLS, preset, start, own,
+                                                sport.PANEL_COLUMNS, list_edges=False)
+        curve = curve_forecast(clustered, sport.COLS, preset, f"{own}/curves")
+        for method, rows in (("mean", mean), ("curve", curve)):
+            runs.append((preset.name, method))
+            forecasts.append(rows.select(F.lit(preset.name).alias("league"), F.lit(method).alias("method"), "player_id",
+                                         F.lit(stat).alias("stat"), F.col(stat).alias("predicted")))
+    forecasts = reduce(DataFrame.unionByName, forecasts)
     actuals = _long_actuals(spark, data_dir).filter(F.col("actual").isNotNull())
     scored = forecasts.filter(F.col("predicted").isNotNull()).join(actuals, ["league", "player_id", "stat"], "left")
     scored = reused(scored.withColumn("error", F.when(F.col("actual").isNotNull(), evaluate.relative_error(F.col("predicted"), F.col("actual")))))
-    out = output_dir(spark, "own_forecast_score", data_dir)
     group, margin_list = ["league", "method"], evaluate.margins(SWEEP_STEPS, SWEEP_STEP)
     unmatched = scored.filter(F.col("actual").isNull()).select(*group, "player_id").distinct()
     unmatched.write.mode("overwrite").parquet(f"{out}/unmatched_ids")
@@ -265,3 +280,39 @@ def own_forecast_score(spark: SparkSession, data_dir: str) -> DataFrame:
     every = spark.createDataFrame([(*run, m) for run in runs for m in margin_list], "league string, method string, margin double")
     curve = every.join(evaluate.accuracy_sweep(scored, group, margin_list, with_forecasts=True), [*group, "margin"], "left")
     return write_parquet(curve.fillna(0, ["n_forecasts", "n_matched", "n_misses"]), f"{out}/curves")
+
+
+def last_season_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``(league, player_id, stat, season, repeat)``: what each player did in each season, in the terms of the forecasts.
+
+    Baseball has season totals over the latest delivered rows; basketball per-game values of the row with
+    most games, then the highest value.
+    """
+    batting = latest_versions(read_table(spark, data_dir, "batting"), KEYS, VERSION)
+    totals = batting.groupBy("player_id", "year_id").agg(*[F.sum(s).cast("double").alias(s) for s in MLB.stats])
+    mlb = totals.select(F.lit("mlb").alias("league"), "player_id", F.col("year_id").alias("season"),
+                        F.inline(F.array(*[F.struct(F.lit(s).alias("stat"), F.col(s).alias("repeat")) for s in MLB.stats])))
+    games = parse_double("games")
+    rows = read_table(spark, data_dir, "hoop_totals").select(
+        "player_id", "season", F.when(games != 0, games).alias("games"),
+        F.inline(F.array(*[F.struct(F.lit(s).alias("stat"), parse_double(s).alias("total")) for s in NBA.stats])))
+    best = rows.where("games IS NOT NULL AND total IS NOT NULL").groupBy("player_id", "season", "stat").agg(
+        F.max(F.struct("games", "total")).alias("_row"))
+    nba = best.select(F.lit("nba").alias("league"), "player_id", "season", "stat", (F.col("_row.total") / F.col("_row.games")).alias("repeat"))
+    return mlb.unionByName(nba).where("repeat IS NOT NULL")
+
+
+def forecast_skill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each run beats repeating the player's last season: mean errors of both, per run and stat; written.
+
+    ``skill`` is the share of the repetition's error that the forecast saves.  Lines without an actual or a
+    last season are left out.
+    """
+    lines = scored_lines(spark, data_dir).where("actual IS NOT NULL").withColumn("season", F.col("target_season") - 1)
+    lines = lines.join(last_season_values(spark, data_dir), ["league", "player_id", "stat", "season"])
+    ours, theirs = F.abs(F.col("predicted") - F.col("actual")), F.abs(F.col("repeat") - F.col("actual"))
+    skill = lines.groupBy("run_id", "stat").agg(
+        F.count(F.lit(1)).alias("n_lines"), F.avg(ours).alias("forecast_mae"), F.avg(theirs).alias("repeat_mae"),
+        F.count_if(ours < theirs).alias("n_better"))
+    skill = skill.withColumn("skill", F.when(F.col("repeat_mae") != 0, 1 - F.col("forecast_mae") / F.col("repeat_mae")))
+    return write_parquet(skill, f"{output_dir(spark, 'forecast_skill', data_dir)}/skill")
