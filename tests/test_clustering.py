@@ -66,3 +66,23 @@ def test_mllib_fit_laws(spark):
         if (a == j).any():
             assert np.allclose(C[j], pts[a == j].mean(axis=0), rtol=1e-9)
     assert len({tuple(c) for c in C.tolist()}) == len(C)
+
+
+def test_later_rounds_measure_few_points(spark):
+    rng = np.random.default_rng(8)
+    # Some points lie between the clusters and keep changing sides.
+    pts = np.vstack([rng.normal(c, 6, size=(400, 2)) for c in (0, 60, 120)] + [rng.uniform(0, 120, size=(80, 2))])
+    frame = spark.createDataFrame([(*p, 1) for p in pts.tolist()], "x double, y double, _w long").cache()
+    rounds = clustering._BoundedRounds(frame, ["x", "y"], None)
+    centres = [(0, (10.0, 5.0)), (1, (20.0, 70.0)), (2, (100.0, 90.0))]
+    measured = []
+    for _ in range(7):
+        if rounds.kept is not None:
+            reach = clustering._reach(clustering._drift(centres, rounds.then[0]))
+            measured.append(rounds.kept.where(f"_gap <= {reach}").count())
+        sums = {c: row for (_, c), row in rounds.sums_of({0: centres}).items()}
+        near = ((pts[:, None] - np.array([c for _, c in centres])) ** 2).sum(-1).argmin(1)
+        assert {c: int(r["_n"]) for c, r in sums.items()} == {c: int((near == c).sum()) for c in set(near.tolist())}
+        centres = [(c, clustering._mean(sums[c], ["x", "y"])) for c, _ in centres]
+    rounds.close()
+    assert measured[-1] < len(pts) / 4

@@ -461,10 +461,11 @@ def test_basketball_centres(spark, folder):
         "SELECT cluster, pts, ast, reb FROM start_centres WHERE league = 'nba' ORDER BY cluster").fetchall()]
     _, C = brute_lloyd(X, start, 10000)
     got = {r.cluster: (r.pts, r.ast, r.reb) for r in basketball.cluster_centers(spark, d).collect()}
-    for j, (cid, _) in enumerate(start):
-        want = tuple(None if np.isnan(v) else v for v in C[j])
-        for g, w in zip(got[cid], want):
-            assert (g is None and w is None) or g == pytest.approx(w, rel=1e-9)
+    # Centres without a coordinate are left out.
+    want = {cid: tuple(c) for (cid, own), c in zip(start, C.tolist(), strict=True) if None not in own}
+    assert set(got) == set(want)
+    for cid, centre in got.items():
+        assert centre == pytest.approx(want[cid], rel=1e-9)
 
 
 @pytest.mark.parametrize("folder", ["odd", "sf0.01"])

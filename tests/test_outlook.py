@@ -150,9 +150,11 @@ def test_hot_keys_are_joined_in_parts(spark):
     found = spread_join(rows, others, "key", together=50)
     assert bag(found.select("key", "v", "w").collect()) == bag(rows.join(others, "key").select("key", "v", "w").collect())
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    spark.conf.set("spark.sql.adaptive.enabled", False)
     try:
         spread = spread_join(rows, others, "key", together=50).select("key", "v")
         parts = spread.rdd.mapPartitions(lambda own: [sum(r.key == "hot" for r in own)]).collect()
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.enabled")
     assert sum(parts) == 1000 and max(parts) < 700
