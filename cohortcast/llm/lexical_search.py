@@ -111,10 +111,10 @@ def _best(found: list[np.ndarray], k: int) -> list[np.ndarray]:
     return [x[order] for x in found]
 
 
-def _document_counts(documents: DataFrame, searches) -> tuple[dict[int, int], int, int]:
+def _document_counts(documents: DataFrame, shared) -> tuple[dict[int, int], int, int]:
     """In how many documents each term occurs, how many documents have any term, and the number of all their terms."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        numbers = searches.value.numbers
+        numbers = shared.value
         within: Counter[int] = Counter()
         for batch in batches:
             for text in _texts(batch):
@@ -133,20 +133,21 @@ def _search_block(documents: DataFrame, items: list, k: int) -> DataFrame:
     """The ``k`` best documents of every task for each of ``items``: search (its number here), doc_id and score."""
     context = documents.sparkSession.sparkContext
     searches = Searches([None if r.text is None else r.text.encode() for r in items])
-    shared = context.broadcast(searches)
+    # Plain values travel: tasks may run where this package is not installed.
+    shared = context.broadcast(searches.numbers)
     counts, n_documents, n_words = _document_counts(documents, shared)
     shared.unpersist()
     searches.rank_by(counts, n_documents)
-    weighted = context.broadcast(searches)
+    weighted = context.broadcast((searches.numbers, searches.terms, searches.weights))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block = weighted.value
-        best = [[np.empty(0, np.int64), np.empty(0, bool), np.empty(0, np.int64)] for _ in block.terms]
+        numbers, searched, searched_weights = weighted.value
+        best = [[np.empty(0, np.int64), np.empty(0, bool), np.empty(0, np.int64)] for _ in searched]
         for batch in batches:
             ids = batch.column("doc_id")
             missing, ids = (np.asarray(x) for x in (ids.is_null(), ids.fill_null(0)))
-            postings = Postings(_texts(batch), block.numbers, n_documents, n_words)
-            for i, (own, weights) in enumerate(zip(block.terms, block.weights, strict=True)):
+            postings = Postings(_texts(batch), numbers, n_documents, n_words)
+            for i, (own, weights) in enumerate(zip(searched, searched_weights, strict=True)):
                 floor = int(best[i][0][-1]) if len(best[i][0]) == k else 1
                 scores = postings.scores(own, weights, k, floor)
                 rows = np.flatnonzero(scores >= floor)
