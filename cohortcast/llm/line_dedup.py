@@ -3,16 +3,17 @@
 A line is parsed down a tree of fixed depth: first by its number of words, then by its leading words.
 In a leaf, lines of one template differ in variable fields only.  Words with digits are variable.  A
 longer line is cut into four runs of words, and any one of them may hold other variable fields: its
-templates are the leaf and the three other runs.  A line goes if
-an earlier document has a line of the same template, so each template stays in the document with the
-smallest id.
+templates are the leaf and the three other runs.
 
-Where a leaf holds several different lines, fields may also be anywhere in them.  Each line is compared
-word by word with the first line of its leaf, and with the first one that shares a run of words with it;
-it goes if nine tenths of its words are the same.
+A line that an earlier document has word for word goes.  One that differs in variable fields goes only if
+many documents share its template, because two sentences that differ in their numbers state two facts,
+while a notice with a date in it recurs again and again.  Short lines also recur by chance and have to be
+in as many documents.  Each template stays in the document with the smallest id.
 
-A line with too few constant words for a template is compared as it is written.  If it is long, as a
-passage without spaces is, two documents are enough; a short one recurs by chance and has to be in many.
+Where a leaf holds several different lines, fields may also be anywhere in them.  Each line is compared
+word by word with the first line of its leaf, and with the first one that shares a run of words or all
+numbers with it.  It is a copy if nine tenths of its words are the same; if its numbers differ, there have
+to be copies in many documents.
 """
 
 from __future__ import annotations
@@ -26,14 +27,14 @@ from cohortcast.sources.tables import read_table
 #: Leading words that lead to a leaf.
 DEPTH = 3
 
-#: Constant words a template needs; lines with fewer are compared as they are written.
+#: Constant words a template with variable fields needs.
 LEAST_WORDS = 4
 
-#: Bytes from which such a line is long enough not to recur by chance.
+#: Bytes from which a line with fewer constant words is long enough not to recur by chance.
 LONG_BYTES = 48
 
-#: Shorter ones go if at least this share of the documents has them, and so many documents.
-COMMON, LEAST_DOCUMENTS = 0.001, 10
+#: Documents that must have a short line, or a template with variable fields, before it goes.
+MANY = 10
 
 #: Words from which a line may have variable fields without digits, a quarter of its words at most.
 LONG = 16
@@ -49,8 +50,8 @@ CELLS = 1 << 20
 
 
 def _document() -> Column:
-    """Number that tells documents apart: doc_id, or without one a negative hash of the text."""
-    return F.coalesce(F.col("doc_id").cast("long"), -F.abs(F.xxhash64("text") % (1 << 62)) - 1)
+    """Number that orders documents: doc_id, or without one a hash of the text that comes after all ids."""
+    return F.coalesce(F.col("doc_id").cast("long"), F.pmod(F.xxhash64("text"), F.lit(1 << 62)) + (1 << 62))
 
 
 def _without_fields(words: Column) -> Column:
@@ -59,45 +60,41 @@ def _without_fields(words: Column) -> Column:
     return F.regexp_replace(words, r"(?<!\S)[^\s\d]*+\d\S*+", "\u0000")
 
 
-def _parsed(documents: DataFrame) -> DataFrame:
-    """(document, line, raw, n, leaf): every line, its number of words and its leaf."""
+def _lines(documents: DataFrame) -> DataFrame:
+    """(document, line, raw, n): every line that is not blank, and its number of words."""
     spaced = F.replace(F.replace("text", F.lit("\t"), F.lit(" ")), F.lit("\r"), F.lit(" "))
     lines = documents.select(_document().alias("document"), F.posexplode(F.split(spaced, "\n")).alias("line", "raw"))
-    lines = lines.select("document", "line", F.trim("raw").alias("raw"))
-    lines = lines.withColumn("n", F.octet_length("raw") - F.octet_length(F.replace("raw", F.lit(" "), F.lit(""))) + 1)
-    leaf = F.xxhash64("n", _without_fields(F.substring_index("raw", " ", DEPTH)))
-    return lines.withColumn("leaf", leaf)
+    lines = lines.select("document", "line", F.trim("raw").alias("raw")).where("raw <> ''")
+    return lines.withColumn("n", F.octet_length("raw") - F.octet_length(F.replace("raw", F.lit(" "), F.lit(""))) + 1)
 
 
 def line_templates(documents: DataFrame) -> DataFrame:
-    """(document, line, template, short): the hashed templates of every line, and whether it may recur by chance.
+    """(document, line, short, templates): the hashed templates of every line, the line as it is written first.
 
-    Short lines without letters, such as blank ones, brackets and numbers, have none.
+    ``short`` marks lines that may recur by chance.  Those without letters, such as brackets and numbers, are left out.
     """
-    lines = _parsed(documents).where("raw <> ''")
-    lines = lines.withColumn("masked", _without_fields(F.col("raw")))
+    lines = _lines(documents).withColumn("masked", _without_fields(F.col("raw")))
     constant = F.col("n") - F.octet_length("masked") + F.octet_length(F.replace("masked", F.lit("\u0000"), F.lit("")))
-    lines = lines.withColumn("constant", constant)
-    # The runs keep enough constant words whichever is left out; else numbers are all that tells such lines apart.
-    enough = (F.col("n") >= LONG) & (F.col("constant") >= LEAST_WORDS + F.ceil(F.col("n") / 4))
-    lines = lines.withColumns({"enough": enough, "cut": F.when(enough, F.col("masked")).otherwise(F.col("raw"))})
+    lines = lines.withColumns({"constant": constant, "leaf": F.xxhash64("n", F.substring_index("masked", " ", DEPTH))})
+    lines = lines.withColumn("short", (F.col("constant") < LEAST_WORDS) & (F.octet_length("raw") < LONG_BYTES))
+    lines = lines.where(~F.col("short") | F.col("raw").rlike(r"\p{L}"))
+    # The runs keep enough constant words whichever is left out.
+    runs = (F.col("n") >= LONG) & (F.col("constant") >= LEAST_WORDS + F.ceil(F.col("n") / 4))
     # The four runs of a long line end at these bytes; the last one takes the words that are left over.
-    end = lambda i: F.when(F.col("n") >= LONG, F.octet_length(F.expr(f"substring_index(cut, ' ', cast(n * {i} / 4 as int))")))
-    lines = lines.withColumns({"a": end(1), "b": end(2), "c": end(3), "end": F.octet_length("cut"), "bytes": F.col("cut").cast("binary")})
+    end = lambda i: F.when(runs, F.octet_length(F.expr(f"substring_index(masked, ' ', cast(n * {i} / 4 as int))")))
+    lines = lines.withColumns({"a": end(1), "b": end(2), "c": end(3), "end": F.octet_length("masked"), "bytes": F.col("masked").cast("binary")})
     run = lambda start, stop: F.substring("bytes", start + 1, stop - start)
     a, b, c, last, zero = F.col("a"), F.col("b"), F.col("c"), F.col("end"), F.lit(0)
-    written = (F.col("n") < LONG) & (F.col("constant") < LEAST_WORDS)
-    short = written & (F.octet_length("raw") < LONG_BYTES)
-    lines = lines.withColumn("short", short).where(~F.col("short") | F.col("raw").rlike(r"\p{L}"))
-    # Null where a line has no such template.  A plain array is not computed twice when it is exploded.
+    # Null where a line has no such template.
     templates = F.array(
+        F.xxhash64(F.lit(0), "raw"),
         F.when(a.isNotNull(), F.xxhash64("leaf", F.lit(1), run(a, last))),
         F.when(a.isNotNull(), F.xxhash64("leaf", F.lit(2), run(zero, a), run(b, last))),
         F.when(a.isNotNull(), F.xxhash64("leaf", F.lit(3), run(zero, b), run(c, last))),
         F.when(a.isNotNull(), F.xxhash64("leaf", F.lit(4), run(zero, c))),
-        F.when(written, F.xxhash64(F.lit(5), "raw")).when(~F.col("enough") & (F.col("constant") >= LEAST_WORDS), F.xxhash64("leaf", "masked")),
+        F.when(a.isNull() & (F.col("constant") >= LEAST_WORDS) & (F.col("constant") < F.col("n")), F.xxhash64("leaf", "masked")),
     )
-    return lines.select("document", "line", F.explode(templates).alias("template"), "short").where("template is not null")
+    return lines.select("document", "line", "short", F.array_compact(templates).alias("templates"))
 
 
 def similar_lines(documents: DataFrame) -> DataFrame:
@@ -105,51 +102,59 @@ def similar_lines(documents: DataFrame) -> DataFrame:
 
     Different lines are compared once, however many documents have them, and each with a few others only.
     """
-    lines = _parsed(documents).where(F.col("n") * (1 - SAME) >= 0.999).withColumn("cell", F.pmod("leaf", F.lit(CELLS)))
+    leaf = F.xxhash64("n", _without_fields(F.substring_index("raw", " ", DEPTH)))
+    lines = _lines(documents).where(F.col("n") * (1 - SAME) >= 0.999).withColumn("leaf", leaf).withColumn("cell", F.pmod("leaf", F.lit(CELLS)))
     several = lines.groupBy("leaf", "cell").agg(F.min(F.xxhash64("raw")).alias("a"), F.max(F.xxhash64("raw")).alias("b")).where("a != b")
     lines = lines.join(F.broadcast(several.select("cell").distinct()), "cell", "left_semi")
-    lines = lines.select("document", "line", "leaf", _without_fields(F.col("raw")).alias("words"))
-    lines = lines.withColumn("written", F.xxhash64("words")).checkpoint()
-    different = lines.groupBy("leaf", "written").agg(F.min("document").alias("first"), F.first("words").alias("words"))
+    numbers = F.xxhash64(F.regexp_replace("raw", r"\D++", " "))
+    lines = lines.select("document", "line", "leaf", _without_fields(F.col("raw")).alias("words"), numbers.alias("numbers"))
+    lines = lines.withColumn("written", F.xxhash64("words", "numbers")).checkpoint()
+    different = lines.groupBy("leaf", "written", "numbers").agg(F.min("document").alias("first"), F.first("words").alias("words"))
     # The words stay one string until two lines are compared: a list of them takes twice the space.
     different = different.checkpoint()
 
     cut = lambda i: F.floor(F.size("words") * i / RUNS).cast("int")
     runs = [F.xxhash64("leaf", F.lit(i), F.slice("words", cut(i) + 1, cut(i + 1) - cut(i))) for i in range(RUNS)]
-    members = different.select("leaf", "written", "first", F.split("words", " ").alias("words"))
-    members = members.select("leaf", "written", "first", F.explode(F.array("leaf", *runs)).alias("group"))
+    members = different.select("leaf", "written", "numbers", "first", F.split("words", " ").alias("words"))
+    members = members.select("leaf", "written", "first", F.explode(F.array("leaf", F.xxhash64("leaf", "numbers"), *runs)).alias("group"))
     leaders = members.groupBy("group").agg(F.min(F.struct("first", "written")).alias("leader"), F.max("written").alias("a"), F.min("written").alias("b"))
     leaders = leaders.where("a != b").select("group", F.col("leader.first").alias("origin"), F.col("leader.written").alias("other"))
     pairs = members.join(leaders, "group").where("written != other").select("leaf", "written", "other", "origin").distinct()
 
-    pairs = pairs.join(different.select("leaf", "written", "words"), ["leaf", "written"])
-    pairs = pairs.join(different.select("leaf", F.col("written").alias("other"), F.col("words").alias("others")), ["leaf", "other"])
-    pairs = pairs.withColumns({"words": F.split("words", " "), "others": F.split("others", " ")})
+    pairs = pairs.join(different, ["leaf", "written"])
+    others = different.select("leaf", F.col("written").alias("other"), F.col("words").alias("others"), F.col("numbers").alias("other_numbers"))
+    pairs = pairs.join(others, ["leaf", "other"]).withColumns({"words": F.split("words", " "), "others": F.split("others", " ")})
     same = F.filter(F.zip_with("words", "others", lambda a, b: F.when(a == b, a)), lambda x: x.isNotNull())
     pairs = pairs.withColumn("same", same).where(F.size("same") >= SAME * F.size("words"))
-    copies = pairs.where(F.size(F.filter("same", lambda x: x != "\u0000")) >= LEAST_WORDS).groupBy("leaf", "written").agg(F.min("origin").alias("origin"))
+    pairs = pairs.where(F.size(F.filter("same", lambda x: x != "\u0000")) >= LEAST_WORDS)
+    copies = pairs.select("leaf", "written", "other", "origin", "first", (F.col("numbers") != F.col("other_numbers")).alias("varied")).checkpoint()
+    # The first line itself is in one more document.
+    many = copies.where("first != origin").groupBy("leaf", "other").agg(F.count_distinct("first").alias("n")).where(F.col("n") >= MANY - 1)
+    copies = copies.where("not varied").unionByName(copies.where("varied").join(many.select("leaf", "other"), ["leaf", "other"], "left_semi"))
+    copies = copies.groupBy("leaf", "written").agg(F.min("origin").alias("origin"))
     return lines.select("document", "line", "leaf", "written").join(copies, ["leaf", "written"]).where("document > origin").select("document", "line")
 
 
 def recurring_lines(documents: DataFrame) -> DataFrame:
     """(document, lines): positions of the lines that an earlier document has, by template or nearly word by word."""
     ensure_checkpoint_dir(documents.sparkSession)
-    lines = line_templates(documents).checkpoint()
-    found = lines.where("not short").groupBy("template").agg(F.min("document").alias("origin"), F.max("document").alias("last"))
-    least = max(LEAST_DOCUMENTS, COMMON * documents.count())
-    common = lines.where("short").select("template", "document").distinct().groupBy("template").agg(F.min("document").alias("origin"), F.count("*").alias("n"))
-    found = found.where("origin != last").select("template", "origin").union(common.where(F.col("n") >= least).select("template", "origin"))
-    repeated = lines.join(found, "template").where("document != origin")
-    repeated = repeated.select("document", "line").union(similar_lines(documents))
+    lines = line_templates(documents).checkpoint().select("document", "line", "short", F.posexplode("templates").alias("kind", "template"))
+    lines = lines.select("document", "line", "template", (F.col("short") | (F.col("kind") > 0)).alias("by_chance"))
+    shared = lines.groupBy("template").agg(F.min("document").alias("origin"), F.max("document").alias("last")).where("origin != last")
+    repeated = lines.join(shared.select("template", "origin"), "template").checkpoint()
+    by_chance = repeated.where("by_chance")
+    many = by_chance.select("template", "document").distinct().groupBy("template").count().where(F.col("count") >= MANY)
+    repeated = repeated.where("not by_chance").unionByName(by_chance.join(many.select("template"), "template", "left_semi"))
+    repeated = repeated.where("document != origin").select("document", "line").union(similar_lines(documents))
     return repeated.groupBy("document").agg(F.collect_set("line").alias("lines"))
 
 
 def drop_recurring_lines(documents: DataFrame) -> DataFrame:
     """``documents`` without the lines that an earlier document already has.
 
-    Short lines of fewer than four constant words go only if many documents have them.  Lines repeated within
-    one document only are never dropped.
-    Rows with the same doc_id count as one document.  A document that loses all its lines has an empty
+    Short lines, and lines that differ from earlier ones in their numbers or other fields, go only if ``MANY``
+    documents have them.  Lines repeated within one document only are never dropped.
+    Rows with the same doc_id count as one document; those without one come after all others.  A document that loses all its lines has an empty
     text; null texts stay null.  Other columns, and n_chars with them, stay as they are, except that
     n_chars follows the text where the table has it.
     """

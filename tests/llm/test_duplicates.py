@@ -64,7 +64,7 @@ def test_lines_stay_in_their_first_document(spark):
     texts = {r.doc_id: r.text for r in got.collect()}
     assert got.columns == ["doc_id", "text", "line"] and got.count() == len(rows)
     assert texts[3] == f"{prose(4, 20)}\nthe end" and texts[1] == rows[1][1] and texts[2] == longer
-    assert texts[5] == "" and texts[6] == rows[4][1] and texts[7] == prose(7, 9)
+    assert texts[5] == "" and texts[6] == rows[4][1] and texts[7] == rows[5][1]
     assert texts[8] == rows[6][1] and texts[9] is None and texts[10] == ""
 
 
@@ -76,13 +76,49 @@ def test_lines_with_scattered_fields_are_copies(spark):
     assert {r.doc_id: r.text for r in got.collect()} == {0: "\n".join(lines[0]), 1: "", 2: "", 3: ""}
 
 
-def test_numbers_are_fields_in_long_lines_too(spark):
+def test_numbers_are_fields_where_many_documents_have_the_line(spark):
     words = prose(22, 20).split()
-    notice = lambda *numbers: " ".join([*words[:4], *numbers[:2], *words[6:17], *numbers[2:], words[19]])
+    notice = lambda i: " ".join([*words[:4], f"{i}", f"May{i * 7}", *words[6:17], f"{i * i}", f"x{i}", words[19]])
     row = "sales by month and region " + " ".join(["{}"] * 15)
-    texts = [notice("3", "May7", "81", "x5"), notice("12", "June9", "4", "y66"), row.format(*range(15)), row.format(*range(20, 35)), " ".join(map(str, range(20))), " ".join(map(str, range(30, 50)))]
-    got = line_dedup.drop_recurring_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
-    assert {r.doc_id: r.text for r in got.collect()} == dict(enumerate(texts)) | {1: "", 3: ""}
+    lines = lambda i: [notice(i), f"page {i} of the long report", row.format(*range(i, i + 15)), " ".join(map(str, range(i, i + 20)))]
+    for documents in (line_dedup.MANY - 1, line_dedup.MANY):
+        texts = {i: "\n".join(lines(i)) for i in range(documents)}
+        got = line_dedup.drop_recurring_lines(spark.createDataFrame(list(texts.items()), "doc_id long, text string"))
+        want = {i: lines(i)[3] for i in texts} | {0: texts[0]} if documents == line_dedup.MANY else texts
+        assert {r.doc_id: r.text for r in got.collect()} == want
+
+
+def test_facts_that_differ_in_numbers_stay(spark):
+    long = "In {} the town by the river had {} people, two schools and a market that opened on every day of the week"
+    texts = ["In 2019 the town had 3400 people.\n" + long.format(2019, 3400), "In 1950 the town had 120 people.\n" + long.format(1950, 120)]
+    alone = [(i, t) for i, t in enumerate(texts)]
+    for rows in (alone, alone + [(i, "") for i in range(2, 3000)]):  # documents without such lines change nothing
+        got = line_dedup.drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+        assert {r.doc_id: r.text for r in got.collect()} == dict(rows)
+
+
+def test_recurring_lines_equal_a_plain_count(spark):
+    r = random.Random(9)
+    line = lambda: " ".join(r.choice(["the", "cat", "sat", str(r.randrange(3))]) for _ in range(r.choice((2, 5, 6))))
+    texts = {i: [line() for _ in range(12)] for i in range(60)}
+    masked = lambda x: tuple("" if w.isdigit() else w for w in x.split())
+    written, fields = {}, {}
+    for i, lines in texts.items():
+        for x in lines:
+            written.setdefault(x, set()).add(i)
+            fields.setdefault(masked(x), set()).add(i)
+
+    def goes(i, x):
+        constant = sum(map(bool, masked(x)))
+        if constant < line_dedup.LEAST_WORDS:
+            return constant > 0 and len(written[x]) >= line_dedup.MANY and i > min(written[x])
+        varied = constant < len(x.split()) and len(fields[masked(x)]) >= line_dedup.MANY and i > min(fields[masked(x)])
+        return i > min(written[x]) or varied
+
+    want = {i: "\n".join(x for x in lines if not goes(i, x)) for i, lines in texts.items()}
+    rows = [(i, "\n".join(lines)) for i, lines in texts.items()]
+    got = line_dedup.drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: r.text for r in got.collect()} == want != dict(rows)
 
 
 def test_lines_of_few_words_are_compared_as_written(spark):
