@@ -1,6 +1,6 @@
 """Identify the languages of a text as a mixture, by expectation-maximisation over character n-grams.
 
-Each language is a distribution over character trigrams.  A text is taken as drawn from a mix of a few
+Each language is a distribution over character trigrams.  A text is taken as drawn from a mix of some
 of them; expectation-maximisation finds the proportions.  More languages always fit better, so a set of
 languages wins only if its likelihood gains more than a penalty for each further language.
 """
@@ -27,9 +27,9 @@ MOST_TRAINING = 50_000
 #: Trigrams are told apart by a hash of so many bits.
 HASH_BITS = 16
 
-#: Languages a text may mix, rounds of expectation-maximisation, and log-likelihood that a further
-#: language must add, in units of log(number of trigrams).
-MOST_MIXED, ROUNDS, PENALTY = 4, 12, 5.0
+#: Rounds of expectation-maximisation, and log-likelihood that a further language must add, in units of
+#: log(number of trigrams).
+ROUNDS, PENALTY = 12, 5.0
 
 
 def trigrams(text: str | None) -> np.ndarray:
@@ -59,7 +59,7 @@ class LanguageModel:
         best = [int(np.argmax(alone))]
         shares, likelihood = np.ones(1), alone[best[0]]
         penalty = PENALTY * np.log(counts.sum() + 1)
-        while len(best) < min(MOST_MIXED, len(self.names)):
+        while len(best) < len(self.names):
             # The language to try next is the one that gains most where the present mix explains least.
             mix = likely[:, best] @ shares
             gain = counts @ np.log(0.9 * mix[:, None] + 0.1 * likely)

@@ -24,8 +24,12 @@ from cohortcast.llm.common import bounded_sample
 
 ship_with_tasks(__name__)
 
-#: Labelled findings the forest is trained on, and texts the dictionary is taken from, at most.
-MOST_LABELLED, MOST_DICTIONARY = 50_000, 2_000
+#: Labelled findings the forest is trained on, at most.
+MOST_LABELLED = 50_000
+
+#: Share of the documents that have a dictionary word, at least.  It bounds the dictionary, however many documents
+#: there are: to the different words of an average document, divided by this share.
+COMMON = 0.001
 
 TREES, DEPTH = 40, 10
 
@@ -80,21 +84,29 @@ def described(text: str, start: int, end: int, path: str | None, dictionary: fro
     ]
 
 
-def common_words(documents: DataFrame, least: int = 20) -> frozenset[str]:
-    """The dictionary: words of 4 to 12 letters found at least ``least`` times in a sample of the texts."""
-    words = F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"\b[a-z]{4,12}\b"), F.lit(0)))
-    counts = bounded_sample(documents.select("doc_id", "text"), "doc_id", MOST_DICTIONARY).select(words.alias("word")).groupBy("word").count()
-    return frozenset(r.word for r in counts.where(F.col("count") >= least).orderBy(F.desc("count"), "word").limit(20_000).collect())
+def common_words(documents: DataFrame, least: float = COMMON) -> frozenset[str]:
+    """The dictionary: words of 4 to 12 letters that two documents, and the share ``least`` of all, have."""
+    words = F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"\b[a-z]{4,12}\b"), F.lit(0))))
+    counts = documents.select(words.alias("word")).groupBy("word").count()
+    return frozenset(r.word for r in counts.where(F.col("count") >= max(2, least * documents.count())).select("word").collect())
+
 
+def fit(labelled: DataFrame, dictionary: frozenset[str]) -> RandomForestClassificationModel | float:
+    """Train on ``labelled`` findings: text, path, start, end (characters) and is_secret; at most ``MOST_LABELLED``.
 
-def fit(labelled: DataFrame, dictionary: frozenset[str]) -> RandomForestClassificationModel:
-    """Train on ``labelled`` findings: text, path, start, end (characters) and is_secret; at most ``MOST_LABELLED``."""
+    Findings without a text, place or label teach nothing.  If the others are all secrets or all harmless, there is
+    nothing to tell apart: every candidate then has the probability returned, 1 or 0; 0 without any findings.
+    """
 
     @F.pandas_udf("array<double>")
     def features(text: pd.Series, path: pd.Series, start: pd.Series, end: pd.Series) -> pd.Series:
         return pd.Series([described(*row, dictionary) for row in zip(text, start, end, path, strict=True)])
 
-    rows = bounded_sample(labelled.where("text is not null and is_secret is not null"), "text", MOST_LABELLED).select(
+    usable = labelled.dropna(subset=["text", "start", "end", "is_secret"]).where("0 <= start and start < end and end <= length(text)")
+    kinds = {r.is_secret for r in usable.select("is_secret").distinct().collect()}
+    if len(kinds) < 2:
+        return float(True in kinds)
+    rows = bounded_sample(usable, "text", MOST_LABELLED).select(
         array_to_vector(features("text", "path", "start", "end")).alias("features"), F.col("is_secret").cast("double").alias("label")
     )
     return RandomForestClassifier(numTrees=TREES, maxDepth=DEPTH, seed=1).fit(rows)
@@ -119,7 +131,8 @@ def find_secrets(documents: DataFrame, labelled: DataFrame, path: str = "source"
 
     The secret itself is given by its place and hash only, so that the result can be passed around.  A
     candidate counts as a secret if the forest gives it a probability of at least ``least``.  Null and
-    empty texts have none; repeated rows are reported each.  Other columns are not read.
+    empty texts have none; repeated rows are reported each.  Other columns are not read.  Without labelled
+    secrets nothing is found, and without labelled false positives every candidate is.
     """
     dictionary = common_words(documents)
     forest = fit(labelled, dictionary)
@@ -129,5 +142,8 @@ def find_secrets(documents: DataFrame, labelled: DataFrame, path: str = "source"
         "doc_id", "start", "end", array_to_vector("features").alias("features"),
         F.sha2(F.substring("text", F.col("start") + 1, F.col("end") - F.col("start")).cast("binary"), 256).alias("secret_sha256"),
     )
-    judged = forest.transform(rows).withColumn("probability", vector_to_array("probability")[1])
+    if isinstance(forest, float):
+        judged = rows.withColumn("probability", F.lit(forest))
+    else:
+        judged = forest.transform(rows).withColumn("probability", vector_to_array("probability")[1])
     return judged.where(F.col("probability") >= least).select("doc_id", "start", "end", "probability", "secret_sha256")

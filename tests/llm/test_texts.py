@@ -70,6 +70,15 @@ def test_models_take_odd_texts_and_empty_tables(spark):
     assert {name for name, _ in known.mixture("the thing with that " * 40 + "und der die schön ist " * 40)} == {"en", "de"}
 
 
+def test_a_text_may_mix_many_languages(spark):
+    letters = ["abcde", "fghij", "klmno", "pqrst", "uvwxy", "αβγδε", "абвгд"]  # made-up languages
+    r = random.Random(4)
+    prose = lambda own: " ".join("".join(r.choices(own, k=5)) for _ in range(300))
+    model = language.fit(spark.createDataFrame([(own, prose(own)) for own in letters], "lang string, text string"))
+    found = model.mixture(" ".join(map(prose, letters)))
+    assert {name for name, _ in found} == set(letters) and all(abs(share - 1 / 7) < 0.02 for _, share in found)
+
+
 PAGES = [  # made-up pages
     (f"<nav><a href=/>Home {i}</a></nav><article><h1>Title {i}</h1><p>Some words &amp; more, number {i}.<br>And on.</p></article><footer>Made by us {i}</footer>", f"Title {i}\nSome words & more, number {i}. And on.")
     for i in range(30)
@@ -124,3 +133,21 @@ def test_shards_have_no_gaps_and_only_the_new_one_gains(spark):
     assert all((x.size, x.text_crc32) == (2 * (x.doc_id % 5) + 1, zlib.crc32(("é" * (x.doc_id % 5)).encode())) for x in got if x.doc_id not in (5, None))
     heavier = sharding.place(spark.createDataFrame(rows, "doc_id long, text string"), "doc_id", (((3.0, 1.0),), ((0.0, 1.0),)))
     assert {r.shard for r in heavier.collect()} == {0, 1, 3}
+
+
+def test_secrets_without_usable_labels(spark):
+    text = 'token = "0f3a9c1b7d5e2468ace013579bdf"'  # made up for the test
+    documents = spark.createDataFrame([(1, text, None), (2, None, None)], "doc_id long, text string, source string")
+    found = lambda *labels: secret_scan.find_secrets(
+        documents, spark.createDataFrame([(text, None, *x) for x in labels], "text string, path string, start int, end int, is_secret boolean")
+    ).count()
+    assert found() == found((9, 37, False)) == found((None, 37, True), (9, 37, None), (9, 999, True)) == 0
+    assert found((9, 37, True), (None, None, False)) == 1
+
+
+def test_the_dictionary_counts_all_documents(spark):
+    texts = ["Common words common"] * 3 + ["rare words"] * 2 + ["single", None, ""] + ["other"] * 4000
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert secret_scan.common_words(documents) == {"words", "other"}
+    assert secret_scan.common_words(documents.where("doc_id < 8")) == {"common", "rare", "words"}
+    assert secret_scan.common_words(documents.limit(0)) == frozenset()
