@@ -85,7 +85,7 @@ def line_templates(documents: DataFrame) -> DataFrame:
     lines = lines.withColumns({"a": end(1), "b": end(2), "c": end(3), "end": F.octet_length("masked"), "bytes": F.col("masked").cast("binary")})
     run = lambda start, stop: F.substring("bytes", start + 1, stop - start)
     a, b, c, last, zero = F.col("a"), F.col("b"), F.col("c"), F.col("end"), F.lit(0)
-    # Null where a line has no such template.
+    # Null where a line has no such template.  A plain array is compiled, and nothing in it is computed twice.
     templates = F.array(
         F.xxhash64(F.lit(0), "raw"),
         F.when(a.isNotNull(), F.xxhash64("leaf", F.lit(1), run(a, last))),
@@ -94,7 +94,7 @@ def line_templates(documents: DataFrame) -> DataFrame:
         F.when(a.isNotNull(), F.xxhash64("leaf", F.lit(4), run(zero, c))),
         F.when(a.isNull() & (F.col("constant") >= LEAST_WORDS) & (F.col("constant") < F.col("n")), F.xxhash64("leaf", "masked")),
     )
-    return lines.select("document", "line", "short", F.array_compact(templates).alias("templates"))
+    return lines.select("document", "line", "short", templates.alias("templates"))
 
 
 def similar_lines(documents: DataFrame) -> DataFrame:
@@ -106,8 +106,9 @@ def similar_lines(documents: DataFrame) -> DataFrame:
     lines = _lines(documents).where(F.col("n") * (1 - SAME) >= 0.999).withColumn("leaf", leaf).withColumn("cell", F.pmod("leaf", F.lit(CELLS)))
     several = lines.groupBy("leaf", "cell").agg(F.min(F.xxhash64("raw")).alias("a"), F.max(F.xxhash64("raw")).alias("b")).where("a != b")
     lines = lines.join(F.broadcast(several.select("cell").distinct()), "cell", "left_semi")
-    numbers = F.xxhash64(F.regexp_replace("raw", r"\D++", " "))
-    lines = lines.select("document", "line", "leaf", _without_fields(F.col("raw")).alias("words"), numbers.alias("numbers"))
+    lines = lines.select("document", "line", "leaf", "raw", _without_fields(F.col("raw")).alias("words"))
+    numbers = F.when(F.contains("words", F.lit("\u0000")), F.xxhash64(F.regexp_replace("raw", r"\D++", " "))).otherwise(0)
+    lines = lines.withColumn("numbers", numbers).drop("raw")
     lines = lines.withColumn("written", F.xxhash64("words", "numbers")).checkpoint()
     different = lines.groupBy("leaf", "written", "numbers").agg(F.min("document").alias("first"), F.first("words").alias("words"))
     # The words stay one string until two lines are compared: a list of them takes twice the space.
@@ -139,7 +140,7 @@ def recurring_lines(documents: DataFrame) -> DataFrame:
     """(document, lines): positions of the lines that an earlier document has, by template or nearly word by word."""
     ensure_checkpoint_dir(documents.sparkSession)
     lines = line_templates(documents).checkpoint().select("document", "line", "short", F.posexplode("templates").alias("kind", "template"))
-    lines = lines.select("document", "line", "template", (F.col("short") | (F.col("kind") > 0)).alias("by_chance"))
+    lines = lines.where("template is not null").select("document", "line", "template", (F.col("short") | (F.col("kind") > 0)).alias("by_chance"))
     shared = lines.groupBy("template").agg(F.min("document").alias("origin"), F.max("document").alias("last")).where("origin != last")
     repeated = lines.join(shared.select("template", "origin"), "template").checkpoint()
     by_chance = repeated.where("by_chance")
