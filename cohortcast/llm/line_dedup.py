@@ -71,13 +71,13 @@ def _lines(documents: DataFrame) -> DataFrame:
 def line_templates(documents: DataFrame) -> DataFrame:
     """(document, line, short, templates): the hashed templates of every line, the line as it is written first.
 
-    ``short`` marks lines that may recur by chance.  Those without letters, such as brackets and numbers, are left out.
+    ``short`` marks lines that may recur by chance.  Those without letters, such as brackets and numbers, have no
+    templates; a filter here would make Spark look for the words with digits once more.
     """
     lines = _lines(documents).withColumn("masked", _without_fields(F.col("raw")))
     constant = F.col("n") - F.octet_length("masked") + F.octet_length(F.replace("masked", F.lit("\u0000"), F.lit("")))
     lines = lines.withColumns({"constant": constant, "leaf": F.xxhash64("n", F.substring_index("masked", " ", DEPTH))})
     lines = lines.withColumn("short", (F.col("constant") < LEAST_WORDS) & (F.octet_length("raw") < LONG_BYTES))
-    lines = lines.where(~F.col("short") | F.col("raw").rlike(r"\p{L}"))
     # The runs keep enough constant words whichever is left out.
     runs = (F.col("n") >= LONG) & (F.col("constant") >= LEAST_WORDS + F.ceil(F.col("n") / 4))
     # The four runs of a long line end at these bytes; the last one takes the words that are left over.
@@ -87,7 +87,7 @@ def line_templates(documents: DataFrame) -> DataFrame:
     a, b, c, last, zero = F.col("a"), F.col("b"), F.col("c"), F.col("end"), F.lit(0)
     # Null where a line has no such template.  A plain array is compiled, and nothing in it is computed twice.
     templates = F.array(
-        F.xxhash64(F.lit(0), "raw"),
+        F.when(~F.col("short") | F.col("raw").rlike(r"\p{L}"), F.xxhash64(F.lit(0), "raw")),
         F.when(a.isNotNull(), F.xxhash64("leaf", F.lit(1), run(a, last))),
         F.when(a.isNotNull(), F.xxhash64("leaf", F.lit(2), run(zero, a), run(b, last))),
         F.when(a.isNotNull(), F.xxhash64("leaf", F.lit(3), run(zero, b), run(c, last))),
