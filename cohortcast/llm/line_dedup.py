@@ -56,8 +56,9 @@ def _document() -> Column:
 
 def _without_fields(words: Column) -> Column:
     """Words with each one that holds a digit replaced by a mark."""
-    # Matches begin at the start of a word only, so no word is searched once for each of its letters.
-    return F.regexp_replace(words, r"(?<!\S)[^\s\d]*+\d\S*+", "\u0000")
+    # A match begins with the space before a word, so no word is searched once for each of its letters.
+    marked = F.regexp_replace(F.concat(F.lit(" "), words), r" [^ \d]*+\d[^ ]*+", " \u0000")
+    return F.when(words.rlike(r"\d"), F.substring(marked, 2, (1 << 31) - 1)).otherwise(words)
 
 
 def _lines(documents: DataFrame) -> DataFrame:
