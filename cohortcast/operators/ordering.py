@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructType
 
 from cohortcast.session import ensure_checkpoint_dir
 
@@ -55,3 +57,37 @@ def page_of_groups(df: DataFrame, key: str, page_no: int, page_size: int, pos_co
     w = Window.orderBy(F.col(key).asc())
     keys = keys.withColumn(pos_col, (F.lit(skip) + F.row_number().over(w)).cast("bigint"))
     return df.join(F.broadcast(keys), key, "inner")
+
+
+@dataclass(frozen=True)
+class OrderedCopy:
+    """A report written in order, in folders of ``block_rows`` consecutive positions.
+
+    Paging through a long report sorts it once: every page, however late, is then read from the one or
+    few folders that its positions fall in.
+    """
+
+    path: str
+    schema: StructType
+    rows: int
+    block_rows: int
+
+    def page(self, spark: SparkSession, page_no: int, page_size: int) -> DataFrame:
+        """Rows ``(page_no - 1) * page_size + 1 .. page_no * page_size``, with their positions in ``pos``."""
+        first, last = (page_no - 1) * page_size + 1, page_no * page_size
+        blocks = F.col("_block").between((first - 1) // self.block_rows, (last - 1) // self.block_rows)
+        rows = spark.read.schema(self.schema).parquet(self.path)
+        return rows.where(blocks & F.col("pos").between(first, last)).drop("_block")
+
+    def last_page(self, page_size: int) -> int:
+        """Number of the last page; 1 for an empty report."""
+        return max(1, -(-self.rows // page_size))
+
+
+def write_ordered(df: DataFrame, order: Sequence[Column], path: str, block_rows: int = 1_000_000) -> OrderedCopy:
+    """Write ``df`` in ``order`` (which must be a total order) to ``path``, a folder that does not exist yet."""
+    placed = global_positions(df, order).withColumn("_block", F.floor((F.col("pos") - 1) / block_rows).cast("long"))
+    placed.write.partitionBy("_block").parquet(path)
+    schema = StructType([f for f in placed.schema.fields if f.name != "_block"]).add("_block", LongType())
+    rows = df.sparkSession.read.schema(schema).parquet(path).count()
+    return OrderedCopy(path, schema, rows, block_rows)

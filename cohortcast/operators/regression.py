@@ -86,32 +86,36 @@ def _design(pdf: pd.DataFrame, degree: int) -> tuple[np.ndarray, np.ndarray, np.
 
 def descend(G: np.ndarray, b: np.ndarray, n: np.ndarray, step: float, max_iter: int,
             tol: float) -> tuple[np.ndarray, np.ndarray]:
-    """Vectorised gradient descent over groups; converged groups are frozen."""
-    m, p = b.shape
-    w = np.zeros((m, p))
-    w[:, -1] = 1.0
-    iters = np.full(m, max_iter, dtype=np.int64)
-    active = np.ones(m, dtype=bool)
-    nn = np.where(n > 0, n, np.nan)[:, None]
+    """Vectorised gradient descent over groups; a group that has settled drops out.
+
+    In the eigenbasis of a group's matrix each coordinate descends by itself and lengths stay as they
+    are, so a step takes a few products of numbers and no product with a matrix.  A group without rows
+    or with a descent that diverges has no weights (NaN) and counts as having taken all steps.
+    """
+    w = np.full(b.shape, np.nan)
+    iters = np.full(len(b), max_iter, dtype=np.int64)
+    groups = np.flatnonzero((n > 0) & np.isfinite(G).all(axis=(1, 2)) & np.isfinite(b).all(axis=1))
+    values, basis = np.linalg.eigh(G[groups])
+    size = n[groups, None]
+    slope, pull = values / size, np.einsum("nji,nj->ni", basis, b[groups]) / size
+    z = basis[:, -1, :]  # the start: all weights 0 but the intercept, which is 1
+    ends = np.full(z.shape, np.nan)
+    left = np.arange(len(groups))
     with np.errstate(all="ignore"):
         for t in range(1, max_iter + 1):
-            idx = np.nonzero(active)[0]
-            if idx.size == 0:
+            if not left.size:
                 break
-            wa = w[idx]
-            grad = (np.einsum("nij,nj->ni", G[idx], wa) - b[idx]) / nn[idx]
-            new = wa - (step / np.sqrt(t)) * grad
-            w[idx] = new
-            if t > 1:
-                diff = np.linalg.norm(new - wa, axis=1)
-                done = diff < tol * np.maximum(np.linalg.norm(new, axis=1), 1.0)
-                finished = idx[done]
-                iters[finished] = t
-                active[finished] = False
-            bad = ~np.isfinite(new).all(axis=1)
-            if bad.any():
-                # It diverges: no later step can settle, so it counts as having taken them all.
-                active[idx[bad]] = False
+            move = (step / np.sqrt(t)) * (slope * z - pull)
+            z = z - move
+            settled = np.linalg.norm(move, axis=1) < tol * np.maximum(np.linalg.norm(z, axis=1), 1.0)
+            settled &= t > 1
+            going = ~settled & np.isfinite(z).all(axis=1)
+            if not going.all():
+                ends[left[settled]] = z[settled]
+                iters[groups[left[settled]]] = t
+                z, slope, pull, left = z[going], slope[going], pull[going], left[going]
+        ends[left] = z
+        w[groups] = np.einsum("nij,nj->ni", basis, ends)
     return w, iters
 
 

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortcast.operators import ordering
 from cohortcast.operators.reports import text_search
+from cohortcast.session import output_dir
 from cohortcast.sources.tables import read_table
 
 REPORT_RUN = "nba-2016-mean"
@@ -33,6 +36,17 @@ def page_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return ordering.page(_points_report(spark, data_dir), report_order(), 3, 50).select("pos", "line_no", "player_id", "predicted")
 
 
+def last_report_page(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The last page of 50 rows of the ordered points report: the lowest forecasts.
+
+    The report is written in order once, and the page reads only its own part of that copy.  Each run
+    writes a copy of its own, so pages of an earlier one stay readable.
+    """
+    path = output_dir(spark, f"ordered_report/{uuid.uuid4().hex}", data_dir)
+    copy = ordering.write_ordered(_points_report(spark, data_dir), report_order(), path)
+    return copy.page(spark, copy.last_page(50), 50).select("pos", "line_no", "player_id", "predicted")
+
+
 def page_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The second page of ten players (ascending id) with all their forecast lines."""
     lines = read_table(spark, data_dir, "forecast_runs").filter(F.col("run_id") == REPORT_RUN)

@@ -11,6 +11,8 @@ SORT_REPORT_SQL = _ORDERED + "\nSELECT * FROM r"
 
 PAGE_ROWS_SQL = _ORDERED + "\nSELECT * FROM r WHERE pos BETWEEN 101 AND 150"
 
+LAST_REPORT_PAGE_SQL = _ORDERED + "\nSELECT * FROM r WHERE (pos - 1) // 50 = (SELECT (max(pos) - 1) // 50 FROM r)"
+
 PAGE_GROUPS_SQL = """
 WITH g AS (
     SELECT player_id, row_number() OVER (ORDER BY player_id) AS group_pos

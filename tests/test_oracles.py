@@ -57,6 +57,7 @@ CASES = {
     "customer_holdout_score": (customers.customer_holdout_score, customers_sql.CUSTOMER_HOLDOUT_SCORE_SQL),
     "sort_report": (reports.sort_report, reports_sql.SORT_REPORT_SQL),
     "page_rows": (reports.page_rows, reports_sql.PAGE_ROWS_SQL),
+    "last_report_page": (reports.last_report_page, reports_sql.LAST_REPORT_PAGE_SQL),
     "page_groups": (reports.page_groups, reports_sql.PAGE_GROUPS_SQL),
     "batting_upsert": (feeds.batting_upsert, feeds_sql.BATTING_UPSERT_SQL),
     "batting_stream_upsert": (feeds.batting_stream_upsert, feeds_sql.BATTING_UPSERT_SQL),

@@ -46,6 +46,25 @@ def test_pages_cover_every_row_once(spark):
     assert sorted(seen) == [(i + 1, r[0]) for i, r in enumerate(_expected(rows))]
 
 
+def test_a_late_page_of_an_ordered_copy_reads_only_its_own_part(spark, tmp_path):
+    rows = _rows()
+    df = spark.createDataFrame(rows, "line_no bigint, player_id string, predicted double").repartition(5)
+    copy = ordering.write_ordered(df, _order(), str(tmp_path / "copy"), block_rows=100)
+    wanted = [(i + 1, r[0]) for i, r in enumerate(_expected(rows))]
+    pages = [copy.page(spark, p, 30).collect() for p in range(1, copy.last_page(30) + 1)]
+    assert sorted((r.pos, r.line_no) for page in pages for r in page) == wanted
+    assert len(pages) == 17 and all(len(page) == 30 for page in pages[:-1])
+    for part in (tmp_path / "copy").glob("_block=[0-3]/*.parquet"):
+        part.write_bytes(b"not to be read")
+    assert sorted((r.pos, r.line_no) for r in copy.page(spark, 15, 30).collect()) == wanted[420:450]
+
+
+def test_an_empty_report_has_one_empty_page(spark, tmp_path):
+    df = spark.createDataFrame([], "line_no bigint, player_id string, predicted double")
+    copy = ordering.write_ordered(df, _order(), str(tmp_path / "copy"))
+    assert copy.last_page(50) == 1 and copy.page(spark, 1, 50).count() == 0
+
+
 BATTING = "player_id string, year_id int, stint int, g int, ingested_at timestamp"
 
 

@@ -75,3 +75,39 @@ def test_poly_features_expression(spark):
 def test_a_diverging_group_takes_all_steps():
     moments = np.array([[[1e9, 0.0], [0.0, 1.0]]])
     assert regression.descend(moments, np.array([[1.0, 1.0]]), np.array([1.0]), 0.005, 3000, 0.001)[1].tolist() == [3000]
+
+
+def _step_by_step(G, b, n, step, max_iter, tol):
+    """One group's descent as the recurrence is written."""
+    w = np.array([0.0] * (len(b) - 1) + [1.0])
+    for t in range(1, max_iter + 1):
+        new = w - step / np.sqrt(t) * (G @ w - b) / n
+        settled = t > 1 and np.linalg.norm(new - w) < tol * max(np.linalg.norm(new), 1)
+        w = new
+        if settled:
+            return w, t
+    return w, max_iter
+
+
+@pytest.mark.parametrize("settings", [QUADRATIC_CURVE, CUBIC_CURVE])
+def test_descent_equals_the_recurrence(settings):
+    rng = np.random.default_rng(3)
+    designs = []
+    for rows in [1, 2, 3, *rng.integers(4, 60, 60)]:
+        age = rng.integers(18, 45, rows).astype(float)
+        powers = [age] + [age**j / 10.0**j for j in range(2, settings.degree + 1)] + [np.ones(rows)]
+        designs.append((np.stack(powers, axis=1), rng.integers(0, 150, rows).astype(float)))
+    G, b = np.stack([x.T @ x for x, _ in designs]), np.stack([x.T @ y for x, y in designs])
+    n = np.array([float(len(y)) for _, y in designs])
+    limits = settings.step, settings.max_iter, settings.tol
+    weights, steps = regression.descend(G, b, n, *limits)
+    wanted = [_step_by_step(*group, *limits) for group in zip(G, b, n, strict=True)]
+    assert steps.tolist() == [t for _, t in wanted]
+    np.testing.assert_allclose(weights, [w for w, _ in wanted], rtol=1e-8, atol=1e-8)
+
+
+def test_descent_of_groups_without_rows_or_with_infinite_sums():
+    G = np.stack([np.zeros((2, 2)), np.full((2, 2), np.inf), np.eye(2)])
+    weights, steps = regression.descend(G, np.zeros((3, 2)), np.array([0.0, 1.0, 1.0]), 0.005, 50, 0.001)
+    assert np.isnan(weights[:2]).all() and np.isfinite(weights[2]).all()
+    assert steps[:2].tolist() == [50, 50]
