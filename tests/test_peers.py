@@ -94,3 +94,12 @@ def test_forecast_without_self_drops_own_outcomes(spark):
                for r in peers.peer_mean_forecast(p, COLS, 2015, BAND, ["value"], include_self=False).collect()}
     assert with_self["a"] == (34.0, 2)
     assert without["a"] == (18.0, 1)
+
+
+def test_late_pairing_equals_the_edge_list(panel):
+    """Outcomes joined before peers are paired with current rows are those of the listed edges."""
+    edges, factored = peers.match_edges(panel, COLS, 2015, BAND), peers.factored_matches(panel, COLS, 2015, BAND)
+    for attach in (peers.peer_history, peers.peer_next_age):
+        listed, late = (attach(e, panel, COLS, ["value"]) for e in (edges, factored))
+        assert listed.columns == late.columns
+        assert sorted(listed.collect()) == sorted(late.collect())
