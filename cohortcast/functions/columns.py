@@ -115,33 +115,6 @@ def nearest_centre_sql(features: Sequence[str], centres: Sequence[tuple[int, Seq
             f"element_at({ids}, CAST(array_position({arr}, array_min({arr})) AS INT)) END")
 
 
-def centre_distances_sql(features: Sequence[str], centres: Sequence[tuple[int, Sequence[float]]],
-                         doubles: bool = False) -> str:
-    """SQL for the array of squared distances to each centre (centres in id order).
-
-    The centres are array literals.  Spark passes an array literal to generated code as a
-    reference object instead of inlining its values, so the code of this expression is the same
-    for any centre values: an iterative job that re-labels points with new centres every round
-    reuses its compiled code.  A centre with a missing coordinate has a null distance.  With
-    ``doubles`` the feature columns are known to be doubles and are not cast.
-    """
-    ordered = sorted(centres, key=lambda c: c[0])
-    xs = [quote_name(f) if doubles else f"CAST({quote_name(f)} AS DOUBLE)" for f in features]
-    if len(xs) == 2:
-        # Two coordinates: one array per coordinate and zip_with, the cheapest lambda.
-        ax = "array(" + ", ".join(sql_double(c[0]) for _, c in ordered) + ")"
-        ay = "array(" + ", ".join(sql_double(c[1]) for _, c in ordered) + ")"
-        x, y = xs
-        return f"zip_with({ax}, {ay}, (a, b) -> ({x} - a) * ({x} - a) + ({y} - b) * ({y} - b))"
-    structs = []
-    for _, centre in ordered:
-        fields = ", ".join(f"'x{i}', {sql_double(v)}" for i, v in enumerate(centre))
-        structs.append(f"named_struct({fields})")
-    arr = "array(" + ", ".join(structs) + ")"
-    body = " + ".join(f"({x} - c.x{i}) * ({x} - c.x{i})" for i, x in enumerate(xs))
-    return f"transform({arr}, c -> {body})"
-
-
 def nearest_from_distances_sql(distances: str, centres: Sequence[tuple[int, Sequence[float]]]) -> str:
     """Id of the smallest distance in an array column (first occurrence, so the lower id wins)."""
     ids = "array(" + ", ".join(str(int(c[0])) for c in sorted(centres, key=lambda c: c[0])) + ")"

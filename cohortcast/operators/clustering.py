@@ -12,20 +12,22 @@ collects at most k summary rows on the driver.
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from decimal import localcontext
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
-from cohortcast.functions.columns import (
-    centre_distances_sql,
-    nearest_centre,
-    quote_name,
-)
+from cohortcast._shipping import ship_with_tasks
+from cohortcast.functions.columns import nearest_centre, quote_name
+
+ship_with_tasks(__name__)
 
 # Point-to-centre distances that make a task of a refinement round worthwhile, and those that make it long.
 LEAST_DISTANCES, MOST_DISTANCES = 100_000, 50_000_000
@@ -154,6 +156,40 @@ def _reach(drift: float) -> float:
     return 2.0 ** math.ceil(math.log2(2 * drift)) if drift else 0.0
 
 
+def _labeller(features: Sequence[str], run: str | None, runs: Sequence[int], table: np.ndarray, ids: np.ndarray, changed: bool):
+    """Labels Arrow batches of points with the nearest centre of their run; ties go to the first.
+
+    ``table`` has the coordinates by run and centre, NaN where there is none.
+    """
+    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            xs = [batch.column(f).to_numpy(zero_copy_only=False) for f in features]
+            row = np.searchsorted(runs, batch.column(run).to_numpy(zero_copy_only=False)) if run else 0
+            first = np.full(len(batch), np.inf)
+            second, at = first.copy(), np.zeros(len(batch), np.int64)
+            for j in range(table.shape[1]):
+                square = 0.0
+                for i, x in enumerate(xs):
+                    gap = x - table[row, j, i]
+                    square = square + gap * gap
+                closer = square < first
+                second = np.fmin(second, np.where(closer, first, square))
+                at[closer] = j
+                first = np.fmin(first, square)
+            new = pa.array(ids[row, at], pa.int32(), mask=np.isinf(first))
+            if changed:
+                batch = pa.RecordBatch.from_arrays([*batch.columns, new], [*batch.schema.names, "_new"])
+                yield batch.filter(pc.not_equal(batch.column("_k"), new))
+            else:
+                first, second = np.sqrt(first), np.sqrt(second)
+                alone = np.isinf(second)
+                second[alone] = 0.0
+                gap = np.where(alone, np.inf, second - first - SLACK * (1 + first + second))
+                yield pa.RecordBatch.from_arrays([*batch.columns, new, pa.array(gap)], [*batch.schema.names, "_k", "_gap"])
+
+    return label
+
+
 class _BoundedRounds:
     """Cluster sums of Lloyd's rounds, from the points that may have changed cluster only.
 
@@ -170,25 +206,27 @@ class _BoundedRounds:
         self.kept: DataFrame | None = None
         self.round = 0
 
-    def _near(self, pts: DataFrame, centres: Mapping[int, Centres]) -> DataFrame:
-        """Points with the ids of the centres and the squared distance to each."""
+    def _measured(self, pts: DataFrame, centres: Mapping[int, Centres], changed: bool) -> DataFrame:
+        """Points with their nearest centre: all with ``_k`` and ``_gap``, or those that ``changed`` from ``_k`` to ``_new``."""
+        width = max(len(cs) for cs in centres.values())
+        table = np.full((len(centres), width, len(self.features)), np.nan)
+        ids = np.zeros((len(centres), width), np.int32)
+        for i, run in enumerate(sorted(centres)):
+            for j, (cluster, xs) in enumerate(centres[run]):
+                ids[i, j], table[i, j] = cluster, [np.nan if x is None else x for x in xs]
+        own = [*self.keys, *self.features, "_w"]
         if self.run:
-            lists = _centre_lists(pts.sparkSession, self.features, centres, self.run)
-            return pts.join(F.broadcast(lists), self.run).selectExpr("*", "_centres.id AS _ids", f"{_list_distances_sql(self.features)} AS _d")
-        (own,) = centres.values()
-        ids = ", ".join(str(c) for c, _ in own)
-        return pts.selectExpr("*", f"array({ids}) AS _ids", f"{centre_distances_sql(self.features, own, doubles=True)} AS _d")
+            pts = pts.where(F.col(self.run).isin(*centres))
+        pts = pts.select(*map(quote_name, own), *["_k"] * changed)
+        schema = StructType([*pts.schema, StructField("_new", IntegerType())] if changed else
+                            [*pts.schema, StructField("_k", IntegerType()), StructField("_gap", DoubleType())])
+        return pts.mapInArrow(_labeller(self.features, self.run, sorted(centres), table, ids, changed), schema)
 
     def _sums(self, rows: DataFrame, *by: str) -> list:
         return rows.groupBy(*self.keys, *by).agg(*_exact_sums(self.features, "_w")).collect()
 
     def _full(self, centres: Mapping[int, Centres]) -> dict:
-        near = self._near(self.pts, centres).selectExpr("*", "array_position(_d, array_min(_d)) AS _at")
-        second = "sqrt(array_min(transform(_d, (d, i) -> IF(i + 1 = _at, NULL, d))))"
-        near = near.selectExpr(*self.keys, *map(quote_name, self.features), "_w", "element_at(_ids, CAST(_at AS INT)) AS _k",
-                               "sqrt(array_min(_d)) AS _first", f"{second} AS _second")
-        gap = f"_second - _first - {SLACK} * (1 + _first + _second) AS _gap"
-        kept = near.selectExpr(*self.keys, *map(quote_name, self.features), "_w", "_k", gap).sortWithinPartitions("_gap")
+        kept = self._measured(self.pts, centres, changed=False).sortWithinPartitions("_gap")
         kept = kept.persist(StorageLevel.MEMORY_AND_DISK)
         sums = {(r[self.run] if self.run else 0, r["_k"]): r.asDict() for r in self._sums(kept, "_k")}
         self.close()
@@ -202,14 +240,10 @@ class _BoundedRounds:
             return self._full(centres)
         reach = {r: _reach(_drift(cs, self.then[r])) for r, cs in centres.items()}
         open_ = self.kept.where(F.col("_gap") <= max(reach.values()))
-        near = self._near(open_, centres).selectExpr("*", "element_at(_ids, CAST(array_position(_d, array_min(_d)) AS INT)) AS _new")
         sums = {key: dict(row) for key, row in self.sums.items()}
         names = ["_n", *[f"_s{i}" for i in range(len(self.features))]]
         with localcontext(prec=80):
-            # A filter on the changed points would be pushed below the distances and measure them twice.
-            for row in self._sums(near, "_k", "_new"):
-                if row["_k"] == row["_new"]:
-                    continue
+            for row in self._sums(self._measured(open_, centres, changed=True), "_k", "_new"):
                 run = row[self.run] if self.run else 0
                 for cluster, sign in ((row["_k"], -1), (row["_new"], 1)):
                     own = sums.setdefault((run, cluster), dict.fromkeys(names, 0))
@@ -264,8 +298,8 @@ def lloyd_kmeans(points: DataFrame, features: Sequence[str], start: Centres, max
     centres and returns exactly the centres and counts the assignment rule settles on.
 
     One Spark job per round reads the cached points that may have changed cluster (see
-    :class:`_BoundedRounds`) and returns sums per cluster; the centres travel as array literals, so
-    rounds reuse the same generated code.
+    :class:`_BoundedRounds`) and returns sums per cluster; the centres travel with the tasks, which
+    measure a batch of points at a time.
     """
     if weight is None:
         pts = weighted_points(points, features)

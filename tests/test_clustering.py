@@ -86,3 +86,13 @@ def test_later_rounds_measure_few_points(spark):
         centres = [(c, clustering._mean(sums[c], ["x", "y"])) for c, _ in centres]
     rounds.close()
     assert measured[-1] < len(pts) / 4
+
+
+def test_a_later_round_returns_only_points_that_changed_cluster(spark):
+    points = [(0.0, 0.0, 1, 0), (4.0, 0.0, 1, 0), (10.0, 0.0, 2, 1), (5.0, 0.0, 1, 1)]
+    frame = spark.createDataFrame(points, "x double, y double, _w long, _k int")
+    rounds = clustering._BoundedRounds(frame, ["x", "y"], None)
+    # The point at 5 is as far from either centre and goes to the first; a centre without a coordinate gets none.
+    centres = {0: [(0, (0.0, 0.0)), (1, (10.0, 0.0)), (2, (4.0, None))]}
+    changed = rounds._measured(frame, centres, changed=True).collect()
+    assert [(r.x, r._k, r._new) for r in changed] == [(5.0, 1, 0)]
