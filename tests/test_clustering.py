@@ -96,3 +96,18 @@ def test_a_later_round_returns_only_points_that_changed_cluster(spark):
     centres = {0: [(0, (0.0, 0.0)), (1, (10.0, 0.0)), (2, (4.0, None))]}
     changed = rounds._measured(frame, centres, changed=True).collect()
     assert [(r.x, r._k, r._new) for r in changed] == [(5.0, 1, 0)]
+
+
+def test_many_rounds_take_few_reads_of_all_points(spark, monkeypatch):
+    rng = np.random.default_rng(4)
+    pts = rng.uniform(0, 100, size=(3000, 2)).round(1)
+    start = [(i, (float(i), float(i % 3))) for i in range(8)]
+    reads = []
+    sums_of = clustering._BoundedRounds.sums_of
+    monkeypatch.setattr(clustering._BoundedRounds, "sums_of", lambda self, centres: reads.append(1) or sums_of(self, centres))
+    df = spark.createDataFrame([tuple(p) for p in pts.tolist()], "x double, y double")
+    res = clustering.lloyd_kmeans(df, ["x", "y"], start, 1000)
+    want_c, want_n = brute_lloyd(pts.tolist(), start, 1000)
+    assert res.converged and res.counts == want_n
+    assert all(np.allclose(c, want_c[cid], rtol=1e-9) for cid, c in res.centres)
+    assert len(reads) < res.rounds * 2 / 3
