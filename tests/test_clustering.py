@@ -111,3 +111,13 @@ def test_many_rounds_take_few_reads_of_all_points(spark, monkeypatch):
     assert res.converged and res.counts == want_n
     assert all(np.allclose(c, want_c[cid], rtol=1e-9) for cid, c in res.centres)
     assert len(reads) < res.rounds * 2 / 3
+
+
+def test_points_of_a_run_lie_together(spark):
+    frame = spark.createDataFrame([(i % 5, float(i), 1) for i in range(200)], "run int, x double, _w long").repartition(3)
+    spread = clustering._spread(frame, 20_000, ["run"])
+    assert sum(len(part) for part in spread.rdd.glom().collect()) == 200
+    for part in spread.rdd.glom().collect():
+        runs = [r.run for r in part]
+        assert runs == sorted(runs)
+    spread.unpersist()
