@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 import numpy as np
 
 from cohortcast.operators import clustering
@@ -121,3 +123,35 @@ def test_points_of_a_run_lie_together(spark):
         runs = [r.run for r in part]
         assert runs == sorted(runs)
     spread.unpersist()
+
+
+def test_blocks_give_exact_sums_of_all_and_of_later_rounds(spark):
+    rng = np.random.default_rng(6)
+    pts = np.vstack([rng.normal(c, 9, size=(300, 2)) for c in (-40, 0, 40)]).round(2)
+    weights = rng.integers(1, 4, len(pts))
+    frame = spark.createDataFrame([(*p, w) for p, w in zip(pts.tolist(), weights.tolist())], "x double, y double, _w long")
+    rounds = clustering._BlockRounds(frame, ["x", "y"], None, 3)
+    centres = [(3, (-9.0, 5.0)), (4, (0.0, None)), (7, (1.0, 7.0)), (9, (9.0, 9.0))]
+    for _ in range(7):
+        sums = rounds.sums_of({0: centres})[0]
+        near = [min((sum((a - b) ** 2 for a, b in zip(p, xs)), c) for c, xs in centres if None not in xs)[1] for p in pts.tolist()]
+        assert set(sums) == set(near)
+        for c, row in sums.items():
+            own = [i for i, n in enumerate(near) if n == c]
+            assert row["_n"] == weights[own].sum()
+            for i in (0, 1):
+                assert row[f"_s{i}"] == sum(Decimal(str(float(pts[j, i] * weights[j]))) for j in own)
+        centres = [(c, clustering._mean(sums[c], ["x", "y"]) if c in sums else xs) for c, xs in centres]
+    rounds.close()
+
+
+def test_refinement_makes_no_query_plan_for_a_round(spark, monkeypatch):
+    # Planning a query takes longer than measuring a hundred thousand points.
+    rng = np.random.default_rng(4)
+    df = spark.createDataFrame([tuple(p) for p in rng.uniform(0, 100, size=(2000, 2)).tolist()], "x double, y double")
+    plans = []
+    for name in ("collect", "count"):
+        plain = getattr(type(df), name)
+        monkeypatch.setattr(type(df), name, lambda self, plain=plain: plans.append(1) or plain(self))
+    res = clustering.lloyd_kmeans(df, ["x", "y"], [(i, (float(i), float(i % 3))) for i in range(8)], 1000)
+    assert res.converged and res.rounds > 20 and len(plans) < 5
