@@ -5,15 +5,36 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from cohortcast.session import ensure_checkpoint_dir
 
-#: Width of the smallest cells; every next round doubles it.
+#: Width of the cells where points are sparse; every next round doubles it.
 CELL = 16
 
+#: Widths of the cells where they are dense.
+DENSE_CELLS = (1, 2, 4, 8)
+
+
+def _cell(x: str, width: Column) -> Column:
+    return F.floor(F.col(x) / width)
+
+
+def with_first_widths(left: DataFrame, points: DataFrame, key: str, group: str, k: int) -> DataFrame:
+    """Each row of ``left`` with the ``_width`` of the cells that it is first compared in.
+
+    It is the smallest one of which a quarter, the one with the row, holds ``k`` others: these are all within the width.
+    """
+    widths = F.explode(F.array(*[F.lit(w) for w in DENSE_CELLS])).alias("_width")
+    half = F.col("_width") / 2
+    places = points.select(group, "_x", "_y", widths).groupBy(group, "_width", _cell("_x", half).alias("_cx"), _cell("_y", half).alias("_cy"))
+    dense = places.agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > k).drop("_n")
+    own = left.select("*", widths).withColumns({"_cx": _cell("_wx", half), "_cy": _cell("_wy", half)})
+    first = own.join(dense, [group, "_width", "_cx", "_cy"], "left_semi").groupBy(key, group).agg(F.min("_width").alias("_width"))
+    return left.join(first, [key, group], "left").fillna(CELL, ["_width"])
+
 
 def nearest_careers(wanted: DataFrame, careers: DataFrame, key: str, group: str, stats: Sequence[str], k: int) -> DataFrame:
     """The ``k`` other keys of the same ``group`` nearest to each row of ``wanted``: key, rank (from 1) and other.
@@ -23,7 +44,8 @@ def nearest_careers(wanted: DataFrame, careers: DataFrame, key: str, group: str,
 
     The plane is cut into square cells.  A row is compared with its own cell and the eight around it, which hold
     everything within a cell's width.  If ``k`` others are that near, they are the answer; if not, the row goes on
-    to a round with cells twice as wide, until the cells hold all there is.  Of equal points only the first
+    to a round with wider cells, until the cells hold all there is.  The first cells are smaller where points are dense,
+    so that a row is compared with few others however many there are.  Of equal points only the first
     ``k + 1`` keys can be among the nearest, so the others are left out first.
     """
     ensure_checkpoint_dir(careers.sparkSession)
@@ -37,18 +59,21 @@ def nearest_careers(wanted: DataFrame, careers: DataFrame, key: str, group: str,
         return left.select(key, F.lit(0).alias("rank"), F.col(key).alias("other")).limit(0)
     extent = max(bounds[1] - bounds[0], bounds[3] - bounds[2])
     around = F.array(*[F.lit(i) for i in (-1, 0, 1)])
-    found, width = [], CELL
+    left = with_first_widths(left, points, key, group, k).checkpoint()
+    found, width, widths = [], CELL, (*DENSE_CELLS, CELL)
     while True:
         last = width > extent
-        cell = lambda c: F.floor(F.col(c) / width)
         rows = left.select("*", F.explode(around).alias("_dx")).select("*", F.explode(around).alias("_dy"))
-        rows = rows.select(key, group, "_wx", "_wy", (cell("_wx") + F.col("_dx")).alias("_cx"), (cell("_wy") + F.col("_dy")).alias("_cy"))
-        near = rows.join(points.withColumns({"_cx": cell("_x"), "_cy": cell("_y")}), [group, "_cx", "_cy"]).where(F.col("other") != F.col(key))
+        rows = rows.select(key, group, "_wx", "_wy", "_width", (_cell("_wx", F.col("_width")) + F.col("_dx")).alias("_cx"),
+                           (_cell("_wy", F.col("_width")) + F.col("_dy")).alias("_cy"))
+        cells = points.withColumn("_width", F.explode(F.array(*[F.lit(w) for w in widths])))
+        cells = cells.withColumns({"_cx": _cell("_x", F.col("_width")), "_cy": _cell("_y", F.col("_width"))})
+        near = rows.join(cells, [group, "_width", "_cx", "_cy"]).where(F.col("other") != F.col(key))
         square = (F.col("_x") - F.col("_wx")) ** 2 + (F.col("_y") - F.col("_wy")) ** 2
         order = Window.partitionBy(key, group).orderBy("_square", "other")
         near = near.withColumn("_square", square)
         if not last:
-            near = near.where(F.col("_square") <= width * width)
+            near = near.where(F.col("_square") <= F.col("_width").cast("double") ** 2)
         near = near.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(key, group, "rank", "other").checkpoint()
         full = near.where(F.col("rank") == k).select(key, group)
         found.append(near if last else near.join(full, [key, group], "left_semi"))
@@ -56,3 +81,4 @@ def nearest_careers(wanted: DataFrame, careers: DataFrame, key: str, group: str,
         if last or left.isEmpty():
             return reduce(DataFrame.unionByName, found).select(key, "rank", "other")
         width *= 2
+        widths, left = (width,), left.withColumn("_width", F.lit(width))

@@ -8,7 +8,7 @@ import duckdb
 import pytest
 
 from cohortcast.operators.hot_keys import ordered_chunks, spread_join
-from cohortcast.operators.similar import nearest_careers
+from cohortcast.operators.similar import CELL, nearest_careers, with_first_widths
 from cohortcast.plans import baseball, history, outlook, outlook_sql, scoring
 from cohortcast.session import output_dir
 from tests.helpers import assert_same_bag, bag, data_dir, duckdb_rows
@@ -37,6 +37,16 @@ def test_outlook_counts_and_averages_all_pairs(spark, folder):
     assert bag(first.collect()) == bag(baseball.peer_mean_forecast(spark, folder).select("player_id", "rbi", "h", "n_obs").collect())
 
 
+def test_rows_among_dense_points_are_compared_in_small_cells(spark):
+    dense = [(f"d{x}-{y}-{i}", 30, x, y) for x in range(12) for y in range(12) for i in range(4)]
+    sparse = [(f"s{i}", 30, 1000 + 40 * i, 0) for i in range(6)]
+    points = spark.createDataFrame(dense + sparse, "other string, age int, _x int, _y int")
+    left = points.select(points.other.alias("id"), "age", points._x.alias("_wx"), points._y.alias("_wy"))
+    widths = {r.id: r._width for r in with_first_widths(left, points, "id", "age", 3).collect()}
+    assert len(widths) == len(dense) + len(sparse)
+    assert {widths[p[0]] for p in dense} == {1} and {widths[p[0]] for p in sparse} == {CELL}
+
+
 def test_similar_players_are_the_nearest_of_all(spark, folder):
     assert_same_bag(outlook.similar_player_lists(spark, folder), folder, outlook_sql.SIMILAR_PLAYER_LISTS_SQL)
 
