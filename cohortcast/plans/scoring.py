@@ -47,11 +47,11 @@ def nba_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def nba_page_rows(pages: DataFrame) -> DataFrame:
     """Rows of the latest fetches of basketball ``pages``, as :func:`nba_rows` has them."""
     rows = H.table_rows(pages, NBA_TABLE, key_columns=("page_id", "season", "fetched_at"), with_header=False)
-    return H.latest_fetches(pages, rows).select(
+    return H.latest_fetches(pages, rows.select(
         "page_id", "row_pos", "fetched_at",
         H.link_id(1).alias("player_id"), H.cell(1).alias("name"), "season",
         *[H.cell(i).alias(name) for name, i in NBA_LAYOUT],
-    )
+    ))
 
 
 def nba_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,13 +78,13 @@ def mlb_actuals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Baseball ``full_table`` rows of the latest page fetches, with cells named by the header."""
     pages = _league_pages(spark, data_dir, "mlb")
     rows = H.table_rows(pages, MLB_TABLE, key_columns=("page_id", "fetched_at"))
-    return H.latest_fetches(pages, rows).select(
+    return H.latest_fetches(pages, rows.select(
         "page_id", "row_pos", "fetched_at",
         H.link_id(1).alias("player_id"), H.cell(1).alias("name"),
         *[parse_int(F.get(F.col("cells"), F.array_position(F.col("header"), hdr).cast("int") - 1)).alias(col)
           for col, hdr in MLB_FIELDS],
         H.header_map().alias("cells"),
-    )
+    ))
 
 
 def mlb_actuals_scrape(spark: SparkSession, data_dir: str) -> DataFrame:

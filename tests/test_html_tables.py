@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from cohortcast.plans import scoring
 from cohortcast.sources import html_tables as H
 
 # A made-up page for the test, with the awkward parts real pages have.
@@ -49,6 +50,30 @@ def test_latest_fetch_per_url(spark):
     assert sorted(r.page_id for r in H.latest_fetches(pages, pages).collect()) == [2, 3]
 
 
+def test_latest_fetches_keep_each_row_once(spark):
+    pages = spark.createDataFrame([(1, "u", 1), (1, "v", 1), (2, "w", None), (None, "x", 1)], "page_id long, url string, fetched_at int")
+    rows = spark.createDataFrame([(1, "a"), (1, "a"), (2, "b"), (3, "c"), (None, "d")], "page_id long, text string")
+    assert sorted(tuple(r) for r in H.latest_fetches(pages, rows).collect()) == [(1, "a"), (1, "a"), (2, "b")]
+
+
+def joined_columns(df) -> set[str]:
+    """The names of all columns that the joins of ``df`` take in, as Spark plans them."""
+    found, todo = set(), [df._jdf.queryExecution().optimizedPlan()]
+    while todo:
+        node = todo.pop()
+        below = [node.children().apply(i) for i in range(node.children().size())]
+        if node.nodeName() == "Join":
+            found |= {x.output().apply(i).name() for x in below for i in range(x.output().size())}
+        todo += below
+    return found
+
+
+def test_only_wanted_cells_are_joined(spark):
+    pages = spark.createDataFrame([(7, "u", 1990, 1, PAGE)], "page_id long, url string, season int, fetched_at int, html string")
+    columns = joined_columns(scoring.nba_page_rows(pages).select("player_id", "pts"))
+    assert columns == {"page_id", "player_id", "pts"}
+
+
 def test_repeated_header_names_keep_the_first_column(spark):
     # A made-up table whose header repeats a column name and has fewer names than cells.
     rows = spark.createDataFrame([(["Rk", "Pos", "Pos"], ["1", "C", "F", "extra"])], "header array<string>, cells array<string>")
