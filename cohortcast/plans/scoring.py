Last seasons are worked out only for the years that forecasts follow (forecast_skill)

Symptom: comparing forecasts with the last season shuffled 317 MB for about 0.07 GB of input.
Evidence: 297 MB of it were the values of every player in every season (latest batting rows 137 MB, their totals 36 MB, basketball rows 30 MB, both on their way to the forecast lines 93 MB), though a line needs only the season before its target.
Fix: both tables are first filtered to the seasons before the lines' target seasons. That list has one row for each year, however many lines or players there are, so it can be broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 776 -> 420 s, shuffle 3.26 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 0.71 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 436 -> 76 MB; at 6 GB of input CPU 3409 -> 1397 s, shuffle 20.30 -> 1.33 GB, spill 0.00 -> 0.00 GB, read 4.19 -> 4.23 GB, longest task 62 -> 64 s, peak JVM execution memory of a task 705 -> 202 MB; with hot keys, at 1 GB of input CPU 786 -> 501 s, shuffle 2.85 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 0.69 GB, longest task 15 -> 18 s, peak JVM execution memory of a task 436 -> 80 MB.

@@ -282,18 +282,24 @@ def own_forecast_score(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_parquet(curve.fillna(0, ["n_forecasts", "n_matched", "n_misses"]), f"{out}/curves")
 
 
-def last_season_values(spark: SparkSession, data_dir: str) -> DataFrame:
+def last_season_values(spark: SparkSession, data_dir: str, seasons: DataFrame | None = None) -> DataFrame:
     """``(league, player_id, stat, season, repeat)``: what each player did in each season, in the terms of the forecasts.
 
     Baseball has season totals over the latest delivered rows; basketball per-game values of the row with
-    most games, then the highest value.
+    most games, then the highest value.  With ``seasons``, rows of a column ``season``, only these are worked out.
     """
-    batting = latest_versions(read_table(spark, data_dir, "batting"), KEYS, VERSION)
+    batting, hoops = read_table(spark, data_dir, "batting"), read_table(spark, data_dir, "hoop_totals")
+    if seasons is not None:
+        # There are as many different seasons as years, however many rows, so every task can have them all.
+        seasons = F.broadcast(seasons.select("season").distinct())
+        batting = batting.join(seasons.withColumnRenamed("season", "year_id"), "year_id", "left_semi")
+        hoops = hoops.join(seasons, "season", "left_semi")
+    batting = latest_versions(batting, KEYS, VERSION)
     totals = batting.groupBy("player_id", "year_id").agg(*[F.sum(s).cast("double").alias(s) for s in MLB.stats])
     mlb = totals.select(F.lit("mlb").alias("league"), "player_id", F.col("year_id").alias("season"),
                         F.inline(F.array(*[F.struct(F.lit(s).alias("stat"), F.col(s).alias("repeat")) for s in MLB.stats])))
     games = parse_double("games")
-    rows = read_table(spark, data_dir, "hoop_totals").select(
+    rows = hoops.select(
         "player_id", "season", F.when(games != 0, games).alias("games"),
         F.inline(F.array(*[F.struct(F.lit(s).alias("stat"), parse_double(s).alias("total")) for s in NBA.stats])))
     best = rows.where("games IS NOT NULL AND total IS NOT NULL").groupBy("player_id", "season", "stat").agg(
@@ -308,8 +314,10 @@ def forecast_skill(spark: SparkSession, data_dir: str) -> DataFrame:
     ``skill`` is the share of the repetition's error that the forecast saves.  Lines without an actual or a
     last season are left out.
     """
-    lines = scored_lines(spark, data_dir).where("actual IS NOT NULL").withColumn("season", F.col("target_season") - 1)
-    lines = lines.join(last_season_values(spark, data_dir), ["league", "player_id", "stat", "season"])
+    last_season = (F.col("target_season") - 1).alias("season")
+    lines = scored_lines(spark, data_dir).where("actual IS NOT NULL").select("*", last_season)
+    repeats = last_season_values(spark, data_dir, read_table(spark, data_dir, "forecast_runs").select(last_season))
+    lines = lines.join(repeats, ["league", "player_id", "stat", "season"])
     ours, theirs = F.abs(F.col("predicted") - F.col("actual")), F.abs(F.col("repeat") - F.col("actual"))
     skill = lines.groupBy("run_id", "stat").agg(
         F.count(F.lit(1)).alias("n_lines"), F.avg(ours).alias("forecast_mae"), F.avg(theirs).alias("repeat_mae"),

@@ -100,6 +100,14 @@ def test_skill_compares_with_the_last_season(spark, name):
     assert bag(own[["player_id", "season", "repeat"]].itertuples(index=False)) == bag((p, y, float(v)) for p, y, v in totals)
 
 
+def test_wanted_seasons_are_those_of_the_whole(spark):
+    folder = data_dir("odd")
+    whole = scoring.last_season_values(spark, folder).collect()
+    wanted = [2014, 2015, 2015, 1700, None]
+    some = scoring.last_season_values(spark, folder, spark.createDataFrame([(y,) for y in wanted], "season int")).collect()
+    assert bag(some) == bag(r for r in whole if r.season in wanted) and 0 < len(some) < len(whole)
+
+
 def page(*players):
     """A season page made up for the test: each player is an id and the texts of its 30 cells."""
     rows = "".join(f'<tr class="full_table"><td></td><td><a href="/players/x/{i}.html">{i} name</a></td>' + "".join(f"<td>{c}</td>" for c in cells[2:]) + "</tr>"
