Similar careers are sought by place first, and batting rows travel without later columns (similar_player_lists)

Symptom: listing the most similar players shuffled 541 MB for about 0.06 GB of input.
Evidence: the search sent every career with its player id to each round and, in the first, to five widths of cells (130 MB, then 25 MB for each of five more rounds). Picking the latest batting rows sent all 23 columns (137 MB), though only RBI and hits are used.
Fix: the search runs over the different pairs of RBI and hits at an age, each with its number of players; ids are joined only at the nearest places. Places are dealt out once to be counted for all widths. Batting columns after the last wanted one stay behind, as they never decide its value.
Effect: at 1 GB of input CPU 891 -> 795 s, shuffle 4.25 -> 2.70 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.52 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 654 -> 654 MB; at 6 GB of input CPU 2655 -> 2342 s, shuffle 20.55 -> 13.66 GB, spill 0.00 -> 0.00 GB, read 3.71 -> 3.14 GB, longest task 26 -> 18 s, peak JVM execution memory of a task 965 -> 965 MB; with hot keys, at 1 GB of input CPU 871 -> 719 s, shuffle 4.03 -> 2.36 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.50 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 608 -> 554 MB.

@@ -22,15 +22,21 @@ def _cell(x: str, width: Column) -> Column:
     return F.floor(F.col(x) / width)
 
 
-def with_first_widths(left: DataFrame, points: DataFrame, key: str, group: str, k: int) -> DataFrame:
+def with_first_widths(left: DataFrame, points: DataFrame, key: str, group: str, k: int, number: str | None = None) -> DataFrame:
     """Each row of ``left`` with the ``_width`` of the cells that it is first compared in.
 
     It is the smallest one of which a quarter, the one with the row, holds ``k`` others: these are all within the width.
+    A row of ``points`` is one point, or as many as its column ``number`` says.
     """
     widths = F.explode(F.array(*[F.lit(w) for w in DENSE_CELLS])).alias("_width")
     half = F.col("_width") / 2
-    places = points.select(group, "_x", "_y", widths).groupBy(group, "_width", _cell("_x", half).alias("_cx"), _cell("_y", half).alias("_cy"))
-    dense = places.agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > k).drop("_n")
+    # The cells of all widths lie within the widest ones, so rows are dealt out by these once and then counted for each width.
+    widest = F.lit(max(DENSE_CELLS) / 2)
+    many = F.col(number) if number else F.lit(1)
+    dealt = points.select(group, "_x", "_y", many.alias("_n"), _cell("_x", widest).alias("_bx"), _cell("_y", widest).alias("_by"))
+    cells = dealt.repartition(group, "_bx", "_by").select("*", widths).groupBy(
+        group, "_bx", "_by", "_width", _cell("_x", half).alias("_cx"), _cell("_y", half).alias("_cy"))
+    dense = cells.agg(F.sum("_n").alias("_n")).where(F.col("_n") > k).select(group, "_width", "_cx", "_cy")
     own = left.select("*", widths).withColumns({"_cx": _cell("_wx", half), "_cy": _cell("_wy", half)})
     first = own.join(dense, [group, "_width", "_cx", "_cy"], "left_semi").groupBy(key, group).agg(F.min("_width").alias("_width"))
     return left.join(first, [key, group], "left").fillna(CELL, ["_width"])
@@ -42,43 +48,53 @@ def nearest_careers(wanted: DataFrame, careers: DataFrame, key: str, group: str,
     Nearest is the smallest Euclidean distance between the two whole-number ``stats``; ties go to the smaller
     key.  Rows of ``wanted`` are also rows of ``careers``; both have one row per key and group.
 
-    The plane is cut into square cells.  A row is compared with its own cell and the eight around it, which hold
-    everything within a cell's width.  If ``k`` others are that near, they are the answer; if not, the row goes on
-    to a round with wider cells, until the cells hold all there is.  The first cells are smaller where points are dense,
-    so that a row is compared with few others however many there are.  Of equal points only the first
-    ``k + 1`` keys can be among the nearest, so the others are left out first.
+    First the nearest places are sought: the different pairs of stats in a group, each with its number of keys.  There
+    are fewer of them than careers, and they go without keys.  The plane is cut into square cells.  A row is compared
+    with its own cell and the eight around it, which hold everything within a cell's width.  If ``k`` others are that
+    near, their places are the answer; if not, the row goes on to a round with wider cells, until the cells hold all there
+    is.  The first cells are smaller where places are dense, so that a row is compared with few others however many there
+    are.  Then the keys at these places are ranked.  Of equal points only the first ``k + 1`` keys can be among the
+    nearest, so the others are left out first.
     """
     ensure_checkpoint_dir(careers.sparkSession)
     x, y = stats
-    points = careers.select(F.col(key).alias("other"), group, F.col(x).alias("_x"), F.col(y).alias("_y"))
+    points = careers.where(F.col(key).isNotNull()).select(F.col(key).alias("other"), group, F.col(x).alias("_x"), F.col(y).alias("_y"))
     same = Window.partitionBy(group, "_x", "_y").orderBy("other")
     points = points.withColumn("_nth", F.row_number().over(same)).where(F.col("_nth") <= k + 1).drop("_nth").checkpoint()
+    places = points.groupBy(group, "_x", "_y").agg(F.count(F.lit(1)).alias("_n")).checkpoint()
     left = wanted.select(key, group, F.col(x).alias("_wx"), F.col(y).alias("_wy"))
-    bounds = points.agg(*[f(c) for c in ("_x", "_y") for f in (F.min, F.max)]).first()
+    bounds = places.agg(*[f(c) for c in ("_x", "_y") for f in (F.min, F.max)]).first()
     if bounds[0] is None:
         return left.select(key, F.lit(0).alias("rank"), F.col(key).alias("other")).limit(0)
     extent = max(bounds[1] - bounds[0], bounds[3] - bounds[2])
     around = F.array(*[F.lit(i) for i in (-1, 0, 1)])
-    left = with_first_widths(left, points, key, group, k).checkpoint()
+    own = Window.partitionBy(key, group)
+    left = with_first_widths(left, places, key, group, k, "_n").checkpoint()
     found, width, widths = [], CELL, (*DENSE_CELLS, CELL)
     while True:
         last = width > extent
         rows = left.select("*", F.explode(around).alias("_dx")).select("*", F.explode(around).alias("_dy"))
         rows = rows.select(key, group, "_wx", "_wy", "_width", (_cell("_wx", F.col("_width")) + F.col("_dx")).alias("_cx"),
                            (_cell("_wy", F.col("_width")) + F.col("_dy")).alias("_cy"))
-        cells = points.withColumn("_width", F.explode(F.array(*[F.lit(w) for w in widths])))
+        cells = places.withColumn("_width", F.explode(F.array(*[F.lit(w) for w in widths])))
         cells = cells.withColumns({"_cx": _cell("_x", F.col("_width")), "_cy": _cell("_y", F.col("_width"))})
-        near = rows.join(cells, [group, "_width", "_cx", "_cy"]).where(F.col("other") != F.col(key))
         square = (F.col("_x") - F.col("_wx")) ** 2 + (F.col("_y") - F.col("_wy")) ** 2
-        order = Window.partitionBy(key, group).orderBy("_square", "other")
-        near = near.withColumn("_square", square)
+        near = rows.join(cells, [group, "_width", "_cx", "_cy"]).withColumn("_square", square)
         if not last:
             near = near.where(F.col("_square") <= F.col("_width").cast("double") ** 2)
-        near = near.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(key, group, "rank", "other").checkpoint()
-        full = near.where(F.col("rank") == k).select(key, group)
-        found.append(near if last else near.join(full, [key, group], "left_semi"))
-        left = left.join(full, [key, group], "left_anti").checkpoint()
+        # The row itself is one of those at its own place.  Every place that is left has another, so k places are enough.
+        near = near.withColumn("_n", F.col("_n") - (F.col("_square") == 0).cast("int")).where("_n > 0")
+        near = near.withColumn("_rank", F.rank().over(own.orderBy("_square"))).where(F.col("_rank") <= k)
+        # Places with k others nearer than they are don't count either; squares are whole numbers.
+        nearer = F.coalesce(F.sum("_n").over(own.orderBy("_square").rangeBetween(Window.unboundedPreceding, -1)), F.lit(0))
+        near = near.withColumns({"_full": F.sum("_n").over(own) >= k, "_nearer": nearer}).where(F.col("_nearer") < k)
+        near = near.select(key, group, "_x", "_y", "_square", "_full").checkpoint()
+        found.append(near if last else near.where("_full"))
+        left = left.join(near.where("_full"), [key, group], "left_anti").checkpoint()
         if last or left.isEmpty():
-            return reduce(DataFrame.unionByName, found).select(key, "rank", "other")
+            break
         width *= 2
         widths, left = (width,), left.withColumn("_width", F.lit(width))
+    near = reduce(DataFrame.unionByName, found).join(points, [group, "_x", "_y"]).where(F.col("other") != F.col(key))
+    near = near.withColumn("rank", F.row_number().over(own.orderBy("_square", "other"))).where(F.col("rank") <= k)
+    return near.select(key, "rank", "other")

@@ -22,12 +22,19 @@ from cohortcast.session import shared_root
 ROWS_PER_WRITER = 2_000_000
 
 
-def latest_versions(df: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
-    """One row per key: the latest version, ties broken by the other columns in order."""
+def latest_versions(df: DataFrame, keys: Sequence[str], version: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """One row per key: the latest version, ties broken by the other columns in order.
+
+    With ``columns``, only the keys and these are returned.  Columns after the last of them are not moved:
+    they only choose between rows that are equal in all that is returned.
+    """
     rest = [c for c in df.columns if c not in keys and c != version]
+    if columns is not None:
+        rest = rest[:max((rest.index(c) + 1 for c in columns if c in rest), default=0)]
     packed = F.struct(F.col(version).alias(version), *[F.col(c).alias(c) for c in rest])
     merged = df.groupBy(*keys).agg(F.max(packed).alias("_v"))
-    return merged.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in [version] + rest]).select(*df.columns)
+    wanted = df.columns if columns is None else [*keys, *columns]
+    return merged.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in [version] + rest]).select(*wanted)
 
 
 def _read_existing(spark: SparkSession, path: str, schema) -> DataFrame | None:

@@ -94,7 +94,7 @@ def similar_player_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     Careers are compared by RBI and hits so far.  The lists are written in the layout of ``peer_lists``, which
     curve fitting reads.
     """
-    current = latest_versions(read_table(spark, data_dir, "batting"), KEYS, VERSION)
+    current = latest_versions(read_table(spark, data_dir, "batting"), KEYS, VERSION, baseball.STATS)
     seasons = derive_age(current, read_table(spark, data_dir, "people")).groupBy("player_id", "age").agg(
         F.coalesce(F.sum("rbi"), F.lit(0)).alias("rbi"), F.coalesce(F.sum("h"), F.lit(0)).alias("h"),
         F.max(F.col("year_id") == MLB.current_period).alias("is_current"))

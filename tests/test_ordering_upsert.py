@@ -84,6 +84,16 @@ def test_latest_versions(spark):
     assert got == [("a", 2000, 1, 12), ("b", 2001, 1, 7), ("c", 2001, 2, 3)]
 
 
+def test_latest_versions_of_some_columns_are_those_of_whole_rows(spark):
+    rows = [("a", 1, x, y, z) for x in (None, 3, 5) for y in (None, 8, 2) for z in (9, None, 4)] + [("b", 2, None, 1, 1), ("b", 1, 7, 7, 7), (None, 1, 2, 3, None)]
+    df = spark.createDataFrame(rows, "id string, version int, x int, y int, z int")
+    whole = latest_versions(df, ["id"], "version")
+    for columns in (["x"], ["y"], ["z", "x"]):
+        some = latest_versions(df, ["id"], "version", columns)
+        assert some.columns == ["id", *columns]
+        assert sorted(some.collect(), key=str) == sorted(whole.select("id", *columns).collect(), key=str)
+
+
 def test_upsert_twice_and_in_pieces(spark):
     feed = _feed()
     cols = ["player_id", "year_id", "stint", "g", "ingested_at"]

@@ -64,6 +64,25 @@ def test_nearest_points_with_copies_ties_and_few_others(spark):
     assert nearest_careers(frame.limit(0), frame.limit(0), "id", "age", ["x", "y"], 4).count() == 0
 
 
+def test_nearest_points_with_missing_values_and_few_wanted(spark):
+    points = [(f"p{i:02}", 30, i * i % 11 - 5, i % 4 * 3 - 6) for i in range(60)] + [(None, 30, 0, 0), ("u", 30, None, 0), ("v", None, 0, 0), ("w", 31, 5, 5)]
+    frame = spark.createDataFrame(points, "id string, age int, x long, y long")
+    got = nearest_careers(frame.where("id IS NULL OR id IN ('p00', 'p07', 'p59', 'u', 'v', 'w')"), frame, "id", "age", ["x", "y"], 5).collect()
+    want = []
+    for i in ("p00", "p07", "p59"):
+        x, y = next(p[2:] for p in points if p[0] == i)
+        others = sorted(((x - u) ** 2 + (y - v) ** 2, o) for o, age, u, v in points[:60] if o != i)
+        want += [(i, rank, o) for rank, (_, o) in enumerate(others[:5], 1)]
+    assert sorted(map(tuple, got)) == want
+
+
+def test_widths_count_the_points_that_a_row_stands_for(spark):
+    places = spark.createDataFrame([("a", 30, 0, 0, 4), ("b", 30, 1, 1, 2), ("c", 30, 3, 3, 2), ("d", 30, -50, 9, 3)], "id string, age int, _x int, _y int, n int")
+    left = places.select("id", "age", places._x.alias("_wx"), places._y.alias("_wy"))
+    widths = {r.id: r._width for r in with_first_widths(left, places, "id", "age", 3, "n").collect()}
+    assert widths == {"a": 1, "b": 4, "c": 8, "d": CELL}
+
+
 def test_learned_forecast_covers_every_batter_and_beats_repeating(spark):
     folder = data_dir("sf0.1")
     rows = outlook.mlb_learned_forecast(spark, folder).collect()
